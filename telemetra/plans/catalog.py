@@ -329,3 +329,34 @@ def parse_oil_lines_signed(spark: SparkSession, folder: str) -> DataFrame:
 def quarantine_oil_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Oil log lines that cannot be parsed, with the reason."""
     return ingest.quarantine_oil_lines(tables.oil_lines(spark, folder))
+
+
+# ---------------------------------------------------------------------------
+# Whole batch jobs over the raw logs. Output goes to a fresh folder under the
+# session's checkpoint root; the typed result is returned.
+
+def temperature_alert_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw temperature log in; alert lines out; typed alerts returned."""
+    from telemetra.plans import jobs
+    from telemetra.session import scratch_folder
+
+    out = scratch_folder(spark, "temperature_alert_job")
+    return jobs.temperature_alert_job(tables.temp_lines(spark, folder), out).result
+
+
+def daily_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw temperature log in; daily report lines out; typed report returned."""
+    from telemetra.plans import jobs
+    from telemetra.session import scratch_folder
+
+    out = scratch_folder(spark, "daily_report_job")
+    return jobs.daily_report_job(tables.temp_lines(spark, folder), out).result
+
+
+def oil_alert_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw oil log in; one alert text folder per metric; typed rows returned."""
+    from telemetra.plans import jobs
+    from telemetra.session import scratch_folder
+
+    out = scratch_folder(spark, "oil_alert_job")
+    return jobs.oil_alert_job(tables.oil_lines(spark, folder), out).result

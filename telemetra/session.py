@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -13,15 +14,18 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
-    Jobs cut lineage and keep streaming state under it, so that a lost
-    executor never loses committed work. It must be set on the session.
+    Jobs cut lineage and keep state and committed output under it, so a lost
+    executor never loses committed work. On a cluster the setting must be
+    present; only a local-mode session without it gets a fresh local folder.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; point it at a shared folder "
-            "(a distributed file system on a cluster)"
-        )
+        master = spark.sparkContext.master or ""
+        if not master.startswith("local"):
+            raise RuntimeError(
+                f"{CHECKPOINT_CONF} is not set; point it at a shared folder on the cluster")
+        root = tempfile.mkdtemp(prefix="telemetra-checkpoints-")
+        spark.conf.set(CHECKPOINT_CONF, root)
     spark.sparkContext.setCheckpointDir(root)
     return root
 
