@@ -41,7 +41,7 @@ def two_decimals(x) -> Column:
     ``-0.00`` and NaN gives ``NaN``.
     """
     x = _col(x)
-    return F.when(F.isnan(x), F.lit("NaN")).otherwise(F.format_number(x, "0.00"))
+    return F.when(F.isnan(x), F.lit("NaN")).otherwise(F.call_function("format_number", x, F.lit("0.00")))
 
 
 def six_decimals(x) -> Column:
