@@ -199,26 +199,43 @@ def alert_counts_by_day(alerts: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("alerts"), F.countDistinct("id").alias("sensors"))
 
 
-def late_readings(df: DataFrame, delay_seconds: int = 5, order: str = "seq",
-                  rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
-    """Readings more than ``delay_seconds`` behind the greatest event time of
-    readings earlier in ``order`` (equal order values do not see each other).
+def prior_max(df: DataFrame, value: str = "ts", order: str = "seq",
+              rows_per_block: int = DEFAULT_ROWS_PER_BLOCK, out: str = "prior_max_ts") -> DataFrame:
+    """Add ``out``: the greatest ``value`` among rows strictly earlier in
+    ``order`` (rows with an equal order value do not see each other).
 
-    The running maximum over the whole feed is computed in ordered blocks: a
+    The running maximum over the whole input is computed in ordered blocks: a
     window per block for the maximum before each row inside it, and a bounded
     per-block table (one row per block) for the maximum of all earlier blocks.
     """
     spec = plan_blocks(df, F.col(order), rows_per_block=rows_per_block)
-    rows = df.select(order, "id", "ts").withColumn("_blk", spec.of(F.col(order)))
+    rows = df.withColumn("_blk", spec.of(F.col(order)))
     inner = Window.partitionBy("_blk").orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
-    rows = rows.withColumn("_in_block", F.max("ts").over(inner))
-    before = (rows.groupBy("_blk").agg(F.max("ts").alias("_bmax"))
+    rows = rows.withColumn("_in_block", F.max(value).over(inner))
+    before = (rows.groupBy("_blk").agg(F.max(value).alias("_bmax"))
               .withColumn("_earlier", F.max("_bmax").over(
                   Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)))
               .select("_blk", "_earlier"))
-    out = rows.join(before, "_blk", "left").withColumn(
-        "prior_max_ts", F.greatest("_in_block", "_earlier"))
-    behind = F.unix_micros("prior_max_ts") - F.unix_micros("ts")
-    return (out.where(behind > F.lit(delay_seconds * 1_000_000))
+    return (rows.join(before, "_blk", "left")
+            .withColumn(out, F.greatest("_in_block", "_earlier"))
+            .drop("_blk", "_in_block", "_earlier"))
+
+
+def seconds_behind(ts="ts", prior="prior_max_ts") -> Column:
+    """Microseconds by which ``ts`` trails ``prior`` (null when no prior)."""
+    return F.unix_micros(F.col(prior)) - F.unix_micros(F.col(ts))
+
+
+def is_late(delay_seconds: int = 5, ts="ts", prior="prior_max_ts") -> Column:
+    """More than ``delay_seconds`` behind; exactly the delay is on time."""
+    return F.coalesce(seconds_behind(ts, prior) > F.lit(delay_seconds * 1_000_000), F.lit(False))
+
+
+def late_readings(df: DataFrame, delay_seconds: int = 5, order: str = "seq",
+                  rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+    """Readings more than ``delay_seconds`` behind the greatest event time of
+    readings earlier in ``order``: the rows a streaming job drops as late."""
+    rows = prior_max(df.select(order, "id", "ts"), "ts", order, rows_per_block)
+    return (rows.where(is_late(delay_seconds))
             .select(order, "id", "ts", "prior_max_ts",
-                    F.floor(behind / F.lit(1_000_000)).cast("long").alias("lag_seconds")))
+                    F.floor(seconds_behind() / F.lit(1_000_000)).cast("long").alias("lag_seconds")))
