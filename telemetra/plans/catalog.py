@@ -360,3 +360,52 @@ def oil_alert_job(spark: SparkSession, folder: str) -> DataFrame:
 
     out = scratch_folder(spark, "oil_alert_job")
     return jobs.oil_alert_job(tables.oil_lines(spark, folder), out).result
+
+
+# ---------------------------------------------------------------------------
+# Incremental tables, applied in arrival-date batches
+
+def _batches(spark: SparkSession, df: DataFrame, purpose: str):
+    from telemetra.plans.incremental import split_by_arrival
+    from telemetra.session import scratch_folder
+
+    root = scratch_folder(spark, purpose)
+    return root, split_by_arrival(df, f"{root}/batches")
+
+
+def merge_daily_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily report after applying every arrival-date batch."""
+    from telemetra.plans.incremental import DailyReportMerge, apply_in_batches
+
+    root, batches = _batches(spark, tables.temp_readings(spark, folder), "merge_daily_report")
+    return apply_in_batches(DailyReportMerge(spark, f"{root}/state"), batches, spark)
+
+
+MERGE_DAILY_REPORT_SQL = DAILY_AVERAGE_SQL
+
+
+def merge_temperature_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """The alert table after applying every arrival-date batch."""
+    from telemetra.plans.incremental import TemperatureAlertMerge, apply_in_batches
+
+    root, batches = _batches(spark, tables.temp_readings(spark, folder), "merge_temperature_alerts")
+    return apply_in_batches(TemperatureAlertMerge(spark, f"{root}/state"), batches, spark)
+
+
+MERGE_TEMPERATURE_ALERTS_SQL = TEMPERATURE_ALERTS_SQL
+
+
+def merge_oil_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """The oil alert table after applying every arrival-date batch."""
+    from telemetra.plans.incremental import OilAlertMerge, apply_in_batches
+
+    root, batches = _batches(spark, tables.oil_readings(spark, folder), "merge_oil_alerts")
+    return apply_in_batches(OilAlertMerge(spark, f"{root}/state"), batches, spark)
+
+
+MERGE_OIL_ALERTS_SQL = (_OIL_SEQ_SQL.format(order="seq") + """
+SELECT seq AS match_seq, metric, 1 AS occurrence, prev_seq AS seq, id, prev_ts AS ts,
+       prev_value AS value, prev2_value AS baseline FROM m
+UNION ALL
+SELECT seq AS match_seq, metric, 2 AS occurrence, seq, id, ts, value, prev2_value AS baseline FROM m
+""")
