@@ -146,9 +146,19 @@ FROM temp_readings WHERE temp IS NOT NULL GROUP BY id, dt
 """
 
 
+def _upserted(spark: SparkSession, purpose: str, updates: DataFrame, keys) -> DataFrame:
+    from telemetra.operators.state import upsert
+    from telemetra.session import scratch_folder
+    from telemetra.streaming.store import VersionedStore
+
+    store = VersionedStore(spark, scratch_folder(spark, purpose))
+    return upsert(store, "state", 0, updates, keys)
+
+
 def sensor_state_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """Per sensor: latest day, its count and running mean, last ts and seq."""
-    return temperature.sensor_state(_temp(spark, folder))
+    """Per sensor: latest day, its count and running mean, last ts and seq,
+    upserted into a state table keyed by sensor."""
+    return _upserted(spark, "sensor_state", temperature.sensor_state(_temp(spark, folder)), ["id"])
 
 
 SENSOR_STATE_SNAPSHOT_SQL = """
@@ -286,8 +296,10 @@ OIL_ALERT_COUNTS_BY_DAY_SQL = (_OIL_SEQ_SQL.format(order="seq")
 
 
 def oil_sensor_state(spark: SparkSession, folder: str) -> DataFrame:
-    """Per sensor and metric: last two readings and count."""
-    return oil.sensor_state(oil.previous_two(oil.sequences(_oil(spark, folder))))
+    """Per sensor and metric: last two readings and count, upserted into a
+    state table keyed by (id, metric)."""
+    state = oil.sensor_state(oil.previous_two(oil.sequences(_oil(spark, folder))))
+    return _upserted(spark, "oil_sensor_state", state, ["id", "metric"])
 
 
 OIL_SENSOR_STATE_SQL = (_OIL_SEQ_SQL.format(order="seq") + """
