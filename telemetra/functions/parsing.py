@@ -50,13 +50,16 @@ def local_time_to_instant(text: Column, offset: str = DEFAULT_OFFSET) -> Column:
     Null unless the text has exactly that shape and names a real calendar
     date and time (no 29 February in a common year, no hour 24, no second 60).
     """
-    part = [F.regexp_extract(text, TIME_PATTERN, i).try_cast("int") for i in range(1, 7)]
-    shaped = text.rlike(TIME_PATTERN)
+    # One regular expression checks the shape; the parts then sit at fixed
+    # positions, so plain substrings extract them.
+    shaped = F.coalesce(text.rlike(TIME_PATTERN), F.lit(False))
+    spans = ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2))
+    part = [F.substr(text, F.lit(pos), F.lit(n)).try_cast("int") for pos, n in spans]
     in_range = (part[3] < 24) & (part[4] < 60) & (part[5] < 60)
     ts = F.try_make_timestamp(
         part[0], part[1], part[2], part[3], part[4], part[5], F.lit(offset)
     )
-    return F.when(F.coalesce(shaped, F.lit(False)) & in_range, ts)
+    return F.when(shaped & in_range, ts)
 
 
 def temperature_value(text: Column) -> Column:
