@@ -45,8 +45,17 @@ def two_decimals(x) -> Column:
 
 
 def six_decimals(x) -> Column:
-    """A value with exactly six decimals, as ``%f`` prints it."""
-    return F.format_string("%.6f", _col(x))
+    """A value with exactly six decimals, rounded on its exact binary value.
+
+    A double is never exactly halfway between two six-decimal numbers, so
+    rounding the exact value is the same under half-up and half-even. NaN and
+    infinities print as ``NaN``, ``Infinity`` and ``-Infinity``.
+    """
+    x = _col(x)
+    return (F.when(F.isnan(x), F.lit("NaN"))
+             .when(x == F.lit(float("inf")), F.lit("Infinity"))
+             .when(x == F.lit(float("-inf")), F.lit("-Infinity"))
+             .otherwise(F.call_function("format_number", x, F.lit("0.000000"))))
 
 
 def temperature_alert_line(id_col, ts_col, temp_col, direction_col, offset: str = DEFAULT_OFFSET) -> Column:
