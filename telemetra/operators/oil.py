@@ -141,11 +141,20 @@ def expand_pairs(matches: DataFrame, tie: str = "seq") -> DataFrame:
 
 
 def oil_alerts(df: DataFrame, metrics=METRICS, ratio: float = RATIO, order=("seq",),
-               tie: str = "seq", rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+               tie: str = "seq", rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
+               blocks: BlockSpec | None = None) -> DataFrame:
     """Alert rows (two per match) for the chosen metrics, from one scan and
-    one exchange for all of them."""
+    one exchange for all of them.
+
+    Block bounds come from the order column of ``df`` (one cheap aggregate)
+    unless ``blocks`` is given, e.g. planned on a raw source before parsing.
+    """
+    metrics = _check_metrics(metrics)
+    if blocks is None:
+        blocks = plan_blocks(df, _order_value(list(order)), rows_per_block=rows_per_block,
+                             fanout=len(metrics))
     seq_df = sequences(df, metrics, tie)
-    prev = previous_two(seq_df, order=order, tie=tie, rows_per_block=rows_per_block)
+    prev = previous_two(seq_df, order=order, tie=tie, blocks=blocks)
     return expand_pairs(sustained_rises(prev, ratio, tie), tie)
 
 

@@ -21,7 +21,10 @@ from pyspark.sql import functions as F
 
 from telemetra.functions.timeparts import DEFAULT_OFFSET
 from telemetra.operators import ingest, oil, reports, temperature
-from telemetra.sources.sinks import run_key_of, write_table_committed, write_text_committed
+from telemetra.operators.blocks import plan_blocks
+from telemetra.sources.sinks import (
+    run_key_of, write_table_committed, write_text_committed, write_text_committed_by,
+)
 
 
 @dataclass(frozen=True)
@@ -59,7 +62,10 @@ def oil_alerts_from_lines(lines: DataFrame, offset: str = DEFAULT_OFFSET, signed
                           metrics=oil.METRICS, ratio: float = oil.RATIO) -> DataFrame:
     """Typed oil alert rows with their text, readings in ``line_id`` order."""
     good = ingest.parse_oil_lines(lines, offset, signed)
-    alerts = oil.oil_alerts(good, metrics, ratio, order=("line_id",), tie="line_id")
+    # Bounds of the arrival order from the raw lines: no parsing needed, and
+    # a superset of the valid lines is still a valid block plan.
+    blocks = plan_blocks(lines, F.col("line_id"), fanout=len(metrics))
+    alerts = oil.oil_alerts(good, metrics, ratio, order=("line_id",), tie="line_id", blocks=blocks)
     return reports.render_oil_alerts(
         alerts, offset,
         keep=("match_line_id", "metric", "occurrence", "line_id", "id", "ts", "value", "baseline"))
@@ -107,8 +113,6 @@ def oil_alert_job(lines: DataFrame, out_root: str, run_key: str | None = None,
     table = write_table_committed(oil_alerts_from_lines(lines, offset, signed),
                                   f"{out_root}/results/oil_alerts", run_key)
     result = lines.sparkSession.read.parquet(table)
-    dirs = {}
-    for metric in oil.METRICS:
-        dirs[metric] = write_text_committed(result.where(F.col("metric") == metric),
-                                            f"{out_root}/output/oil/{metric}", run_key)
+    dirs = write_text_committed_by(result, "metric",
+                                   {m: f"{out_root}/output/oil/{m}" for m in oil.METRICS}, run_key)
     return JobOutput(result, quarantine, dirs)

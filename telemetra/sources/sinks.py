@@ -84,6 +84,36 @@ def write_text_committed(df: DataFrame, out_dir: str, run_key: str, text_col: st
     return final
 
 
+def write_text_committed_by(df: DataFrame, column: str, out_dirs: dict, run_key: str,
+                            text_col: str = "text", bucket: str | None = None) -> dict:
+    """Like ``write_text_committed`` for several outputs at once: one write,
+    split by ``column``, then one commit rename per value into its folder.
+
+    Values missing from the data get an empty committed folder, so every
+    output records that the run happened.
+    """
+    spark = df.sparkSession
+    done = {v: committed_run(spark, d, run_key) for v, d in out_dirs.items()}
+    todo = {v: d for v, d in out_dirs.items() if not done[v]}
+    if not todo:
+        return done
+    first = next(iter(todo.values()))
+    staging = f"{first}/_staging/{run_key}-{uuid.uuid4().hex[:8]}-split"
+    (df.where(df[column].isin(list(todo))).select(column, text_col)
+       .write.mode("errorifexists").partitionBy(column).text(staging))
+    bucket = bucket or processing_bucket()
+    fs, _ = _fs(spark, staging)
+    jvm = spark.sparkContext._jvm
+    for value, out_dir in todo.items():
+        part = f"{staging}/{column}={value}"
+        if not fs.exists(jvm.org.apache.hadoop.fs.Path(part)):
+            fs.mkdirs(jvm.org.apache.hadoop.fs.Path(part))
+        final = f"{out_dir}/{bucket}/{run_key}"
+        _commit_dir(spark, part, final)
+        done[value] = final
+    return done
+
+
 def write_table_committed(df: DataFrame, out_dir: str, run_key: str) -> str:
     """Write ``df`` as a Parquet table at ``<out_dir>/<run_key>`` once."""
     spark = df.sparkSession
