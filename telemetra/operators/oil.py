@@ -69,9 +69,18 @@ def previous_two(seq_df: DataFrame, order=("seq",), tie: str = "seq",
     order = list(order)
     spec = blocks or plan_blocks(seq_df, _order_value(order), rows_per_block=rows_per_block)
     keys = ["id", "metric"]
+    carry = F.struct(F.col(tie).alias("s"), F.col("ts").alias("t"), F.col("value").alias("v"))
+    if spec.blocks == 1:
+        # The whole input is within one block's size, so no key can be too
+        # large for a task: a plain window gives the same answer.
+        w = Window.partitionBy(*keys).orderBy(*order)
+        prev = F.lag(carry, 1).over(w)
+        return seq_df.select(
+            *seq_df.columns, prev.getField("v").alias("prev_value"),
+            prev.getField("s").alias(f"prev_{tie}"), prev.getField("t").alias("prev_ts"),
+            F.lag("value", 2).over(w).alias("prev2_value"))
     rows = seq_df.withColumn("_blk", spec.of(_order_value(order)))
     w = Window.partitionBy(*keys, "_blk").orderBy(*order)
-    carry = F.struct(F.col(tie).alias("s"), F.col("ts").alias("t"), F.col("value").alias("v"))
     rows = rows.select(
         "*",
         F.row_number().over(w).alias("_pos"),
