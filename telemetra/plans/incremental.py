@@ -102,32 +102,41 @@ class TemperatureAlertMerge:
         rows = temperature.readings(batch)
         self._commit_partitioned("readings", batch_id, rows)
         touched = rows.select("id", "dt").distinct()
-        dts = sorted(r[0] for r in touched.select("dt").distinct().collect())
-        if not dts:
-            self.store.commit("touches", batch_id, touched)
-            return
-        stored = self._versions_upto("readings", batch_id, dts).drop("v")
-        chain = temperature._chain(stored.join(touched, ["id", "dt"], "left_semi"), temperature.ORDER)
-        ends = temperature._day_ends(chain).select("id", "dt", "day_mean")
-        self._commit_partitioned("day_ends", batch_id, ends)
-
-        current = self._day_ends(batch_id)
+        # Groups to recompute: the touched sensor-days, plus each sensor's next
+        # active day after a touched one (its first reading is judged against
+        # the touched day's final mean).
+        known = (self._versions_upto("day_ends", batch_id - 1).select("id", "dt")
+                 if self.store.versions("day_ends") else touched.where(F.lit(False)))
+        days = known.unionByName(touched).distinct()
         wd = Window.partitionBy("id").orderBy("dt")
-        linked = current.select("id", "dt", F.lead("dt").over(wd).alias("_next"),
-                                F.lag("day_mean").over(wd).alias("_carry_mean"))
-        following = (linked.join(touched, ["id", "dt"], "left_semi")
+        following = (days.select("id", "dt", F.lead("dt").over(wd).alias("_next"))
+                     .join(touched, ["id", "dt"], "left_semi")
                      .where(F.col("_next").isNotNull()).select("id", F.col("_next").alias("dt")))
-        affected = touched.unionByName(following).distinct()
-        adts = sorted(r[0] for r in affected.select("dt").distinct().collect())
-        stored = self._versions_upto("readings", batch_id, adts).drop("v")
-        chain = temperature._chain(stored.join(affected, ["id", "dt"], "left_semi"), temperature.ORDER)
-        carried = linked.select("id", "dt", "_carry_mean")
-        first = F.col("_pos") == 1
-        judged = (chain.join(carried, ["id", "dt"], "left")
-                  .withColumn("baseline", F.when(first, F.col("_carry_mean")).otherwise(F.col("_prev_in_day"))))
-        alerts = temperature.flag_deviation(judged, self.threshold).select(*temperature.ALERT_COLUMNS)
-        self.store.commit("alerts", batch_id, alerts)
-        self.store.commit("touches", batch_id, affected)
+        affected = touched.unionByName(following).distinct().persist()
+        try:
+            adts = sorted(r[0] for r in affected.select("dt").distinct().collect())
+            if not adts:
+                self.store.commit("touches", batch_id, affected)
+                return
+            stored = self._versions_upto("readings", batch_id, adts).drop("v")
+            chain = temperature._chain(stored.join(affected, ["id", "dt"], "left_semi"),
+                                       temperature.ORDER).persist()
+            try:
+                ends = temperature._day_ends(chain).select("id", "dt", "day_mean")
+                self._commit_partitioned("day_ends", batch_id, ends)
+                carried = self._day_ends(batch_id).select(
+                    "id", "dt", F.lag("day_mean").over(wd).alias("_carry_mean"))
+                first = F.col("_pos") == 1
+                judged = (chain.join(carried, ["id", "dt"], "left")
+                          .withColumn("baseline", F.when(first, F.col("_carry_mean"))
+                                      .otherwise(F.col("_prev_in_day"))))
+                alerts = temperature.flag_deviation(judged, self.threshold).select(*temperature.ALERT_COLUMNS)
+                self.store.commit("alerts", batch_id, alerts)
+                self.store.commit("touches", batch_id, affected)
+            finally:
+                chain.unpersist()
+        finally:
+            affected.unpersist()
 
     def table(self) -> DataFrame:
         """Alerts over all readings applied so far."""
