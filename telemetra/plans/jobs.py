@@ -1,9 +1,11 @@
 """Whole batch jobs: raw log lines in, quarantine, typed results and text out.
 
-Each job reads the log once as lines (``line_id`` is the arrival order,
-``path`` and ``line_no`` locate the line), sets aside lines that cannot be
-parsed, runs the detector on the rest and writes:
+Each job parses the log once (``line_id`` is the arrival order, ``path``
+and ``line_no`` locate the line) into a committed staging table: typed fields
+for good lines, the text and the first failing rule for bad ones. Everything
+after reads that compact table instead of the raw text. It writes:
 
+* ``<out>/staged/<log>/<run_key>``: every line classified;
 * ``<out>/quarantine/<log>/<run_key>``: the bad lines with their reason;
 * ``<out>/results/<job>/<run_key>``: the typed result, as a Parquet table
   that also cuts the lineage before the text is rendered;
@@ -42,26 +44,32 @@ def _readings_from_lines(lines: DataFrame, offset: str) -> tuple[DataFrame, Data
 
 
 def temperature_alerts_from_lines(lines: DataFrame, offset: str = DEFAULT_OFFSET,
-                                  threshold: float = temperature.THRESHOLD) -> DataFrame:
+                                  threshold: float = temperature.THRESHOLD,
+                                  good: DataFrame | None = None) -> DataFrame:
     """Typed alerts with their text, ordered per sensor by ``(ts, line_id)``."""
-    good, _ = _readings_from_lines(lines, offset)
+    if good is None:
+        good, _ = _readings_from_lines(lines, offset)
     readings = good.withColumnRenamed("line_id", "seq")
     alerts = temperature.temperature_alerts(readings, threshold)
     text = reports.render_temperature_alerts(alerts, offset, keep=("seq", "id", "ts", "temp", "baseline", "direction"))
     return text.withColumnRenamed("seq", "line_id")
 
 
-def daily_report_from_lines(lines: DataFrame, offset: str = DEFAULT_OFFSET) -> DataFrame:
+def daily_report_from_lines(lines: DataFrame, offset: str = DEFAULT_OFFSET,
+                            good: DataFrame | None = None) -> DataFrame:
     """Pooled mean per local date with its report line."""
-    good, _ = _readings_from_lines(lines, offset)
+    if good is None:
+        good, _ = _readings_from_lines(lines, offset)
     daily = temperature.daily_average(good)
     return reports.render_daily_report(daily, keep=("dt", "avg_temp"))
 
 
 def oil_alerts_from_lines(lines: DataFrame, offset: str = DEFAULT_OFFSET, signed: bool = False,
-                          metrics=oil.METRICS, ratio: float = oil.RATIO) -> DataFrame:
+                          metrics=oil.METRICS, ratio: float = oil.RATIO,
+                          good: DataFrame | None = None) -> DataFrame:
     """Typed oil alert rows with their text, readings in ``line_id`` order."""
-    good = ingest.parse_oil_lines(lines, offset, signed)
+    if good is None:
+        good = ingest.parse_oil_lines(lines, offset, signed)
     # Bounds of the arrival order from the raw lines: no parsing needed, and
     # a superset of the valid lines is still a valid block plan.
     blocks = plan_blocks(lines, F.col("line_id"), fanout=len(metrics))
@@ -76,13 +84,29 @@ def _quarantine(bad: DataFrame, out_root: str, log: str, run_key: str) -> DataFr
     return bad.sparkSession.read.parquet(path)
 
 
+def _stage(classified: DataFrame, typed: list, out_root: str, log: str, run_key: str) -> DataFrame:
+    """Write every line once, classified; keep the text of bad lines only."""
+    bad = F.col("reason").isNotNull()
+    staged = classified.select("line_id", "path", "line_no", "reason", *typed,
+                               F.when(bad, F.col("line")).alias("line"))
+    path = write_table_committed(staged, f"{out_root}/staged/{log}", run_key)
+    return classified.sparkSession.read.parquet(path)
+
+
+def _stage_temperature(lines: DataFrame, out_root: str, run_key: str, offset: str):
+    classified = ingest.classify_temperature_lines(lines, offset).withColumnRenamed("_dt", "dt")
+    staged = _stage(classified, ["id", "ts", "dt", "temp"], out_root, "temp", run_key)
+    good = staged.where(F.col("reason").isNull()).select("line_id", "id", "ts", "dt", "temp")
+    bad = staged.where(F.col("reason").isNotNull()).select(*ingest.QUARANTINE_COLUMNS)
+    return good, _quarantine(bad, out_root, "temp", run_key)
+
+
 def temperature_alert_job(lines: DataFrame, out_root: str, run_key: str | None = None,
                           offset: str = DEFAULT_OFFSET) -> JobOutput:
     """Alerts from a raw temperature log, text under ``output/temp/alert``."""
     run_key = run_key or run_key_of("temperature_alert_job", out_root)
-    _, bad = _readings_from_lines(lines, offset)
-    quarantine = _quarantine(bad, out_root, "temp", run_key)
-    table = write_table_committed(temperature_alerts_from_lines(lines, offset),
+    good, quarantine = _stage_temperature(lines, out_root, run_key, offset)
+    table = write_table_committed(temperature_alerts_from_lines(lines, offset, good=good),
                                   f"{out_root}/results/temperature_alerts", run_key)
     result = lines.sparkSession.read.parquet(table)
     text_dir = write_text_committed(result, f"{out_root}/output/temp/alert", run_key)
@@ -93,9 +117,8 @@ def daily_report_job(lines: DataFrame, out_root: str, run_key: str | None = None
                      offset: str = DEFAULT_OFFSET) -> JobOutput:
     """Daily report from a raw temperature log, text under ``output/temp/avg``."""
     run_key = run_key or run_key_of("daily_report_job", out_root)
-    _, bad = _readings_from_lines(lines, offset)
-    quarantine = _quarantine(bad, out_root, "temp", run_key)
-    table = write_table_committed(daily_report_from_lines(lines, offset),
+    good, quarantine = _stage_temperature(lines, out_root, run_key, offset)
+    table = write_table_committed(daily_report_from_lines(lines, offset, good=good),
                                   f"{out_root}/results/daily_report", run_key)
     result = lines.sparkSession.read.parquet(table)
     text_dir = write_text_committed(result, f"{out_root}/output/temp/avg", run_key)
@@ -108,9 +131,12 @@ def oil_alert_job(lines: DataFrame, out_root: str, run_key: str | None = None,
     ``output/oil``. One scan and one exchange serve all three metrics; the
     typed result is written once and each metric's text is cut from it."""
     run_key = run_key or run_key_of("oil_alert_job", out_root)
-    bad = ingest.quarantine_oil_lines(lines, offset, signed)
-    quarantine = _quarantine(bad, out_root, "oil", run_key)
-    table = write_table_committed(oil_alerts_from_lines(lines, offset, signed),
+    classified = ingest.classify_oil_lines(lines, offset, signed)
+    staged = _stage(classified, ["id", "ts", "acidity", "denseness", "moisture"], out_root, "oil", run_key)
+    good = staged.where(F.col("reason").isNull()).select("line_id", "id", "ts", "acidity", "denseness", "moisture")
+    quarantine = _quarantine(staged.where(F.col("reason").isNotNull()).select(*ingest.QUARANTINE_COLUMNS),
+                             out_root, "oil", run_key)
+    table = write_table_committed(oil_alerts_from_lines(lines, offset, signed, good=good),
                                   f"{out_root}/results/oil_alerts", run_key)
     result = lines.sparkSession.read.parquet(table)
     dirs = write_text_committed_by(result, "metric",
