@@ -299,3 +299,26 @@ def late_readings(df: DataFrame, delay_seconds: int = 5, order: str = "seq",
     return (rows.where(is_late(delay_seconds))
             .select(order, "id", "ts", "prior_max_ts",
                     F.floor(seconds_behind() / F.lit(1_000_000)).cast("long").alias("lag_seconds")))
+
+
+def data_quality_by_day(df: DataFrame, delay_seconds: int = 5, order: str = "seq",
+                        rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+    """Per sensor and local date, how healthy the feed is: rows delivered,
+    null and NaN temperatures, extra copies of a row (same ``order`` value),
+    and readings that arrived more than ``delay_seconds`` behind the latest
+    event time already seen (the ones a stream drops).
+
+    Two aggregates on ``(id, dt)`` (the second over the late readings only)
+    and one join of their small results.
+    """
+    base = df.groupBy("id", "dt").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(F.when(F.col("temp").isNull(), 1)).alias("null_temps"),
+        F.count(F.when(F.isnan("temp"), 1)).alias("nan_temps"),
+        (F.count(F.lit(1)) - F.countDistinct(order)).alias("copies"),
+    )
+    judged = prior_max(readings(df, order).select(order, "id", "ts", "dt"), "ts", order, rows_per_block)
+    late = judged.where(is_late(delay_seconds)).groupBy("id", "dt").agg(F.count(F.lit(1)).alias("late"))
+    return (base.join(late, ["id", "dt"], "left")
+            .select("id", "dt", "rows", "null_temps", "nan_temps", "copies",
+                    F.coalesce("late", F.lit(0)).cast("long").alias("late")))

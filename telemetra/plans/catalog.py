@@ -421,3 +421,26 @@ SELECT seq AS match_seq, metric, 1 AS occurrence, prev_seq AS seq, id, prev_ts A
 UNION ALL
 SELECT seq AS match_seq, metric, 2 AS occurrence, seq, id, ts, value, prev2_value AS baseline FROM m
 """)
+
+
+# ---------------------------------------------------------------------------
+# Feed health
+
+def sensor_data_quality_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sensor and local date: rows, null and NaN temperatures, copies, late arrivals."""
+    return temperature.data_quality_by_day(tables.temp_readings(spark, folder))
+
+
+SENSOR_DATA_QUALITY_BY_DAY_SQL = """
+WITH p AS (
+  SELECT id, dt, ts, max(ts) OVER (ORDER BY seq RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior
+  FROM temp_readings WHERE temp IS NOT NULL
+), late AS (
+  SELECT id, dt, count(*) AS late FROM p WHERE epoch_us(prior) - epoch_us(ts) > 5000000 GROUP BY id, dt
+), base AS (
+  SELECT id, dt, count(*) AS rows, count(*) FILTER (WHERE temp IS NULL) AS null_temps,
+         count(*) FILTER (WHERE isnan(temp)) AS nan_temps, count(*) - count(DISTINCT seq) AS copies
+  FROM temp_readings GROUP BY id, dt
+)
+SELECT base.*, coalesce(late.late, 0) AS late FROM base LEFT JOIN late USING (id, dt)
+"""

@@ -27,6 +27,8 @@ PAIRS = [
     ("oil_alerts_event_order", catalog.OIL_ALERTS_EVENT_ORDER_SQL),
     ("oil_alert_counts_by_day", catalog.OIL_ALERT_COUNTS_BY_DAY_SQL),
     ("oil_sensor_state", catalog.OIL_SENSOR_STATE_SQL),
+    ("sensor_data_quality_by_day", catalog.SENSOR_DATA_QUALITY_BY_DAY_SQL),
+    ("merge_daily_report", catalog.MERGE_DAILY_REPORT_SQL),
 ]
 
 
