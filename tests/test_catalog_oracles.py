@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from telemetra.plans import catalog
+from tests.conftest import data_root
 from tests.oracle import assert_same_rows, duckdb_frame
 
 PAIRS = [
@@ -37,3 +40,14 @@ def test_query_matches_sql(spark, small_dir, name, sql):
     got = getattr(catalog, name)(spark, small_dir)
     expected = duckdb_frame(small_dir, sql)
     assert_same_rows(got, expected)
+
+
+ODD_PAIRS = [p for p in PAIRS if not p[0].startswith("merge_")]
+
+
+@pytest.mark.parametrize("name,sql", ODD_PAIRS, ids=[p[0] for p in ODD_PAIRS])
+def test_query_matches_sql_on_odd_rows(spark, name, sql):
+    # The odd tables carry nulls, repeated rows and repeated keys.
+    folder = os.path.join(data_root(), "odd")
+    got = getattr(catalog, name)(spark, folder)
+    assert_same_rows(got, duckdb_frame(folder, sql))
