@@ -117,6 +117,108 @@ def previous_two(seq_df: DataFrame, order=("seq",), tie: str = "seq",
     )
 
 
+def _lag_ignoring_nulls(column: str, offset: int) -> Column:
+    return F.expr(f"lag(`{column}`, {offset}) IGNORE NULLS")
+
+
+def previous_two_wide(df: DataFrame, metrics=METRICS, order=("seq",), tie: str = "seq",
+                      rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
+                      blocks: BlockSpec | None = None) -> DataFrame:
+    """The two-back lag of every metric on the wide reading row.
+
+    Adds, per metric ``m``, ``_prev_m`` (struct ``s, t, v``: tie value, ts
+    and value of the sensor's previous reading that has ``m``) and
+    ``_prev2_m`` (the value two back). ``lag ... IGNORE NULLS`` counts only
+    readings carrying the metric, so each reading is shuffled and sorted
+    once for all metrics. Blocks work as in ``previous_two``, per metric.
+    """
+    metrics = _check_metrics(metrics)
+    order = list(order)
+    spec = blocks or plan_blocks(df, _order_value(order), rows_per_block=rows_per_block,
+                                 fanout=len(metrics))
+    base = [tie, "id", "ts"] + [c for c in order if c not in (tie, "id", "ts")]
+    rows = df.select(*base, *[F.col(m).cast("double").alias(m) for m in metrics])
+    rows = rows.select("*", *[
+        F.when(F.col(m).isNotNull(), F.struct(F.col(tie).alias("s"), F.col("ts").alias("t"),
+                                               F.col(m).alias("v"))).alias(f"_e_{m}")
+        for m in metrics])
+    if spec.blocks == 1:
+        # The whole input is within one block's size: a plain window per sensor.
+        w = Window.partitionBy("id").orderBy(*order)
+        lags = []
+        for m in metrics:
+            lags += [_lag_ignoring_nulls(f"_e_{m}", 1).over(w).alias(f"_prev_{m}"),
+                     _lag_ignoring_nulls(m, 2).over(w).alias(f"_prev2_{m}")]
+        return rows.select(*base, *metrics, *lags)
+
+    rows = rows.withColumn("_blk", spec.of(_order_value(order)))
+    w = Window.partitionBy("id", "_blk").orderBy(*order)
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = Window.partitionBy("id", "_blk")
+    cols = [F.row_number().over(w).alias("_pos")]
+    for m in metrics:
+        cols += [_lag_ignoring_nulls(f"_e_{m}", 1).over(w).alias(f"_p1_{m}"),
+                 _lag_ignoring_nulls(m, 2).over(w).alias(f"_p2_{m}"),
+                 F.count(m).over(upto).alias(f"_rc_{m}"),
+                 F.count(m).over(whole).alias(f"_cnt_{m}")]
+    rows = rows.select("*", *cols)
+    # Per block and metric: the last two readings carrying the metric.
+    aggs = []
+    for m in metrics:
+        present = F.col(m).isNotNull()
+        for name, rank in (("last", 0), ("second", 1)):
+            pick = present & (F.col(f"_rc_{m}") == F.col(f"_cnt_{m}") - rank)
+            aggs.append(F.max(F.when(pick, F.struct(F.col("_pos").alias("p"), F.col(f"_e_{m}").alias("e"))))
+                        .getField("e").alias(f"_{name}_{m}"))
+        aggs.append(F.max(f"_cnt_{m}").alias(f"_n_{m}"))
+    tails = rows.groupBy("id", "_blk").agg(*aggs)
+    info = tails.select("id", "_blk", *[
+        F.when(F.col(f"_n_{m}") > 0, F.struct(F.col(f"_last_{m}").alias("last"),
+                                               F.col(f"_second_{m}").alias("second"),
+                                               F.col(f"_n_{m}").alias("n"))).alias(f"_i_{m}")
+        for m in metrics])
+    wb = Window.partitionBy("id").orderBy("_blk")
+    entry_cols = []
+    for m in metrics:
+        entry_cols += [_lag_ignoring_nulls(f"_i_{m}", 1).over(wb).alias(f"_b1_{m}"),
+                       _lag_ignoring_nulls(f"_i_{m}", 2).over(wb).alias(f"_b2_{m}")]
+    entry = info.select("id", "_blk", *entry_cols)
+    out = rows.join(entry, ["id", "_blk"], "left")
+    result = []
+    for m in metrics:
+        rc = F.col(f"_rc_{m}")
+        in1 = F.col(f"_b1_{m}").getField("last")
+        in2 = F.when(F.col(f"_b1_{m}").getField("n") >= 2, F.col(f"_b1_{m}").getField("second").getField("v")) \
+               .otherwise(F.col(f"_b2_{m}").getField("last").getField("v"))
+        result += [F.when(rc == 1, in1).otherwise(F.col(f"_p1_{m}")).alias(f"_prev_{m}"),
+                   F.when(rc == 1, in2).when(rc == 2, in1.getField("v"))
+                    .otherwise(F.col(f"_p2_{m}")).alias(f"_prev2_{m}")]
+    return out.select(*base, *metrics, *result)
+
+
+def entries(wide: DataFrame, metrics=METRICS, tie: str = "seq") -> DataFrame:
+    """Long form of ``previous_two_wide``: one row per reading and metric it
+    carries, with ``prev_value``, ``prev_<tie>``, ``prev_ts``, ``prev2_value``."""
+    metrics = _check_metrics(metrics)
+    arr = F.array(*[
+        F.struct(F.lit(m).alias("metric"), F.col(m).alias("value"),
+                 F.col(f"_prev_{m}").getField("v").alias("prev_value"),
+                 F.col(f"_prev_{m}").getField("s").alias(f"prev_{tie}"),
+                 F.col(f"_prev_{m}").getField("t").alias("prev_ts"),
+                 F.col(f"_prev2_{m}").alias("prev2_value"))
+        for m in metrics])
+    return (wide.select(tie, "id", "ts", F.inline(arr)).where(F.col("value").isNotNull())
+            .select(tie, "id", "ts", "metric", "value", "prev_value", f"prev_{tie}", "prev_ts", "prev2_value"))
+
+
+def with_previous_two(df: DataFrame, metrics=METRICS, order=("seq",), tie: str = "seq",
+                      rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
+                      blocks: BlockSpec | None = None) -> DataFrame:
+    """Per-metric entries of ``df`` with their two previous readings."""
+    wide = previous_two_wide(df, metrics, order, tie, rows_per_block, blocks)
+    return entries(wide, metrics, tie)
+
+
 def is_sustained_rise(value="value", prev="prev_value", base="prev2_value", ratio: float = RATIO) -> Column:
     """Both later readings exceed the oldest by more than ``ratio``; any NaN fails."""
     v, p, b = F.col(value), F.col(prev), F.col(base)
@@ -158,12 +260,7 @@ def oil_alerts(df: DataFrame, metrics=METRICS, ratio: float = RATIO, order=("seq
     Block bounds come from the order column of ``df`` (one cheap aggregate)
     unless ``blocks`` is given, e.g. planned on a raw source before parsing.
     """
-    metrics = _check_metrics(metrics)
-    if blocks is None:
-        blocks = plan_blocks(df, _order_value(list(order)), rows_per_block=rows_per_block,
-                             fanout=len(metrics))
-    seq_df = sequences(df, metrics, tie)
-    prev = previous_two(seq_df, order=order, tie=tie, blocks=blocks)
+    prev = with_previous_two(df, metrics, order, tie, rows_per_block, blocks)
     return expand_pairs(sustained_rises(prev, ratio, tie), tie)
 
 

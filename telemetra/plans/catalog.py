@@ -249,9 +249,7 @@ UNION ALL SELECT seq, id, ts, 'moisture', moisture FROM oil_readings
 
 def previous_two_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Each oil reading per metric with the two delivered before it."""
-    prev = oil.previous_two(oil.sequences(_oil(spark, folder)))
-    return prev.select("seq", "id", "ts", "metric", "value", "prev_value", "prev_seq",
-                       "prev_ts", "prev2_value")
+    return oil.with_previous_two(_oil(spark, folder))
 
 
 PREVIOUS_TWO_READINGS_SQL = (_OIL_SEQ_SQL.format(order="seq")
@@ -260,7 +258,7 @@ PREVIOUS_TWO_READINGS_SQL = (_OIL_SEQ_SQL.format(order="seq")
 
 def sustained_rise_matches(spark: SparkSession, folder: str) -> DataFrame:
     """Readings where this and the previous both exceed the one before by 10%."""
-    return oil.sustained_rises(oil.previous_two(oil.sequences(_oil(spark, folder))))
+    return oil.sustained_rises(oil.with_previous_two(_oil(spark, folder)))
 
 
 SUSTAINED_RISE_MATCHES_SQL = (_OIL_SEQ_SQL.format(order="seq")
@@ -286,7 +284,7 @@ OIL_ALERTS_EVENT_ORDER_SQL = _OIL_SEQ_SQL.format(order="ts, seq") + _OIL_PAIRS_S
 
 def oil_alert_counts_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Matches and sensors per local date and metric."""
-    matches = oil.sustained_rises(oil.previous_two(oil.sequences(_oil(spark, folder))))
+    matches = oil.sustained_rises(oil.with_previous_two(_oil(spark, folder)))
     return oil.alert_counts_by_day(matches)
 
 
@@ -298,7 +296,7 @@ OIL_ALERT_COUNTS_BY_DAY_SQL = (_OIL_SEQ_SQL.format(order="seq")
 def oil_sensor_state(spark: SparkSession, folder: str) -> DataFrame:
     """Per sensor and metric: last two readings and count, upserted into a
     state table keyed by (id, metric)."""
-    state = oil.sensor_state(oil.previous_two(oil.sequences(_oil(spark, folder))))
+    state = oil.sensor_state(oil.with_previous_two(_oil(spark, folder)))
     return _upserted(spark, "oil_sensor_state", state, ["id", "metric"])
 
 

@@ -79,3 +79,12 @@ def _close(a, b):
     if math.isnan(a) or math.isnan(b):
         return math.isnan(a) and math.isnan(b)
     return math.isclose(a, b, rel_tol=1e-12, abs_tol=1e-12)
+
+
+def test_wide_lag_equals_long_lag_for_any_block_size(spark, tiny_dir):
+    df = tables.oil_readings(spark, tiny_dir)
+    long = spark_frame(oil.previous_two(oil.sequences(df), rows_per_block=10**9))
+    for rows_per_block in (5, 97, 10**9):
+        assert_same_rows(oil.with_previous_two(df, rows_per_block=rows_per_block), long, rel=0)
+    event = spark_frame(oil.previous_two(oil.sequences(df), order=("ts", "seq"), rows_per_block=10**9))
+    assert_same_rows(oil.with_previous_two(df, order=("ts", "seq"), rows_per_block=11), event, rel=0)
