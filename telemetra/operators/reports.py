@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from telemetra.functions.formatting import daily_report_line, oil_alert_line, temperature_alert_line
 from telemetra.functions.timeparts import DEFAULT_OFFSET, local_text, local_timestamp_ntz
