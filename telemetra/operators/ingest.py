@@ -110,3 +110,14 @@ def quarantine_oil_lines(lines: DataFrame, offset: str = DEFAULT_OFFSET, signed:
     or ``value``, the first that fails."""
     c = classified if classified is not None else classify_oil_lines(lines, offset, signed)
     return c.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
+
+
+def quarantine_summary(bad: DataFrame, log: str) -> DataFrame:
+    """Bad lines per gateway folder (the first path segment) and reason, with
+    the first and last ``line_id`` seen: a gateway that starts writing bad
+    lines shows up as one row with a growing count."""
+    gateway = F.substring_index(F.col("path"), "/", 1)
+    return bad.groupBy(gateway.alias("gateway"), "reason").agg(
+        F.count(F.lit(1)).alias("lines"), F.min("line_id").alias("first_line_id"),
+        F.max("line_id").alias("last_line_id"),
+    ).select(F.lit(log).alias("log"), "gateway", "reason", "lines", "first_line_id", "last_line_id")

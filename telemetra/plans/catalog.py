@@ -441,3 +441,10 @@ WITH p AS (
 )
 SELECT base.*, coalesce(late.late, 0) AS late FROM base LEFT JOIN late USING (id, dt)
 """
+
+
+def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Bad log lines per log, gateway folder and reason."""
+    temp = ingest.quarantine_summary(ingest.quarantine_temperature_lines(tables.temp_lines(spark, folder)), "temp")
+    oil_ = ingest.quarantine_summary(ingest.quarantine_oil_lines(tables.oil_lines(spark, folder)), "oil")
+    return temp.unionByName(oil_)

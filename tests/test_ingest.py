@@ -95,3 +95,14 @@ def test_field_rules_on_made_up_lines(spark):
     signed = {r.line_id: r for r in ingest.classify_oil_lines(df, signed=True).collect()}
     assert (signed[0].acidity, signed[0].denseness, signed[0].moisture) == (-3.5, 1000.0, 37.8)
     assert signed[1].reason == "value"
+
+
+def test_quarantine_summary_counts_every_bad_line(spark, small_dir):
+    from telemetra.plans import catalog
+
+    rows = catalog.quarantine_summary(spark, small_dir).collect()
+    bad_temp = ingest.quarantine_temperature_lines(tables.temp_lines(spark, small_dir)).count()
+    bad_oil = ingest.quarantine_oil_lines(tables.oil_lines(spark, small_dir)).count()
+    assert sum(r.lines for r in rows if r.log == "temp") == bad_temp
+    assert sum(r.lines for r in rows if r.log == "oil") == bad_oil
+    assert all(r.gateway.startswith("gw") and r.first_line_id <= r.last_line_id for r in rows)
