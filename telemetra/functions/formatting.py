@@ -90,4 +90,4 @@ def oil_alert_line(id_col, ts_col, metric_col, value_col, occurrence_col, offset
 
 def daily_report_line(dt_col, avg_col) -> Column:
     """``yyyy-MM-dd mean`` with the mean to two decimals."""
-    return F.concat(F.date_format(_col(dt_col), "yyyy-MM-dd"), F.lit(" "), two_decimals(avg_col))
+    return F.concat(_col(dt_col).cast("string"), F.lit(" "), two_decimals(avg_col))

@@ -56,8 +56,16 @@ def local_timestamp_ntz(ts, offset: str = DEFAULT_OFFSET) -> Column:
 
 
 def local_text(ts, offset: str = DEFAULT_OFFSET) -> Column:
-    """Local wall-clock time written ``yyyy-MM-dd HH:mm:ss``."""
-    return F.date_format(local_timestamp_ntz(ts, offset), "yyyy-MM-dd HH:mm:ss")
+    """Local wall-clock time written ``yyyy-MM-dd HH:mm:ss`` (whole seconds).
+
+    A zone-free timestamp cast to text never passes through the session time
+    zone (``date_format`` would, and shifts times inside a daylight-saving
+    gap of that zone).
+    """
+    micros = local_micros(ts, offset)
+    whole = micros - F.pmod(micros, F.lit(1_000_000))
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_add("MICROSECOND", whole, epoch).cast("string")
 
 
 def utc_day_start(ts) -> Column:

@@ -20,7 +20,7 @@ from telemetra.operators import ingest, oil
 from telemetra.sources.sinks import write_text_committed
 from telemetra.streaming.oil import OilStream
 from telemetra.streaming.store import VersionedStore
-from telemetra.streaming.temperature import CLOCK, DailyAverageStream, TemperatureStream
+from telemetra.streaming.temperature import CLOCK, DailyAverageStream, TemperatureStream, advance_clock
 
 LINES_SCHEMA = StructType([StructField("line_id", LongType()), StructField("path", StringType()),
                            StructField("line_no", IntegerType()),
@@ -152,14 +152,14 @@ class WatermarkLateFilter:
             return
         rows = batch.where(F.col("temp").isNotNull()).select(self.tie, "id", "ts")
         row = s.latest_before("clock", batch_id, CLOCK).first()
-        clock = row["max_ts"] if row else None
+        clock = row["max_micros"] if row else None
         if clock is None:
             dropped = rows.where(F.lit(False)).withColumn("watermark", F.lit(None).cast("timestamp"))
         else:
-            mark = F.lit(clock).cast("timestamp") - F.expr(f"INTERVAL {self.delay} SECONDS")
-            dropped = rows.where(F.col("ts") < mark).withColumn("watermark", mark)
-        batch_max = rows.agg(F.max("ts")).first()[0]
-        new_clock = max([t for t in (clock, batch_max) if t is not None], default=None)
+            mark = clock - self.delay * 1_000_000
+            dropped = (rows.where(F.unix_micros("ts") < F.lit(mark))
+                       .withColumn("watermark", F.timestamp_micros(F.lit(mark))))
+        new_clock = advance_clock(rows, clock)
         s.commit("dropped", batch_id, dropped)
         s.commit("clock", batch_id, rows.sparkSession.createDataFrame([(new_clock,)], CLOCK))
 

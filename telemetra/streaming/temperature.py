@@ -26,7 +26,8 @@ from telemetra.functions.timeparts import DEFAULT_OFFSET, offset_seconds
 from telemetra.operators import temperature
 from telemetra.streaming.store import VersionedStore
 
-CLOCK = StructType([StructField("max_ts", TimestampType())])
+# The greatest event time seen so far, as epoch microseconds.
+CLOCK = StructType([StructField("max_micros", LongType())])
 
 
 def _reading_schema(tie: str) -> StructType:
@@ -42,14 +43,21 @@ CHAINS = StructType([StructField("id", StringType()), StructField("dt", DateType
 
 def _clock_value(store: VersionedStore, batch_id: int):
     row = store.latest_before("clock", batch_id, CLOCK).first()
-    return row["max_ts"] if row else None
+    return row["max_micros"] if row else None
+
+
+def advance_clock(rows: DataFrame, clock):
+    """The clock after a batch: the greater of the stored clock and the
+    batch's greatest event time (epoch microseconds)."""
+    batch_max = rows.agg(F.max(F.unix_micros("ts"))).first()[0]
+    return max([t for t in (clock, batch_max) if t is not None], default=None)
 
 
 def _prior(rows: DataFrame, tie: str, clock) -> DataFrame:
     """Greatest event time before each row: earlier batches (the stored
     clock) and earlier rows of this batch in arrival order."""
     rows = temperature.prior_max(rows, "ts", tie, out="_in_batch")
-    carried = F.lit(clock).cast("timestamp") if clock is not None else F.lit(None).cast("timestamp")
+    carried = F.timestamp_micros(F.lit(clock).cast("long"))
     return rows.withColumn("prior_max_ts", F.greatest("_in_batch", carried)).drop("_in_batch")
 
 
@@ -116,8 +124,7 @@ class TemperatureStream:
         rows = batch.select(tie, "id", "ts", "dt", "temp").where(F.col("temp").isNotNull()).persist()
         try:
             clock = _clock_value(s, batch_id)
-            batch_max = rows.agg(F.max("ts")).first()[0]
-            new_clock = max([t for t in (clock, batch_max) if t is not None], default=None)
+            new_clock = advance_clock(rows, clock)
             judged = _prior(rows, tie, clock).persist()
             late = judged.where(temperature.is_late(self.delay)).select(tie, "id", "ts", "prior_max_ts")
             on_time = judged.where(~temperature.is_late(self.delay)).select(tie, "id", "ts", "dt", "temp")
@@ -125,8 +132,7 @@ class TemperatureStream:
             if final or new_clock is None:
                 ready = F.lit(final)
             else:
-                cutoff = F.lit(new_clock).cast("timestamp") - F.expr(f"INTERVAL {self.delay} SECONDS")
-                ready = F.col("ts") <= cutoff
+                ready = F.unix_micros("ts") <= F.lit(new_clock - self.delay * 1_000_000)
             released = pending.where(ready)
             held = pending.where(~ready)
             chains = s.latest_before("chains", batch_id, CHAINS)
@@ -190,8 +196,7 @@ class DailyAverageStream:
         rows = batch.select(self.tie, "ts", "dt", "temp").where(F.col("temp").isNotNull()).persist()
         try:
             clock = _clock_value(s, batch_id)
-            batch_max = rows.agg(F.max("ts")).first()[0]
-            new_clock = max([t for t in (clock, batch_max) if t is not None], default=None)
+            new_clock = advance_clock(rows, clock)
             judged = _prior(rows, self.tie, clock)
             counts = F.coalesce(F.unix_micros("prior_max_ts") < self._close_micros(F.col("dt")), F.lit(True))
             fresh = judged.where(counts).groupBy("dt").agg(
@@ -203,7 +208,7 @@ class DailyAverageStream:
             elif new_clock is None:
                 closed = F.lit(False)
             else:
-                closed = F.unix_micros(F.lit(new_clock).cast("timestamp")) >= self._close_micros(F.col("dt"))
+                closed = F.lit(new_clock) >= self._close_micros(F.col("dt"))
             emitted = days.where(closed).select(
                 "dt", "readings", (F.col("total") / F.col("readings").cast("double")).alias("avg_temp"))
             s.commit("emitted", batch_id, emitted)
