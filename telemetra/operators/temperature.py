@@ -206,7 +206,11 @@ def alerts_for_day(df: DataFrame, day, threshold: float = THRESHOLD, order=ORDER
     todays = df.where(F.col("dt") == the_day)
     last_before = (df.where(F.col("dt") < the_day).groupBy("id")
                    .agg(F.max("dt").alias("dt")))
-    earlier = df.join(last_before, ["id", "dt"], "left_semi")
+    # Bound the history read by the oldest day any sensor needs, so a store
+    # partitioned or sorted by date skips everything older.
+    oldest = last_before.agg(F.min("dt")).first()[0]
+    history = df.where((F.col("dt") >= F.lit(oldest)) & (F.col("dt") < the_day)) if oldest else df.where(F.lit(False))
+    earlier = history.join(last_before, ["id", "dt"], "left_semi")
     carried = (_day_ends(_chain(earlier, order))
                .select("id", F.col("day_mean").alias("_carry_mean"), F.col("dt").alias("_carry_dt")))
     chain = _chain(todays, order)
