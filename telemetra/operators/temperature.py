@@ -28,7 +28,7 @@ THRESHOLD = 5.0
 ORDER = ("ts", "seq")
 
 # A sensor-day with more readings than this is too large for one ordered task
-# and is computed in blocks instead (see ``_chain``).
+# and is computed in blocks instead (see ``day_chain``).
 HOT_DAY_ROWS = 20_000_000
 
 ALERT_COLUMNS = ["seq", "id", "ts", "dt", "temp", "baseline", "direction"]
@@ -50,7 +50,7 @@ def running_average(df: DataFrame, order=ORDER, hot_day_rows: int | None = HOT_D
     Equal keys in ``order`` are counted one at a time, so two readings in one
     second get different means; once a NaN enters, the rest of that day is NaN.
     """
-    return _chain(df, order, hot_day_rows).drop("_pos", "_prev_in_day")
+    return day_chain(df, order, hot_day_rows).drop("_pos", "_prev_in_day")
 
 
 def _exact_chain(df: DataFrame, order) -> DataFrame:
@@ -100,8 +100,9 @@ def hot_days(df: DataFrame, hot_day_rows: int = HOT_DAY_ROWS) -> list:
     return [(r["id"], r["dt"]) for r in counts.where(F.col("n") > hot_day_rows).select("id", "dt").collect()]
 
 
-def _chain(df: DataFrame, order, hot_day_rows: int | None = HOT_DAY_ROWS) -> DataFrame:
-    """Running mean plus position in the day and the previous reading's mean.
+def day_chain(df: DataFrame, order=ORDER, hot_day_rows: int | None = HOT_DAY_ROWS) -> DataFrame:
+    """Running mean plus position in the day (``_pos``) and the previous
+    reading's mean on the same day (``_prev_in_day``).
 
     Every sensor-day is one ordered chain, summed left to right as a window
     ``avg`` does. Sensor-days above ``hot_day_rows`` readings are split into
@@ -117,7 +118,7 @@ def _chain(df: DataFrame, order, hot_day_rows: int | None = HOT_DAY_ROWS) -> Dat
         _blocked_chain(busy, order, rows_per_block=max(1, hot_day_rows // 4)))
 
 
-def _day_ends(chain: DataFrame) -> DataFrame:
+def day_ends(chain: DataFrame) -> DataFrame:
     """One row per sensor-day: reading count and final running mean.
 
     The chain is already partitioned by ``(id, dt)``, so this aggregate needs
@@ -154,8 +155,8 @@ def previous_baseline(df: DataFrame, order=ORDER, keep_internal: bool = False,
                       hot_day_rows: int | None = HOT_DAY_ROWS) -> DataFrame:
     """Add ``running_avg`` and ``baseline``, the running mean that stood at
     the sensor's previous reading, whatever its date (null for the first)."""
-    chain = _chain(df, order, hot_day_rows)
-    out = _with_baseline(chain, _carried(_day_ends(chain)))
+    chain = day_chain(df, order, hot_day_rows)
+    out = _with_baseline(chain, _carried(day_ends(chain)))
     if keep_internal:
         return out
     return out.drop("_pos", "_prev_in_day", "_carry_mean", "_carry_dt", "baseline_dt")
@@ -209,11 +210,14 @@ def alerts_for_day(df: DataFrame, day, threshold: float = THRESHOLD, order=ORDER
     # Bound the history read by the oldest day any sensor needs, so a store
     # partitioned or sorted by date skips everything older.
     oldest = last_before.agg(F.min("dt")).first()[0]
-    history = df.where((F.col("dt") >= F.lit(oldest)) & (F.col("dt") < the_day)) if oldest else df.where(F.lit(False))
+    if oldest is None:
+        history = df.where(F.lit(False))
+    else:
+        history = df.where((F.col("dt") >= F.lit(oldest)) & (F.col("dt") < the_day))
     earlier = history.join(last_before, ["id", "dt"], "left_semi")
-    carried = (_day_ends(_chain(earlier, order))
+    carried = (day_ends(day_chain(earlier, order))
                .select("id", F.col("day_mean").alias("_carry_mean"), F.col("dt").alias("_carry_dt")))
-    chain = _chain(todays, order)
+    chain = day_chain(todays, order)
     first = F.col("_pos") == 1
     out = (chain.join(carried, ["id"], "left")
            .withColumn("baseline", F.when(first, F.col("_carry_mean")).otherwise(F.col("_prev_in_day"))))
@@ -223,14 +227,14 @@ def alerts_for_day(df: DataFrame, day, threshold: float = THRESHOLD, order=ORDER
 def sensor_day_means(df: DataFrame, order=ORDER) -> DataFrame:
     """Per sensor and local date: reading count, final running mean (the
     value the next day's first reading is compared with), first and last ts."""
-    return _day_ends(_chain(df, order)).select(
+    return day_ends(day_chain(df, order)).select(
         "id", "dt", "readings", F.col("day_mean").alias("mean_temp"), "first_ts", "last_ts")
 
 
 def sensor_state(df: DataFrame, order=ORDER, tie: str = "seq") -> DataFrame:
     """Per sensor, what the alert rule needs to continue: the latest local
     day, its reading count and running mean, and the last reading's ts and tie."""
-    chain = _chain(df, order)
+    chain = day_chain(df, order)
     day = chain.groupBy("id", "dt").agg(
         F.count(F.lit(1)).alias("readings"),
         F.max_by(F.struct("running_avg", *order), "_pos").alias("_last"),

@@ -92,7 +92,7 @@ class TemperatureAlertMerge:
         if not fs.rename(jpath(staging), jpath(target)):
             raise RuntimeError(f"could not commit {name} version {batch_id}")
 
-    def _day_ends(self, batch_id: int) -> DataFrame:
+    def day_ends(self, batch_id: int) -> DataFrame:
         ends = self._versions_upto("day_ends", batch_id)
         return (ends.groupBy("id", "dt").agg(F.max_by("day_mean", "v").alias("day_mean")))
 
@@ -119,12 +119,12 @@ class TemperatureAlertMerge:
                 self.store.commit("touches", batch_id, affected)
                 return
             stored = self._versions_upto("readings", batch_id, adts).drop("v")
-            chain = temperature._chain(stored.join(affected, ["id", "dt"], "left_semi"),
+            chain = temperature.day_chain(stored.join(affected, ["id", "dt"], "left_semi"),
                                        temperature.ORDER).persist()
             try:
-                ends = temperature._day_ends(chain).select("id", "dt", "day_mean")
+                ends = temperature.day_ends(chain).select("id", "dt", "day_mean")
                 self._commit_partitioned("day_ends", batch_id, ends)
-                carried = self._day_ends(batch_id).select(
+                carried = self.day_ends(batch_id).select(
                     "id", "dt", F.lag("day_mean").over(wd).alias("_carry_mean"))
                 first = F.col("_pos") == 1
                 judged = (chain.join(carried, ["id", "dt"], "left")
