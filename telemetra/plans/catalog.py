@@ -448,3 +448,88 @@ def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
     temp = ingest.quarantine_summary(ingest.quarantine_temperature_lines(tables.temp_lines(spark, folder)), "temp")
     oil_ = ingest.quarantine_summary(ingest.quarantine_oil_lines(tables.oil_lines(spark, folder)), "oil")
     return temp.unionByName(oil_)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL for the text and parsing queries (DuckDB dialect)
+
+_LOCAL_TEXT_SQL = "strftime(timezone('UTC', {ts}) + INTERVAL 8 HOUR, '%Y-%m-%d %H:%M:%S')"
+
+DAILY_REPORT_TEXT_SQL = """
+WITH d AS (SELECT dt, avg(temp) AS a FROM temp_readings WHERE temp IS NOT NULL GROUP BY dt)
+SELECT dt, strftime(dt, '%Y-%m-%d') || ' ' || CASE WHEN isnan(a) THEN 'NaN' ELSE printf('%.2f', a) END AS text
+FROM d
+"""
+
+TEMPERATURE_ALERT_TEXT_SQL = _TEMP_CHAIN_SQL + """
+SELECT seq, id || ',' || """ + _LOCAL_TEXT_SQL.format(ts="ts") + """ || ',' || CAST(temp AS VARCHAR)
+       || CASE WHEN direction = 'high' THEN '; 温度过高' ELSE '; 温度过低' END AS text
+FROM a WHERE direction IS NOT NULL
+"""
+
+OIL_ALERT_TEXT_SQL = _OIL_SEQ_SQL.format(order="seq") + ", pr AS (" + _OIL_PAIRS_SQL + """
+), lb AS (
+  SELECT *, CASE metric WHEN 'acidity' THEN '酸度' WHEN 'denseness' THEN '稠度' ELSE '含水量' END AS label FROM pr
+)
+SELECT match_seq, metric, occurrence,
+       id || ',' || """ + _LOCAL_TEXT_SQL.format(ts="ts") + """ || ',' || label || ':' || printf('%.6f', value)
+       || ', ' || CASE WHEN occurrence = 1 THEN '第一次' ELSE '第二次' END || label || '过高' AS text
+FROM lb
+"""
+
+_TIME_SHAPE = "'[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}'"
+_DECIMAL = r"'[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?'"
+_EDGE = r"'^[\x00-\x20]+|[\x00-\x20]+$'"
+
+_TEMP_LINES_SQL = """
+WITH f AS (SELECT line_id, path, line_no, line, string_split(line, ',') AS p FROM temp_lines),
+g AS (
+  SELECT *, len(p) AS nf, p[2] AS t2, regexp_replace(p[3], """ + _EDGE + """, '', 'g') AS t3 FROM f
+), h AS (
+  SELECT *, CASE WHEN regexp_full_match(t2, """ + _TIME_SHAPE + """)
+                 THEN try_strptime(t2, '%Y-%m-%d %H:%M:%S') END AS lt,
+            CASE WHEN t3 = 'NaN' THEN CAST('NaN' AS DOUBLE)
+                 WHEN regexp_full_match(t3, """ + _DECIMAL + """) THEN TRY_CAST(t3 AS DOUBLE) END AS temp
+  FROM g
+), c AS (
+  SELECT *, CASE WHEN nf < 3 THEN 'fields' WHEN lt IS NULL THEN 'time' WHEN temp IS NULL THEN 'value' END AS reason
+  FROM h
+)
+"""
+
+PARSE_TEMPERATURE_LINES_SQL = _TEMP_LINES_SQL + """
+SELECT line_id, p[1] AS id, lt - INTERVAL 8 HOUR AS ts, CAST(lt AS DATE) AS dt, temp FROM c WHERE reason IS NULL
+"""
+
+QUARANTINE_TEMPERATURE_LINES_SQL = _TEMP_LINES_SQL + """
+SELECT line_id, path, line_no, line, reason FROM c WHERE reason IS NOT NULL
+"""
+
+_OIL_LINES_SQL = """
+WITH f AS (SELECT line_id, path, line_no, line, string_split(line, ',') AS p FROM oil_lines),
+g AS (
+  SELECT *, len(p) AS nf, p[2] AS t2,
+         regexp_replace(p[3], '[^0-9.^]', '', 'g') AS a, regexp_replace(p[4], '[^0-9.^]', '', 'g') AS d,
+         regexp_replace(p[5], '[^0-9.^]', '', 'g') AS m
+  FROM f
+), h AS (
+  SELECT *, CASE WHEN regexp_full_match(t2, """ + _TIME_SHAPE + """)
+                 THEN try_strptime(t2, '%Y-%m-%d %H:%M:%S') END AS lt,
+            CASE WHEN regexp_full_match(a, '([0-9]+[.]?[0-9]*|[.][0-9]+)') THEN TRY_CAST(a AS DOUBLE) END AS acidity,
+            CASE WHEN regexp_full_match(d, '([0-9]+[.]?[0-9]*|[.][0-9]+)') THEN TRY_CAST(d AS DOUBLE) END AS denseness,
+            CASE WHEN regexp_full_match(m, '([0-9]+[.]?[0-9]*|[.][0-9]+)') THEN TRY_CAST(m AS DOUBLE) END AS moisture
+  FROM g
+), c AS (
+  SELECT *, CASE WHEN nf < 5 THEN 'fields' WHEN lt IS NULL THEN 'time'
+                 WHEN acidity IS NULL OR denseness IS NULL OR moisture IS NULL THEN 'value' END AS reason
+  FROM h
+)
+"""
+
+PARSE_OIL_LINES_SQL = _OIL_LINES_SQL + """
+SELECT line_id, p[1] AS id, lt - INTERVAL 8 HOUR AS ts, acidity, denseness, moisture FROM c WHERE reason IS NULL
+"""
+
+QUARANTINE_OIL_LINES_SQL = _OIL_LINES_SQL + """
+SELECT line_id, path, line_no, line, reason FROM c WHERE reason IS NOT NULL
+"""

@@ -31,6 +31,13 @@ PAIRS = [
     ("oil_alert_counts_by_day", catalog.OIL_ALERT_COUNTS_BY_DAY_SQL),
     ("oil_sensor_state", catalog.OIL_SENSOR_STATE_SQL),
     ("sensor_data_quality_by_day", catalog.SENSOR_DATA_QUALITY_BY_DAY_SQL),
+    ("daily_report_text", catalog.DAILY_REPORT_TEXT_SQL),
+    ("temperature_alert_text", catalog.TEMPERATURE_ALERT_TEXT_SQL),
+    ("oil_alert_text", catalog.OIL_ALERT_TEXT_SQL),
+    ("parse_temperature_lines", catalog.PARSE_TEMPERATURE_LINES_SQL),
+    ("quarantine_temperature_lines", catalog.QUARANTINE_TEMPERATURE_LINES_SQL),
+    ("parse_oil_lines", catalog.PARSE_OIL_LINES_SQL),
+    ("quarantine_oil_lines", catalog.QUARANTINE_OIL_LINES_SQL),
     ("merge_daily_report", catalog.MERGE_DAILY_REPORT_SQL),
 ]
 
