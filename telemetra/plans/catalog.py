@@ -498,7 +498,7 @@ g AS (
 """
 
 PARSE_TEMPERATURE_LINES_SQL = _TEMP_LINES_SQL + """
-SELECT line_id, p[1] AS id, lt - INTERVAL 8 HOUR AS ts, CAST(lt AS DATE) AS dt, temp FROM c WHERE reason IS NULL
+SELECT line_id, p[1] AS id, (lt - INTERVAL 8 HOUR) AT TIME ZONE 'UTC' AS ts, CAST(lt AS DATE) AS dt, temp FROM c WHERE reason IS NULL
 """
 
 QUARANTINE_TEMPERATURE_LINES_SQL = _TEMP_LINES_SQL + """
@@ -527,7 +527,7 @@ g AS (
 """
 
 PARSE_OIL_LINES_SQL = _OIL_LINES_SQL + """
-SELECT line_id, p[1] AS id, lt - INTERVAL 8 HOUR AS ts, acidity, denseness, moisture FROM c WHERE reason IS NULL
+SELECT line_id, p[1] AS id, (lt - INTERVAL 8 HOUR) AT TIME ZONE 'UTC' AS ts, acidity, denseness, moisture FROM c WHERE reason IS NULL
 """
 
 QUARANTINE_OIL_LINES_SQL = _OIL_LINES_SQL + """
