@@ -21,11 +21,11 @@ from telemetra.sources import tables
 
 # Temperature readings with one fixed order per sensor; copies of a row get
 # distinct positions so that the running mean and the lag agree on them.
-_TEMP_CHAIN_SQL = """
-WITH r AS (
+_TEMP_CHAIN_BODY = """
+r AS (
   SELECT seq, id, ts, dt, temp,
          row_number() OVER (PARTITION BY id ORDER BY ts, seq) AS pos
-  FROM temp_readings WHERE temp IS NOT NULL
+  FROM {source} WHERE temp IS NOT NULL
 ), m AS (
   SELECT *, avg(temp) OVER (PARTITION BY id, dt ORDER BY pos
             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_avg
@@ -43,11 +43,13 @@ WITH r AS (
 )
 """
 
-_OIL_SEQ_SQL = """
-WITH u AS (
-  SELECT seq, id, ts, 'acidity' AS metric, acidity AS value FROM oil_readings
-  UNION ALL SELECT seq, id, ts, 'denseness', denseness FROM oil_readings
-  UNION ALL SELECT seq, id, ts, 'moisture', moisture FROM oil_readings
+_TEMP_CHAIN_SQL = "WITH" + _TEMP_CHAIN_BODY.format(source="temp_readings")
+
+_OIL_SEQ_BODY = """
+u AS (
+  SELECT seq, id, ts, 'acidity' AS metric, acidity AS value FROM {source}
+  UNION ALL SELECT seq, id, ts, 'denseness', denseness FROM {source}
+  UNION ALL SELECT seq, id, ts, 'moisture', moisture FROM {source}
 ), s AS (
   SELECT *, row_number() OVER (PARTITION BY id, metric ORDER BY {order}) AS pos
   FROM u WHERE value IS NOT NULL
@@ -63,6 +65,8 @@ WITH u AS (
 )
 """
 
+_OIL_SEQ_SQL = "WITH" + _OIL_SEQ_BODY.replace("{source}", "oil_readings").replace("{order}", "{order}")
+
 _OIL_PAIRS_SQL = """
 SELECT seq AS match_seq, metric, 1 AS occurrence, prev_seq AS seq, id, prev_ts AS ts,
        prev_value AS value, prev2_value AS baseline FROM m
@@ -533,3 +537,84 @@ SELECT line_id, p[1] AS id, (lt - INTERVAL 8 HOUR) AT TIME ZONE 'UTC' AS ts, aci
 QUARANTINE_OIL_LINES_SQL = _OIL_LINES_SQL + """
 SELECT line_id, path, line_no, line, reason FROM c WHERE reason IS NOT NULL
 """
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL for the whole jobs and the stream results (DuckDB dialect)
+
+_TEMP_ALERT_TEXT = ("id || ',' || " + _LOCAL_TEXT_SQL.format(ts="ts") + " || ',' || CAST(temp AS VARCHAR)"
+                    " || CASE WHEN direction = 'high' THEN '; 温度过高' ELSE '; 温度过低' END")
+_REPORT_TEXT = "strftime(dt, '%Y-%m-%d') || ' ' || CASE WHEN isnan(a) THEN 'NaN' ELSE printf('%.2f', a) END"
+
+# Valid temperature lines as readings whose arrival order is the line_id.
+_PARSED_TEMP = """, parsed AS (
+  SELECT line_id AS seq, p[1] AS id, (lt - INTERVAL 8 HOUR) AT TIME ZONE 'UTC' AS ts, CAST(lt AS DATE) AS dt, temp
+  FROM c WHERE reason IS NULL
+)"""
+
+# Greatest event time among readings earlier in arrival order.
+_PRIOR = """, timed AS (
+  SELECT *, max(ts) OVER (ORDER BY seq RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior
+  FROM {source} WHERE temp IS NOT NULL
+)"""
+
+# Readings not more than 5 s behind that time.
+_ON_TIME = _PRIOR + """, ontime AS (
+  SELECT seq, id, ts, dt, temp FROM timed WHERE prior IS NULL OR epoch_us(prior) - epoch_us(ts) <= 5000000
+),"""
+
+# Readings whose local date's window (closing 5 s after the local midnight
+# ending it) was still open when they arrived.
+_COUNTED = _PRIOR + """, counted AS (
+  SELECT dt, temp FROM timed
+  WHERE prior IS NULL OR epoch_us(prior) < epoch_us(CAST(dt AS TIMESTAMP)) + 86400000000 - 28800000000 + 5000000
+)"""
+
+TEMPERATURE_ALERT_JOB_SQL = (_TEMP_LINES_SQL + _PARSED_TEMP + "," + _TEMP_CHAIN_BODY.format(source="parsed")
+                             + "SELECT seq AS line_id, id, ts, temp, baseline, direction, " + _TEMP_ALERT_TEXT
+                             + " AS text FROM a WHERE direction IS NOT NULL")
+
+TEMPERATURE_STREAM_JOB_SQL = (_TEMP_LINES_SQL + _PARSED_TEMP + _ON_TIME.format(source="parsed")
+                              + _TEMP_CHAIN_BODY.format(source="ontime")
+                              + "SELECT seq AS line_id, id, ts, temp, baseline, direction, " + _TEMP_ALERT_TEXT
+                              + " AS text FROM a WHERE direction IS NOT NULL")
+
+DAILY_REPORT_JOB_SQL = (_TEMP_LINES_SQL + _PARSED_TEMP
+                        + ", d AS (SELECT dt, avg(temp) AS a FROM parsed GROUP BY dt) "
+                        + "SELECT dt, a AS avg_temp, " + _REPORT_TEXT + " AS text FROM d")
+
+DAILY_REPORT_STREAM_JOB_SQL = (_TEMP_LINES_SQL + _PARSED_TEMP + _COUNTED.format(source="parsed")
+                               + ", d AS (SELECT dt, avg(temp) AS a FROM counted GROUP BY dt) "
+                               + "SELECT dt, a AS avg_temp, " + _REPORT_TEXT + " AS text FROM d")
+
+STREAM_TEMPERATURE_ALERTS_SQL = ("WITH src AS (SELECT * FROM temp_readings)" + _ON_TIME.format(source="src")
+                                 + _TEMP_CHAIN_BODY.format(source="ontime")
+                                 + "SELECT seq, id, ts, dt, temp, baseline, direction FROM a WHERE direction IS NOT NULL")
+
+STREAM_RUNNING_AVERAGE_SQL = ("WITH src AS (SELECT * FROM temp_readings)" + _ON_TIME.format(source="src")
+                              + _TEMP_CHAIN_BODY.format(source="ontime")
+                              + "SELECT seq, id, ts, dt, temp, running_avg FROM a")
+
+STREAM_DAILY_AVERAGE_SQL = ("WITH src AS (SELECT * FROM temp_readings)" + _COUNTED.format(source="src")
+                            + " SELECT dt, count(*) AS readings, avg(temp) AS avg_temp FROM counted GROUP BY dt")
+
+_PARSED_OIL = """, parsed AS (
+  SELECT line_id AS seq, p[1] AS id, (lt - INTERVAL 8 HOUR) AT TIME ZONE 'UTC' AS ts, acidity, denseness, moisture
+  FROM c WHERE reason IS NULL
+),"""
+
+OIL_ALERT_JOB_SQL = (_OIL_LINES_SQL + _PARSED_OIL
+                     + _OIL_SEQ_BODY.replace("{source}", "parsed").replace("{order}", "seq")
+                     + ", pr AS (" + _OIL_PAIRS_SQL + """
+), lb AS (
+  SELECT *, CASE metric WHEN 'acidity' THEN '酸度' WHEN 'denseness' THEN '稠度' ELSE '含水量' END AS label FROM pr
+)
+SELECT match_seq AS match_line_id, metric, occurrence, seq AS line_id, id, ts, value, baseline,
+       id || ',' || """ + _LOCAL_TEXT_SQL.format(ts="ts") + """ || ',' || label || ':' || printf('%.6f', value)
+       || ', ' || CASE WHEN occurrence = 1 THEN '第一次' ELSE '第二次' END || label || '过高' AS text
+FROM lb
+""")
+
+OIL_STREAM_JOB_SQL = OIL_ALERT_JOB_SQL
+
+STREAM_OIL_ALERTS_SQL = OIL_ALERTS_SQL

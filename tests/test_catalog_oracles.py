@@ -39,6 +39,9 @@ PAIRS = [
     ("parse_oil_lines", catalog.PARSE_OIL_LINES_SQL),
     ("quarantine_oil_lines", catalog.QUARANTINE_OIL_LINES_SQL),
     ("merge_daily_report", catalog.MERGE_DAILY_REPORT_SQL),
+    ("temperature_alert_job", catalog.TEMPERATURE_ALERT_JOB_SQL),
+    ("daily_report_job", catalog.DAILY_REPORT_JOB_SQL),
+    ("oil_alert_job", catalog.OIL_ALERT_JOB_SQL),
 ]
 
 
