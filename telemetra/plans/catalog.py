@@ -618,3 +618,38 @@ FROM lb
 OIL_STREAM_JOB_SQL = OIL_ALERT_JOB_SQL
 
 STREAM_OIL_ALERTS_SQL = OIL_ALERTS_SQL
+
+
+def _signed_value_sql(field: str) -> str:
+    tail = f"CASE WHEN strpos({field}, ':') > 0 THEN substr({field}, strpos({field}, ':') + 1) ELSE {field} END"
+    trimmed = f"regexp_replace({tail}, {_EDGE}, '', 'g')"
+    return f"CASE WHEN regexp_full_match({trimmed}, {_DECIMAL}) THEN TRY_CAST({trimmed} AS DOUBLE) END"
+
+
+PARSE_OIL_LINES_SIGNED_SQL = """
+WITH f AS (SELECT line_id, line, string_split(line, ',') AS p FROM oil_lines),
+h AS (
+  SELECT *, len(p) AS nf,
+         CASE WHEN regexp_full_match(p[2], """ + _TIME_SHAPE + """)
+              THEN try_strptime(p[2], '%Y-%m-%d %H:%M:%S') END AS lt,
+         """ + _signed_value_sql("p[3]") + """ AS acidity,
+         """ + _signed_value_sql("p[4]") + """ AS denseness,
+         """ + _signed_value_sql("p[5]") + """ AS moisture
+  FROM f
+)
+SELECT line_id, p[1] AS id, (lt - INTERVAL 8 HOUR) AT TIME ZONE 'UTC' AS ts, acidity, denseness, moisture
+FROM h WHERE nf >= 5 AND lt IS NOT NULL AND acidity IS NOT NULL AND denseness IS NOT NULL AND moisture IS NOT NULL
+"""
+
+QUARANTINE_SUMMARY_SQL = (
+    "WITH tq AS (" + QUARANTINE_TEMPERATURE_LINES_SQL + "), oq AS (" + QUARANTINE_OIL_LINES_SQL + """),
+b AS (SELECT 'temp' AS log, * FROM tq UNION ALL SELECT 'oil' AS log, * FROM oq)
+SELECT log, split_part(path, '/', 1) AS gateway, reason, count(*) AS lines,
+       min(line_id) AS first_line_id, max(line_id) AS last_line_id
+FROM b GROUP BY ALL
+""")
+
+SCAN_LOG_FILES_SQL = """
+SELECT 'temp' AS log, path, line_no, line FROM temp_lines
+UNION ALL SELECT 'oil' AS log, path, line_no, line FROM oil_lines
+"""

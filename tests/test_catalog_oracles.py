@@ -42,6 +42,8 @@ PAIRS = [
     ("temperature_alert_job", catalog.TEMPERATURE_ALERT_JOB_SQL),
     ("daily_report_job", catalog.DAILY_REPORT_JOB_SQL),
     ("oil_alert_job", catalog.OIL_ALERT_JOB_SQL),
+    ("parse_oil_lines_signed", catalog.PARSE_OIL_LINES_SIGNED_SQL),
+    ("quarantine_summary", catalog.QUARANTINE_SUMMARY_SQL),
 ]
 
 
