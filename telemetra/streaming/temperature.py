@@ -122,10 +122,10 @@ class TemperatureStream:
             return
         tie, s = self.tie, self.store
         rows = batch.select(tie, "id", "ts", "dt", "temp").where(F.col("temp").isNotNull()).persist()
+        clock = _clock_value(s, batch_id)
+        judged = _prior(rows, tie, clock).persist()
         try:
-            clock = _clock_value(s, batch_id)
             new_clock = advance_clock(rows, clock)
-            judged = _prior(rows, tie, clock).persist()
             late = judged.where(temperature.is_late(self.delay)).select(tie, "id", "ts", "prior_max_ts")
             on_time = judged.where(~temperature.is_late(self.delay)).select(tie, "id", "ts", "dt", "temp")
             pending = s.latest_before("pending", batch_id, self.reading).unionByName(on_time)
@@ -144,9 +144,8 @@ class TemperatureStream:
             s.commit("chains", batch_id, new_chains)
             s.commit("clock", batch_id, rows.sparkSession.createDataFrame([(new_clock,)], CLOCK))
         finally:
+            judged.unpersist()
             rows.unpersist()
-            if "judged" in locals():
-                judged.unpersist()
 
     def flush(self) -> None:
         """End of input: release every held reading."""
