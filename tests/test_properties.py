@@ -68,3 +68,19 @@ def test_detector_plans_stay_in_the_jvm(spark, tiny_dir):
     windows = re.findall(r"Window \[.*?\], \[(.*?)\], \[", _plan(t))
     assert windows and all("id#" in keys for keys in windows)
     assert "PushedFilters: [IsNotNull(temp)]" in _plan(t)
+
+
+def test_oil_detector_shuffles_readings_once(spark, tiny_dir):
+    plan = _plan(oil.oil_alerts(tables.oil_readings(spark, tiny_dir)))
+    exchanges = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)
+    # One exchange by sensor serves all three metrics (the input fits one block).
+    assert len(exchanges) == 1 and exchanges[0].startswith("id#")
+
+
+def test_temperature_plan_shuffles_readings_by_sensor_day(spark, tiny_dir):
+    plan = _plan(temperature.temperature_alerts(temperature.readings(tables.temp_readings(spark, tiny_dir))))
+    keys = [k.split(",")[:2] for k in re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)]
+    over_readings = [k for k in keys if len(k) == 2 and k[1].strip().startswith("dt#")]
+    # Readings are exchanged by (id, dt) only; exchanges by id alone carry the
+    # small per-day table.
+    assert over_readings and all(k[0].startswith("id#") for k in over_readings)
