@@ -288,3 +288,18 @@ def sensor_state(prev_df: DataFrame, tie: str = "seq") -> DataFrame:
         F.col("l.s").alias(f"last_{tie}"), F.col("l.t").alias("last_ts"), F.col("l.v").alias("last_value"),
         F.col("l.ps").alias(f"prev_{tie}"), F.col("l.pt").alias("prev_ts"), F.col("l.pv").alias("prev_value"),
         "readings")
+
+
+def data_quality_by_day(df: DataFrame, offset: str = "+08:00", tie: str = "seq") -> DataFrame:
+    """Per oil sensor and local date of ``ts``: rows delivered, extra copies
+    of a row (same ``tie``), and per metric the null and NaN values, plus the
+    device's fault markers (acidity -1.0, moisture 0.0). One aggregate."""
+    from telemetra.functions.timeparts import local_date
+
+    aggs = [F.count(F.lit(1)).alias("rows"), (F.count(F.lit(1)) - F.countDistinct(tie)).alias("copies")]
+    for m in METRICS:
+        aggs += [F.count(F.when(F.col(m).isNull(), 1)).alias(f"{m}_nulls"),
+                 F.count(F.when(F.isnan(m), 1)).alias(f"{m}_nans")]
+    aggs += [F.count(F.when(F.col("acidity") == -1.0, 1)).alias("acidity_faults"),
+             F.count(F.when(F.col("moisture") == 0.0, 1)).alias("moisture_zeros")]
+    return df.groupBy("id", local_date("ts", offset).alias("dt")).agg(*aggs)

@@ -653,3 +653,23 @@ SCAN_LOG_FILES_SQL = """
 SELECT 'temp' AS log, path, line_no, line FROM temp_lines
 UNION ALL SELECT 'oil' AS log, path, line_no, line FROM oil_lines
 """
+
+
+def oil_data_quality_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Per oil sensor and local date: rows, copies, null/NaN values per metric, fault markers."""
+    return oil.data_quality_by_day(_oil(spark, folder))
+
+
+OIL_DATA_QUALITY_BY_DAY_SQL = """
+SELECT id, CAST(timezone('UTC', ts) + INTERVAL 8 HOUR AS DATE) AS dt, count(*) AS rows,
+       count(*) - count(DISTINCT seq) AS copies,
+       count(*) FILTER (WHERE acidity IS NULL) AS acidity_nulls,
+       count(*) FILTER (WHERE isnan(acidity)) AS acidity_nans,
+       count(*) FILTER (WHERE denseness IS NULL) AS denseness_nulls,
+       count(*) FILTER (WHERE isnan(denseness)) AS denseness_nans,
+       count(*) FILTER (WHERE moisture IS NULL) AS moisture_nulls,
+       count(*) FILTER (WHERE isnan(moisture)) AS moisture_nans,
+       count(*) FILTER (WHERE acidity = -1.0) AS acidity_faults,
+       count(*) FILTER (WHERE moisture = 0.0) AS moisture_zeros
+FROM oil_readings GROUP BY ALL
+"""

@@ -44,6 +44,7 @@ PAIRS = [
     ("oil_alert_job", catalog.OIL_ALERT_JOB_SQL),
     ("parse_oil_lines_signed", catalog.PARSE_OIL_LINES_SIGNED_SQL),
     ("quarantine_summary", catalog.QUARANTINE_SUMMARY_SQL),
+    ("oil_data_quality_by_day", catalog.OIL_DATA_QUALITY_BY_DAY_SQL),
 ]
 
 
