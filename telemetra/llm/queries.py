@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemetra.llm import mixing, neighbours, packing, simhash, urls
+from telemetra.llm import mixing, neighbours, packing, simhash, substrings, toxicity, urls
 from telemetra.sources.tables import read_table
 
 SITE_RULES = (
@@ -16,6 +16,9 @@ SITE_RULES = (
     ("block", "net", "/fr/"),
 )
 
+#: Score from which a document counts as toxic.
+TOXIC = 0.7
+
 
 def judge_page_urls(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Allow or block every page by its URL."""
@@ -48,3 +51,28 @@ def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 10 nearest other vectors of every hundredth vector."""
     vectors = read_table(spark, sf_dir, "embeddings")
     return neighbours.nearest(vectors, F.col("vec_id") % 100 == 0)
+
+
+def learnt_from(doc_id: Column) -> Column:
+    """Two thirds of the documents, whose labels may be learnt from."""
+    return F.crc32(doc_id.cast("string").cast("binary")) % 3 != 1
+
+
+def toxicity_network(spark: SparkSession, sf_dir: str) -> toxicity.Network:
+    """The network trained on the labels that may be learnt from."""
+    labels = read_table(spark, sf_dir, "labels").where(learnt_from(F.col("doc_id")))
+    return toxicity.fit(read_table(spark, sf_dir, "documents"), labels)
+
+
+def score_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Toxicity of every document, and whether its label was held out."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    scores = toxicity.score_texts(docs, toxicity_network(spark, sf_dir), "doc_id")
+    return scores.select("doc_id", (~learnt_from(F.col("doc_id"))).alias("held_out"), "score",
+                         (F.col("score") >= TOXIC).cast("int").alias("predicted"))
+
+
+def remove_repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of every document without passages of 13 words seen in earlier ones."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    return substrings.remove_repeats(docs).drop("text")
