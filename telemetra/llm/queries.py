@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemetra.llm import mixing, neighbours, packing, simhash, substrings, toxicity, urls
+from telemetra.llm import (
+    extraction, mixing, neighbours, packing, simhash, substrings, toxicity, urls)
 from telemetra.sources.tables import read_table
 
 SITE_RULES = (
@@ -76,3 +77,8 @@ def remove_repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What is left of every document without passages of 13 words seen in earlier ones."""
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
     return substrings.remove_repeats(docs).drop("text")
+
+
+def extract_main_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return extraction.extract_pages(read_table(spark, sf_dir, "pages"))

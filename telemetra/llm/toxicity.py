@@ -303,3 +303,9 @@ def score_texts(docs: DataFrame, network: Network, *columns: str | Column) -> Da
 
     kept = rows.schema["row"].dataType.simpleString()
     return rows.mapInArrow(score, f"row {kept}, score double").select("row.*", "score")
+
+
+def drop_toxic(docs: DataFrame, network: Network, threshold: float = 0.7) -> DataFrame:
+    """``docs`` without the rows that score ``threshold`` or more."""
+    scored = score_texts(docs, network, F.struct("*").alias("kept"))
+    return scored.where(F.col("score") < threshold).select("kept.*")
