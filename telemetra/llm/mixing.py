@@ -7,7 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from telemetra.llm.columns import WORD, text_of
+from telemetra.llm.columns import WORD, staged, text_of
+
+#: Sources up to which the plan goes to all tasks; beyond it, rows meet their source in a shuffle.
+BROADCAST = 50_000
 
 
 def word_count(text: str | Column) -> Column:
@@ -61,8 +64,10 @@ def plan_copies(docs: DataFrame, key: str = "doc_id", weights: Sequence[float] =
     0; an empty table stays empty. Only one row per source is gathered, so a
     source may hold any share of the rows.
     """
-    sources = plan_sources(docs.select("source", "size"), weights, most).select(
-        F.col("source").alias("planned"), "source_size", "target", "rate")
+    sources = staged(plan_sources(docs.select("source", "size"), weights, most).select(
+        F.col("source").alias("planned"), "source_size", "target", "rate"), "source-plan")
+    if sources.count() <= BROADCAST:
+        sources = F.broadcast(sources)
     return (docs.drop("source_size", "target", "copies")
             .join(sources, F.col("source").eqNullSafe(F.col("planned")), "left")
             .withColumn("copies", copies(F.col("rate"), key, seed=seed)).drop("planned", "rate"))
