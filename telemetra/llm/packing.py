@@ -119,24 +119,27 @@ def empty_bins(lengths: np.ndarray, bins: np.ndarray, capacity: int) -> np.ndarr
     bins = bins.copy()
     fill = np.bincount(bins, lengths).astype(np.int64)
     spare = np.count_nonzero(fill) - -(-int(lengths.sum()) // capacity)
-    settled = fill >= capacity
-    while spare > 0 and not settled.all():
-        source = int(np.where(settled, capacity + 1, fill).argmin())
-        loose = np.flatnonzero(fill[bins] < capacity)
-        own = sorted(np.flatnonzero(bins[loose] == source).tolist(), key=lambda i: -lengths[loose[i]])
-        for x in own:
-            if step := _best_step(x, source, lengths[loose], bins[loose], fill, capacity):
-                _, to, back = step
-                moved = lengths[loose[x]] - lengths[loose[back]].sum()
-                bins[loose[x]], bins[loose[back]] = to, source
-                fill[to] += moved
-                fill[source] -= moved
-                break
-        else:
-            settled[source] = True
-        if not fill[source]:
-            settled[source] = True
-            spare -= 1
+    improved = True
+    while spare > 0 and improved:  # a step may make room for one that failed before
+        improved, settled = False, (fill >= capacity) | (fill == 0)
+        while spare > 0 and not settled.all():
+            source = int(np.where(settled, capacity + 1, fill).argmin())
+            loose = np.flatnonzero(fill[bins] < capacity)
+            own = np.flatnonzero(bins[loose] == source)
+            for x in own[np.argsort(-lengths[loose[own]], kind="stable")]:
+                if step := _best_step(x, source, lengths[loose], bins[loose], fill, capacity):
+                    _, to, back = step
+                    moved = lengths[loose[x]] - lengths[loose[back]].sum()
+                    bins[loose[x]], bins[loose[back]] = to, source
+                    fill[to] += moved
+                    fill[source] -= moved
+                    improved = True
+                    break
+            else:
+                settled[source] = True
+            if not fill[source]:
+                settled[source] = True
+                spare -= 1
     return bins
 
 
