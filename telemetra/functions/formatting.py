@@ -45,17 +45,19 @@ def two_decimals(x) -> Column:
 
 
 def six_decimals(x) -> Column:
-    """A value with exactly six decimals, rounded on its exact binary value.
+    """A value with exactly six decimals: its shortest decimal, rounded half-up.
 
-    A double is never exactly halfway between two six-decimal numbers, so
-    rounding the exact value is the same under half-up and half-even. NaN and
-    infinities print as ``NaN``, ``Infinity`` and ``-Infinity``.
+    ``5e-7`` gives ``0.000001``. A minus sign stays when the digits are all
+    zero. NaN and infinities print as ``NaN``, ``Infinity`` and ``-Infinity``.
     """
-    x = _col(x)
-    return (F.when(F.isnan(x), F.lit("NaN"))
-             .when(x == F.lit(float("inf")), F.lit("Infinity"))
-             .when(x == F.lit(float("-inf")), F.lit("-Infinity"))
-             .otherwise(F.call_function("format_number", x, F.lit("0.000000"))))
+    shortest = _col(x).cast("double").cast("string")
+    rounded = F.abs(F.round(shortest.try_cast("decimal(38,18)"), 6))
+    # from 10^20 a double has no decimals to round
+    digits = F.coalesce(F.call_function("format_number", rounded, F.lit("0.000000")),
+                        F.call_function("format_number", F.abs(_col(x)), F.lit("0.000000")))
+    special = shortest.isin("NaN", "Infinity", "-Infinity")
+    return F.when(special, shortest).otherwise(
+        F.concat(F.when(F.startswith(shortest, F.lit("-")), "-").otherwise(""), digits))
 
 
 def temperature_alert_line(id_col, ts_col, temp_col, direction_col, offset: str = DEFAULT_OFFSET) -> Column:

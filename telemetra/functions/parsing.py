@@ -13,14 +13,14 @@ from telemetra.functions.timeparts import DEFAULT_OFFSET
 
 # Strict local time text: four-digit year, then two-digit month, day, hour,
 # minute and second.
-TIME_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+TIME_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})\z"
 
 # A decimal number with optional sign, fraction and exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # What is left of an oil value once every character but ASCII digits, '.'
 # and '^' is removed must be digits with at most one point.
-DIGITS_PATTERN = r"^([0-9]+\.?[0-9]*|\.[0-9]+)$"
+DIGITS_PATTERN = r"^([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 
 # Characters dropped from an oil value under the default (unsigned) rule.
 NOT_DIGIT_POINT_CARET = r"[^0-9.^]"

@@ -22,15 +22,24 @@ LINE_COLUMNS = ["line_id", "path", "line_no", "line"]
 QUARANTINE_COLUMNS = ["line_id", "path", "line_no", "line", "reason"]
 
 
+def _computed(df: DataFrame, *columns: Column) -> DataFrame:
+    """``df`` with more columns, each computed once per row.
+
+    The optimizer copies a projected expression to every place that uses it,
+    filters included; it doesn't look through a generator.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*columns))))
+
+
 def _temperature_fields(lines: DataFrame, offset: str) -> DataFrame:
-    parts = fields("line")
-    return lines.select(
-        "*",
+    parts = F.col("_parts")
+    return _computed(
+        _computed(lines, fields("line").alias("_parts")),
         F.size(parts).alias("_nf"),
         field(parts, 1).alias("id"),
         local_time_to_instant(field(parts, 2), offset).alias("ts"),
         temperature_value(field(parts, 3)).alias("temp"),
-    ).withColumn("_dt", local_date("ts", offset))
+    ).drop("_parts").withColumn("_dt", local_date("ts", offset))
 
 
 def _temperature_reason() -> Column:
@@ -67,17 +76,17 @@ def quarantine_temperature_lines(lines: DataFrame, offset: str = DEFAULT_OFFSET,
 
 
 def _oil_fields(lines: DataFrame, offset: str, signed: bool) -> DataFrame:
-    parts = fields("line")
+    parts = F.col("_parts")
     value = signed_oil_value if signed else unsigned_oil_value
-    return lines.select(
-        "*",
+    return _computed(
+        _computed(lines, fields("line").alias("_parts")),
         F.size(parts).alias("_nf"),
         field(parts, 1).alias("id"),
         local_time_to_instant(field(parts, 2), offset).alias("ts"),
         value(field(parts, 3)).alias("acidity"),
         value(field(parts, 4)).alias("denseness"),
         value(field(parts, 5)).alias("moisture"),
-    )
+    ).drop("_parts")
 
 
 def classify_oil_lines(lines: DataFrame, offset: str = DEFAULT_OFFSET, signed: bool = False) -> DataFrame:

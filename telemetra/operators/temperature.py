@@ -27,10 +27,6 @@ from telemetra.operators.blocks import DEFAULT_ROWS_PER_BLOCK, plan_blocks
 THRESHOLD = 5.0
 ORDER = ("ts", "seq")
 
-# A sensor-day with more readings than this is too large for one ordered task
-# and is computed in blocks instead (see ``day_chain``).
-HOT_DAY_ROWS = 20_000_000
-
 ALERT_COLUMNS = ["seq", "id", "ts", "dt", "temp", "baseline", "direction"]
 
 
@@ -43,17 +39,24 @@ def _day_window(order) -> Window:
     return Window.partitionBy("id", "dt").orderBy(*order)
 
 
-def running_average(df: DataFrame, order=ORDER, hot_day_rows: int | None = HOT_DAY_ROWS) -> DataFrame:
+def running_average(df: DataFrame, order=ORDER) -> DataFrame:
     """Add ``running_avg``: the mean of the sensor's readings on the same
     local date up to and including this one, in ``order``.
 
     Equal keys in ``order`` are counted one at a time, so two readings in one
     second get different means; once a NaN enters, the rest of that day is NaN.
     """
-    return day_chain(df, order, hot_day_rows).drop("_pos", "_prev_in_day")
+    return day_chain(df, order).drop("_pos", "_prev_in_day")
 
 
-def _exact_chain(df: DataFrame, order) -> DataFrame:
+def day_chain(df: DataFrame, order=ORDER) -> DataFrame:
+    """Running mean plus position in the day (``_pos``) and the previous
+    reading's mean on the same day (``_prev_in_day``).
+
+    Every sensor-day is one ordered chain, summed left to right at any size:
+    the rule is sequential, so one sensor-day is the work of one task, which
+    spills to disk what memory doesn't hold.
+    """
     w = _day_window(order)
     frame = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     out = df.select("*", F.avg("temp").over(frame).alias("running_avg"),
@@ -61,63 +64,6 @@ def _exact_chain(df: DataFrame, order) -> DataFrame:
     return out.withColumn("_prev_in_day", F.lag("running_avg").over(w))
 
 
-def _blocked_chain(df: DataFrame, order, rows_per_block: int) -> DataFrame:
-    """The chain of very large sensor-days, split into event-time blocks.
-
-    Each block keeps its own running sum; a per-block table adds the totals
-    of the day's earlier blocks. Sums are then grouped differently from one
-    left-to-right pass, so means may differ from the exact chain in the last
-    bits.
-    """
-    spec = plan_blocks(df, F.unix_micros("ts"), rows_per_block=rows_per_block)
-    rows = df.withColumn("_blk", spec.of(F.unix_micros("ts")))
-    w = Window.partitionBy("id", "dt", "_blk").orderBy(*order)
-    frame = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rows = rows.select("*", F.sum("temp").over(frame).alias("_lsum"), F.row_number().over(w).alias("_lrn"))
-    rows = rows.withColumn("_lsum_prev", F.lag("_lsum").over(w))
-    before = Window.partitionBy("id", "dt").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = (rows.groupBy("id", "dt", "_blk")
-              .agg(F.sum("temp").alias("_bsum"), F.count(F.lit(1)).alias("_bcnt"))
-              .select("id", "dt", "_blk",
-                      F.coalesce(F.sum("_bsum").over(before), F.lit(0.0)).alias("_psum"),
-                      F.coalesce(F.sum("_bcnt").over(before), F.lit(0)).alias("_pcnt")))
-    out = rows.join(blocks, ["id", "dt", "_blk"])
-    count = F.col("_pcnt") + F.col("_lrn")
-    prev = (F.when(F.col("_lrn") > 1, (F.col("_psum") + F.col("_lsum_prev")) / (count - 1).cast("double"))
-             .when(F.col("_pcnt") > 0, F.col("_psum") / F.col("_pcnt").cast("double")))
-    return out.select(
-        *df.columns,
-        ((F.col("_psum") + F.col("_lsum")) / count.cast("double")).alias("running_avg"),
-        count.cast("int").alias("_pos"),
-        prev.alias("_prev_in_day"),
-    )
-
-
-def hot_days(df: DataFrame, hot_day_rows: int = HOT_DAY_ROWS) -> list:
-    """Sensor-days with more than ``hot_day_rows`` readings. One partial
-    aggregate; at most ``rows / hot_day_rows`` keys come back."""
-    counts = df.groupBy("id", "dt").agg(F.count(F.lit(1)).alias("n"))
-    return [(r["id"], r["dt"]) for r in counts.where(F.col("n") > hot_day_rows).select("id", "dt").collect()]
-
-
-def day_chain(df: DataFrame, order=ORDER, hot_day_rows: int | None = HOT_DAY_ROWS) -> DataFrame:
-    """Running mean plus position in the day (``_pos``) and the previous
-    reading's mean on the same day (``_prev_in_day``).
-
-    Every sensor-day is one ordered chain, summed left to right as a window
-    ``avg`` does. Sensor-days above ``hot_day_rows`` readings are split into
-    blocks instead, so no task holds more than a block of one sensor-day.
-    """
-    hot = hot_days(df, hot_day_rows) if hot_day_rows else []
-    if not hot:
-        return _exact_chain(df, order)
-    keys = df.sparkSession.createDataFrame(hot, "id string, dt date")
-    normal = df.join(F.broadcast(keys), ["id", "dt"], "left_anti")
-    busy = df.join(F.broadcast(keys), ["id", "dt"], "left_semi")
-    return _exact_chain(normal, order).unionByName(
-        _blocked_chain(busy, order, rows_per_block=max(1, hot_day_rows // 4)))
-
-
 def day_ends(chain: DataFrame) -> DataFrame:
     """One row per sensor-day: reading count and final running mean.
 
@@ -151,11 +97,10 @@ def _with_baseline(chain: DataFrame, carried: DataFrame) -> DataFrame:
     )
 
 
-def previous_baseline(df: DataFrame, order=ORDER, keep_internal: bool = False,
-                      hot_day_rows: int | None = HOT_DAY_ROWS) -> DataFrame:
+def previous_baseline(df: DataFrame, order=ORDER, keep_internal: bool = False) -> DataFrame:
     """Add ``running_avg`` and ``baseline``, the running mean that stood at
     the sensor's previous reading, whatever its date (null for the first)."""
-    chain = day_chain(df, order, hot_day_rows)
+    chain = day_chain(df, order)
     out = _with_baseline(chain, _carried(day_ends(chain)))
     if keep_internal:
         return out
@@ -179,9 +124,9 @@ def flag_deviation(df: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
 
 
 def temperature_alerts(df: DataFrame, threshold: float = THRESHOLD, order=ORDER,
-                       keep_internal: bool = False, hot_day_rows: int | None = HOT_DAY_ROWS) -> DataFrame:
+                       keep_internal: bool = False) -> DataFrame:
     """Readings more than ``threshold`` off the running mean before them."""
-    out = flag_deviation(previous_baseline(df, order, keep_internal=True, hot_day_rows=hot_day_rows),
+    out = flag_deviation(previous_baseline(df, order, keep_internal=True),
                          threshold)
     if keep_internal:
         return out

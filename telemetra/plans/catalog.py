@@ -14,7 +14,9 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 
 from telemetra.operators import ingest, oil, reports, temperature
+from telemetra.session import scratch_folder, staged
 from telemetra.sources import tables
+from telemetra.sources.sinks import write_text_committed, write_text_committed_by
 
 # ---------------------------------------------------------------------------
 # Shared SQL fragments (DuckDB dialect)
@@ -197,8 +199,10 @@ FROM temp_readings WHERE temp IS NOT NULL GROUP BY ALL
 
 
 def daily_report_text(spark: SparkSession, folder: str) -> DataFrame:
-    """The daily report's text lines from the typed feed."""
-    return reports.render_daily_report(temperature.daily_average(_temp(spark, folder)))
+    """Write the daily report's text lines from the typed feed; return them."""
+    report = staged(reports.render_daily_report(temperature.daily_average(_temp(spark, folder))), "report")
+    write_text_committed(report, f"{scratch_folder(spark, 'daily-report')}/output/temp/avg", "report")
+    return report
 
 
 def temperature_alert_text(spark: SparkSession, folder: str) -> DataFrame:
@@ -312,8 +316,11 @@ FROM p GROUP BY id, metric
 
 
 def oil_alert_text(spark: SparkSession, folder: str) -> DataFrame:
-    """The oil alert text lines from the typed feed."""
-    return reports.render_oil_alerts(oil.oil_alerts(_oil(spark, folder)))
+    """Write the oil alert text lines from the typed feed, a folder per metric; return them."""
+    alerts = staged(reports.render_oil_alerts(oil.oil_alerts(_oil(spark, folder))), "alerts")
+    out = f"{scratch_folder(spark, 'oil-alerts')}/output/oil"
+    write_text_committed_by(alerts, "metric", {m: f"{out}/{m}" for m in oil.METRICS}, "alerts")
+    return alerts
 
 
 # ---------------------------------------------------------------------------

@@ -25,7 +25,7 @@ from telemetra.functions.timeparts import DEFAULT_OFFSET
 from telemetra.operators import ingest, oil, reports, temperature
 from telemetra.operators.blocks import plan_blocks
 from telemetra.sources.sinks import (
-    run_key_of, write_table_committed, write_text_committed, write_text_committed_by,
+    input_key, write_table_committed, write_text_committed, write_text_committed_by,
 )
 
 
@@ -68,11 +68,11 @@ def oil_alerts_from_lines(lines: DataFrame, offset: str = DEFAULT_OFFSET, signed
                           metrics=oil.METRICS, ratio: float = oil.RATIO,
                           good: DataFrame | None = None) -> DataFrame:
     """Typed oil alert rows with their text, readings in ``line_id`` order."""
+    # The bounds of the arrival order come from the staged table where there is
+    # one, and else from the raw lines, which need no parsing for that.
+    blocks = plan_blocks(lines if good is None else good, F.col("line_id"), fanout=len(metrics))
     if good is None:
         good = ingest.parse_oil_lines(lines, offset, signed)
-    # Bounds of the arrival order from the raw lines: no parsing needed, and
-    # a superset of the valid lines is still a valid block plan.
-    blocks = plan_blocks(lines, F.col("line_id"), fanout=len(metrics))
     alerts = oil.oil_alerts(good, metrics, ratio, order=("line_id",), tie="line_id", blocks=blocks)
     return reports.render_oil_alerts(
         alerts, offset,
@@ -104,7 +104,7 @@ def _stage_temperature(lines: DataFrame, out_root: str, run_key: str, offset: st
 def temperature_alert_job(lines: DataFrame, out_root: str, run_key: str | None = None,
                           offset: str = DEFAULT_OFFSET) -> JobOutput:
     """Alerts from a raw temperature log, text under ``output/temp/alert``."""
-    run_key = run_key or run_key_of("temperature_alert_job", out_root)
+    run_key = run_key or input_key(lines, "temperature_alert_job")
     good, quarantine = _stage_temperature(lines, out_root, run_key, offset)
     table = write_table_committed(temperature_alerts_from_lines(lines, offset, good=good),
                                   f"{out_root}/results/temperature_alerts", run_key)
@@ -116,7 +116,7 @@ def temperature_alert_job(lines: DataFrame, out_root: str, run_key: str | None =
 def daily_report_job(lines: DataFrame, out_root: str, run_key: str | None = None,
                      offset: str = DEFAULT_OFFSET) -> JobOutput:
     """Daily report from a raw temperature log, text under ``output/temp/avg``."""
-    run_key = run_key or run_key_of("daily_report_job", out_root)
+    run_key = run_key or input_key(lines, "daily_report_job")
     good, quarantine = _stage_temperature(lines, out_root, run_key, offset)
     table = write_table_committed(daily_report_from_lines(lines, offset, good=good),
                                   f"{out_root}/results/daily_report", run_key)
@@ -130,7 +130,7 @@ def oil_alert_job(lines: DataFrame, out_root: str, run_key: str | None = None,
     """Oil alerts from a raw oil log, one text folder per metric under
     ``output/oil``. One scan and one exchange serve all three metrics; the
     typed result is written once and each metric's text is cut from it."""
-    run_key = run_key or run_key_of("oil_alert_job", out_root)
+    run_key = run_key or input_key(lines, "oil_alert_job")
     classified = ingest.classify_oil_lines(lines, offset, signed)
     staged = _stage(classified, ["id", "ts", "acidity", "denseness", "moisture"], out_root, "oil", run_key)
     good = staged.where(F.col("reason").isNull()).select("line_id", "id", "ts", "acidity", "denseness", "moisture")

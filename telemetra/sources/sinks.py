@@ -17,6 +17,7 @@ import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 BUCKET_FORMAT = "%Y-%m-%d--%H"
 
@@ -44,6 +45,23 @@ def run_key_of(*parts: str) -> str:
     return hashlib.sha1("\x1f".join(parts).encode()).hexdigest()[:16]
 
 
+def input_key(df: DataFrame, job: str) -> str:
+    """A key for one run of ``job`` over the files behind ``df``.
+
+    It covers their paths, sizes and modification times, so other or changed
+    files make another run. A table without files is keyed by its rows.
+    """
+    files = []
+    for name in sorted(df.inputFiles()):
+        fs, path = _fs(df.sparkSession, name)
+        status = fs.getFileStatus(path)
+        files.append(f"{name}\x1e{status.getLen()}\x1e{status.getModificationTime()}")
+    if not files:
+        row = F.xxhash64(*(F.col(c) for c in df.columns))
+        files = [str(tuple(df.agg(F.count("*"), F.bit_xor(row)).first()))]
+    return run_key_of(job, *files)
+
+
 def committed_run(spark: SparkSession, out_dir: str, run_key: str) -> str | None:
     """Folder holding an earlier committed run of ``run_key``, if any."""
     fs, root = _fs(spark, out_dir)

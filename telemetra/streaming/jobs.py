@@ -19,7 +19,7 @@ from telemetra.functions.timeparts import DEFAULT_OFFSET
 from telemetra.operators import ingest, oil
 from telemetra.sources.sinks import write_text_committed
 from telemetra.streaming.oil import OilStream
-from telemetra.streaming.store import VersionedStore
+from telemetra.streaming.store import VersionedStore, version_of
 from telemetra.streaming.temperature import CLOCK, DailyAverageStream, TemperatureStream, advance_clock
 
 LINES_SCHEMA = StructType([StructField("line_id", LongType()), StructField("path", StringType()),
@@ -47,20 +47,19 @@ class TemperatureLogStream:
                                ingest.quarantine_temperature_lines(lines, self.offset, classified=classified))
         good = ingest.parse_temperature_lines(lines, self.offset, classified=classified)
         self.detector.process(good, batch_id, final=final)
-        self._write_alerts(batch_id)
+        self._write_alerts(version_of(batch_id, final))
 
-    def _write_alerts(self, batch_id: int) -> None:
+    def _write_alerts(self, version: int) -> None:
         store = self.detector.store
-        released = store.spark.read.parquet(f"{store.root}/released/{store.version_name(batch_id)}")
+        released = store.spark.read.parquet(f"{store.root}/released/{store.version_name(version)}")
         alerts = released.where(F.col("direction").isNotNull())
         _text(alerts.select(temperature_alert_line("id", "ts", "temp", "direction", self.offset).alias("text")),
-              f"{self.root}/output/temp/alert", batch_id)
+              f"{self.root}/output/temp/alert", version)
 
     def flush(self) -> None:
-        last = max(self.detector.store.versions("clock"), default=-1)
-        self.detector.process(self.detector.store.spark.createDataFrame([], self.detector.reading),
-                              last + 1, final=True)
-        self._write_alerts(last + 1)
+        self.detector.flush()
+        if (last := self.detector.last_batch()) is not None:
+            self._write_alerts(version_of(last, final=True))
 
     def alerts(self) -> DataFrame:
         out = self.detector.released().where(F.col("direction").isNotNull())
@@ -84,18 +83,18 @@ class DailyReportLogStream:
                                ingest.quarantine_temperature_lines(lines, self.offset, classified=classified))
         good = ingest.parse_temperature_lines(lines, self.offset, classified=classified)
         self.detector.process(good, batch_id, final=final)
-        self._write(batch_id)
+        self._write(version_of(batch_id, final))
 
-    def _write(self, batch_id: int) -> None:
+    def _write(self, version: int) -> None:
         store = self.detector.store
-        emitted = store.spark.read.parquet(f"{store.root}/emitted/{store.version_name(batch_id)}")
+        emitted = store.spark.read.parquet(f"{store.root}/emitted/{store.version_name(version)}")
         _text(emitted.select(daily_report_line("dt", "avg_temp").alias("text")),
-              f"{self.root}/output/temp/avg", batch_id)
+              f"{self.root}/output/temp/avg", version)
 
     def flush(self) -> None:
-        last = max(self.detector.store.versions("clock"), default=-1)
         self.detector.flush()
-        self._write(last + 1)
+        if (last := self.detector.last_batch()) is not None:
+            self._write(version_of(last, final=True))
 
     def report(self) -> DataFrame:
         return self.detector.emitted().select("dt", "avg_temp", daily_report_line("dt", "avg_temp").alias("text"))

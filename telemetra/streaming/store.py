@@ -19,6 +19,11 @@ from pyspark.sql.types import StructType
 _VERSION = re.compile(r"^v=(\d+)$")
 
 
+def version_of(batch_id: int, final: bool = False) -> int:
+    """Version of a micro-batch, or of a flush after it: no later batch has it."""
+    return 2 * batch_id + final
+
+
 class VersionedStore:
     """Tables under ``root/<name>/v=<batch>``, one version per micro-batch."""
 

@@ -24,7 +24,7 @@ from pyspark.sql.types import (
 
 from telemetra.functions.timeparts import DEFAULT_OFFSET, offset_seconds
 from telemetra.operators import temperature
-from telemetra.streaming.store import VersionedStore
+from telemetra.streaming.store import VersionedStore, version_of
 
 # The greatest event time seen so far, as epoch microseconds.
 CLOCK = StructType([StructField("max_micros", LongType())])
@@ -118,6 +118,7 @@ class TemperatureStream:
         return all(self.store.has(n, batch_id) for n in ("released", "late", "pending", "chains", "clock"))
 
     def process(self, batch: DataFrame, batch_id: int, final: bool = False) -> None:
+        batch_id = version_of(batch_id, final)
         if self._done(batch_id):
             return
         tie, s = self.tie, self.store
@@ -147,11 +148,17 @@ class TemperatureStream:
             judged.unpersist()
             rows.unpersist()
 
+    def last_batch(self) -> int | None:
+        """The last micro-batch that was processed."""
+        return max((v // 2 for v in self.store.versions("clock")), default=None)
+
     def flush(self) -> None:
-        """End of input: release every held reading."""
-        last = max(self.store.versions("clock"), default=-1)
+        """Release every held reading; batches may follow."""
+        last = self.last_batch()
+        if last is None:
+            return
         empty = self.store.spark.createDataFrame([], self.reading)
-        self.process(empty, last + 1, final=True)
+        self.process(empty, last, final=True)
 
     def released(self) -> DataFrame:
         return self.store.read_all("released", self.released_schema)
@@ -189,7 +196,7 @@ class DailyAverageStream:
         return days * F.lit(86_400_000_000) - F.lit(self.offset_s * 1_000_000) + F.lit(self.delay * 1_000_000)
 
     def process(self, batch: DataFrame, batch_id: int, final: bool = False) -> None:
-        s = self.store
+        s, batch_id = self.store, version_of(batch_id, final)
         if all(s.has(n, batch_id) for n in ("emitted", "open", "clock")):
             return
         rows = batch.select(self.tie, "ts", "dt", "temp").where(F.col("temp").isNotNull()).persist()
@@ -216,12 +223,19 @@ class DailyAverageStream:
         finally:
             rows.unpersist()
 
+    def last_batch(self) -> int | None:
+        """The last micro-batch that was processed."""
+        return max((v // 2 for v in self.store.versions("clock")), default=None)
+
     def flush(self) -> None:
-        last = max(self.store.versions("clock"), default=-1)
+        """Close every open date; batches may follow."""
+        last = self.last_batch()
+        if last is None:
+            return
         empty = self.store.spark.createDataFrame([], StructType([
             StructField(self.tie, LongType()), StructField("ts", TimestampType()),
             StructField("dt", DateType()), StructField("temp", DoubleType())]))
-        self.process(empty, last + 1, final=True)
+        self.process(empty, last, final=True)
 
     def emitted(self) -> DataFrame:
         return self.store.read_all("emitted", self.out_schema)

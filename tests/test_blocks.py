@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 
 from telemetra.operators import oil, temperature
 from telemetra.sources import tables
@@ -58,29 +57,6 @@ def test_temperature_alerts_match_sequential_model(spark, tiny_dir):
     assert_same_rows(temperature.temperature_alerts(r), exp, rel=0)
 
 
-def test_busy_sensor_days_split_into_blocks(spark, tiny_dir):
-    r = temperature.readings(tables.temp_readings(spark, tiny_dir))
-    exact = {(x.seq, x.running_avg, x.baseline) for x in temperature.previous_baseline(r, hot_day_rows=None).collect()}
-    split = temperature.previous_baseline(r, hot_day_rows=5)
-    assert temperature.hot_days(r, 5)
-    got = split.collect()
-    assert len(got) == len(exact)
-    by_seq = {}
-    for seq, mean, base in exact:
-        by_seq.setdefault(seq, []).append((mean, base))
-    for x in got:
-        options = by_seq[x.seq]
-        assert any(_close(x.running_avg, m) and _close(x.baseline, b) for m, b in options), x
-
-
-def _close(a, b):
-    if a is None or b is None:
-        return a is None and b is None
-    if math.isnan(a) or math.isnan(b):
-        return math.isnan(a) and math.isnan(b)
-    return math.isclose(a, b, rel_tol=1e-12, abs_tol=1e-12)
-
-
 def test_wide_lag_equals_long_lag_for_any_block_size(spark, tiny_dir):
     df = tables.oil_readings(spark, tiny_dir)
     long = spark_frame(oil.previous_two(oil.sequences(df), rows_per_block=10**9))
