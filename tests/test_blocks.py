@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 
-
 from telemetra.operators import oil, temperature
 from telemetra.sources import tables
 from tests import models
