@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from telemetra.operators.blocks import DEFAULT_ROWS_PER_BLOCK, BlockSpec, plan_blocks
+from telemetra.operators.reports import sweep_rows
 
 METRICS = ("acidity", "denseness", "moisture")
 RATIO = 1.1
@@ -264,6 +265,15 @@ def oil_alerts(df: DataFrame, metrics=METRICS, ratio: float = RATIO, order=("seq
     return expand_pairs(sustained_rises(prev, ratio, tie), tie)
 
 
+def threshold_sweep(prev_df: DataFrame, ratios, metrics=METRICS) -> DataFrame:
+    """(rule, threshold, alerts, sensors): matches that each ratio would give, per metric."""
+    kinds = [(m, r) for m in metrics for r in ratios]
+    per_sensor = prev_df.groupBy("id").agg(*(
+        F.count_if((F.col("metric") == m) & is_sustained_rise(ratio=r)).alias(f"_n{i}")
+        for i, (m, r) in enumerate(kinds)))
+    return sweep_rows(per_sensor, [(m, r, F.col(f"_n{i}")) for i, (m, r) in enumerate(kinds)])
+
+
 def alert_counts_by_day(matches: DataFrame, offset: str = "+08:00") -> DataFrame:
     """Matches and distinct sensors per local date (of reading n) and metric."""
     from telemetra.functions.timeparts import local_date

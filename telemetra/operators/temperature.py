@@ -9,9 +9,10 @@ Plan shape. The running mean is a window partitioned by ``(id, dt)`` and
 ordered by ``(ts, tie)``: a double-precision running sum is order dependent,
 so one sensor-day is one ordered chain, and partitioning by day already splits
 a busy sensor into one task per day. The cross-day baseline is never a window
-over a sensor's whole history: each sensor-day's final mean goes into a small
-``(id, dt)`` table, is lagged there, and joined back on the same keys the
-readings are already partitioned by.
+over a sensor's whole history: alerts carry it over each day's first and last
+reading only, and where every reading is returned, each sensor-day's final mean
+goes into a small ``(id, dt)`` table, is lagged there, and joined back on the
+same keys the readings are already partitioned by.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 
 from telemetra.functions.timeparts import utc_day_start
 from telemetra.operators.blocks import DEFAULT_ROWS_PER_BLOCK, plan_blocks
+from telemetra.operators.reports import sweep_rows
 
 THRESHOLD = 5.0
 ORDER = ("ts", "seq")
@@ -79,32 +81,26 @@ def day_ends(chain: DataFrame) -> DataFrame:
 
 
 def _carried(day_ends: DataFrame) -> DataFrame:
-    """Per sensor-day, the final mean and date of the sensor's previous active day."""
+    """Per sensor-day, the final mean of the sensor's previous active day."""
     w = Window.partitionBy("id").orderBy("dt")
     return day_ends.select(
         "id", "dt",
         F.lag("day_mean").over(w).alias("_carry_mean"),
-        F.lag("dt").over(w).alias("_carry_dt"),
     )
 
 
 def _with_baseline(chain: DataFrame, carried: DataFrame) -> DataFrame:
     first = F.col("_pos") == 1
-    return (
-        chain.join(carried, ["id", "dt"], "left")
-        .withColumn("baseline", F.when(first, F.col("_carry_mean")).otherwise(F.col("_prev_in_day")))
-        .withColumn("baseline_dt", F.when(first, F.col("_carry_dt")).otherwise(F.col("dt")))
-    )
+    return chain.join(carried, ["id", "dt"], "left").withColumn(
+        "baseline", F.when(first, F.col("_carry_mean")).otherwise(F.col("_prev_in_day")))
 
 
-def previous_baseline(df: DataFrame, order=ORDER, keep_internal: bool = False) -> DataFrame:
+def previous_baseline(df: DataFrame, order=ORDER) -> DataFrame:
     """Add ``running_avg`` and ``baseline``, the running mean that stood at
     the sensor's previous reading, whatever its date (null for the first)."""
     chain = day_chain(df, order)
     out = _with_baseline(chain, _carried(day_ends(chain)))
-    if keep_internal:
-        return out
-    return out.drop("_pos", "_prev_in_day", "_carry_mean", "_carry_dt", "baseline_dt")
+    return out.drop("_pos", "_prev_in_day", "_carry_mean")
 
 
 def direction(temp="temp", baseline="baseline", threshold: float = THRESHOLD) -> Column:
@@ -125,9 +121,22 @@ def flag_deviation(df: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
 
 def temperature_alerts(df: DataFrame, threshold: float = THRESHOLD, order=ORDER,
                        keep_internal: bool = False) -> DataFrame:
-    """Readings more than ``threshold`` off the running mean before them."""
-    out = flag_deviation(previous_baseline(df, order, keep_internal=True),
-                         threshold)
+    """Readings more than ``threshold`` off the running mean before them.
+
+    One pass over the readings: within a sensor-day only the alerts and the
+    day's first and last reading go on, and over those few rows a day's first
+    reading finds the final mean of the sensor's last active day.
+    """
+    first = F.col("_pos") == 1
+    chain = (day_chain(df, order).withColumnRenamed("_prev_in_day", "baseline")
+             .withColumn("_last", F.lead("_pos").over(_day_window(order)).isNull()))
+    few = chain.where(first | F.col("_last") | direction(threshold=threshold).isNotNull())
+    days = Window.partitionBy("id").orderBy("dt", "_pos")
+    carried = few.select("*", F.lag("running_avg").over(days).alias("_carry_mean"),
+                         F.lag("dt").over(days).alias("_carry_dt"))
+    out = flag_deviation(carried.withColumns({
+        "baseline": F.when(first, F.col("_carry_mean")).otherwise(F.col("baseline")),
+        "baseline_dt": F.when(first, F.col("_carry_dt")).otherwise(F.col("dt"))}), threshold)
     if keep_internal:
         return out
     return out.select(*ALERT_COLUMNS)
@@ -206,6 +215,39 @@ def daily_average_epoch(df: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("readings"), F.avg("temp").alias("avg_temp"))
 
 
+def threshold_sweep(df: DataFrame, thresholds) -> DataFrame:
+    """(rule, threshold, alerts, sensors): what each threshold would raise.
+
+    Sensors are counted first, so no reading is repeated per threshold; a
+    threshold that nothing exceeds gives a row of zeros.
+    """
+    alerts = temperature_alerts(df, min(thresholds))
+    off = F.abs(F.col("temp") - F.col("baseline"))
+    per_sensor = alerts.groupBy("id").agg(
+        *(F.count_if(off > F.lit(t)).alias(f"_n{i}") for i, t in enumerate(thresholds)))
+    return sweep_rows(per_sensor, [("temperature", t, F.col(f"_n{i}")) for i, t in enumerate(thresholds)])
+
+
+def late_data_effect(df: DataFrame, threshold: float = THRESHOLD, delay_seconds: int = 5) -> DataFrame:
+    """Alerts that dropping late readings loses (``missed``) or invents (``spurious``).
+
+    Compares the alerts over all readings with those over on-time ones, one
+    row per ``seq`` and direction found in only one of the two, with whether
+    the reading itself was late. ``df`` is read twice; pass a stored table.
+    """
+    judged = df.withColumn("late", is_late(delay_seconds)).drop("prior_max_ts")
+
+    def alerts(rows: DataFrame, where: str) -> DataFrame:
+        found = temperature_alerts(rows, threshold, keep_internal=True)
+        return found.select("seq", "direction", "id", "ts", "temp", "late", F.lit(where).alias("status"))
+
+    both = alerts(judged, "missed").unionByName(alerts(judged.where(~F.col("late")), "spurious"))
+    return (both.groupBy("seq", "direction").agg(
+        F.min("status").alias("status"), F.max("status").alias("_other"),
+        *(F.first(c).alias(c) for c in ("id", "ts", "temp", "late")))
+        .where(F.col("status") == F.col("_other")).drop("_other"))
+
+
 def alert_counts_by_day(alerts: DataFrame) -> DataFrame:
     """Alerts and distinct sensors per local date and direction."""
     return alerts.groupBy("dt", "direction").agg(

@@ -23,7 +23,7 @@ from telemetra.sources.sinks import write_text_committed, write_text_committed_b
 
 # Temperature readings with one fixed order per sensor; copies of a row get
 # distinct positions so that the running mean and the lag agree on them.
-_TEMP_CHAIN_BODY = """
+TEMP_CHAIN_BODY = """
 r AS (
   SELECT seq, id, ts, dt, temp,
          row_number() OVER (PARTITION BY id ORDER BY ts, seq) AS pos
@@ -45,9 +45,9 @@ r AS (
 )
 """
 
-_TEMP_CHAIN_SQL = "WITH" + _TEMP_CHAIN_BODY.format(source="temp_readings")
+TEMP_CHAIN_SQL = "WITH" + TEMP_CHAIN_BODY.format(source="temp_readings")
 
-_OIL_SEQ_BODY = """
+OIL_SEQ_BODY = """
 u AS (
   SELECT seq, id, ts, 'acidity' AS metric, acidity AS value FROM {source}
   UNION ALL SELECT seq, id, ts, 'denseness', denseness FROM {source}
@@ -67,7 +67,7 @@ u AS (
 )
 """
 
-_OIL_SEQ_SQL = "WITH" + _OIL_SEQ_BODY.replace("{source}", "oil_readings").replace("{order}", "{order}")
+_OIL_SEQ_SQL = "WITH" + OIL_SEQ_BODY.replace("{source}", "oil_readings").replace("{order}", "{order}")
 
 _OIL_PAIRS_SQL = """
 SELECT seq AS match_seq, metric, 1 AS occurrence, prev_seq AS seq, id, prev_ts AS ts,
@@ -90,7 +90,7 @@ def running_average(spark: SparkSession, folder: str) -> DataFrame:
         "seq", "id", "ts", "dt", "temp", "running_avg")
 
 
-RUNNING_AVERAGE_SQL = _TEMP_CHAIN_SQL + "SELECT seq, id, ts, dt, temp, running_avg FROM a"
+RUNNING_AVERAGE_SQL = TEMP_CHAIN_SQL + "SELECT seq, id, ts, dt, temp, running_avg FROM a"
 
 
 def previous_baseline(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,7 +99,7 @@ def previous_baseline(spark: SparkSession, folder: str) -> DataFrame:
         "seq", "id", "ts", "dt", "temp", "running_avg", "baseline")
 
 
-PREVIOUS_BASELINE_SQL = _TEMP_CHAIN_SQL + "SELECT seq, id, ts, dt, temp, running_avg, baseline FROM a"
+PREVIOUS_BASELINE_SQL = TEMP_CHAIN_SQL + "SELECT seq, id, ts, dt, temp, running_avg, baseline FROM a"
 
 
 def temperature_alerts(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,7 +107,7 @@ def temperature_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return temperature.temperature_alerts(_temp(spark, folder))
 
 
-TEMPERATURE_ALERTS_SQL = (_TEMP_CHAIN_SQL
+TEMPERATURE_ALERTS_SQL = (TEMP_CHAIN_SQL
                           + "SELECT seq, id, ts, dt, temp, baseline, direction FROM a WHERE direction IS NOT NULL")
 
 
@@ -116,7 +116,7 @@ def day_start_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return temperature.day_start_alerts(_temp(spark, folder))
 
 
-DAY_START_ALERTS_SQL = (_TEMP_CHAIN_SQL + "SELECT seq, id, ts, dt, temp, baseline, baseline_dt, direction "
+DAY_START_ALERTS_SQL = (TEMP_CHAIN_SQL + "SELECT seq, id, ts, dt, temp, baseline, baseline_dt, direction "
                         "FROM a WHERE direction IS NOT NULL AND day_pos = 1")
 
 BACKFILL_DAY = _dt.date(2025, 3, 10)
@@ -127,7 +127,7 @@ def temperature_alerts_for_day(spark: SparkSession, folder: str, day=BACKFILL_DA
     return temperature.alerts_for_day(_temp(spark, folder), day)
 
 
-TEMPERATURE_ALERTS_FOR_DAY_SQL = (_TEMP_CHAIN_SQL + "SELECT seq, id, ts, dt, temp, baseline, direction "
+TEMPERATURE_ALERTS_FOR_DAY_SQL = (TEMP_CHAIN_SQL + "SELECT seq, id, ts, dt, temp, baseline, direction "
                                   "FROM a WHERE direction IS NOT NULL AND dt = DATE '2025-03-10'")
 
 
@@ -136,7 +136,7 @@ def alert_counts_by_day(spark: SparkSession, folder: str) -> DataFrame:
     return temperature.alert_counts_by_day(temperature.temperature_alerts(_temp(spark, folder)))
 
 
-ALERT_COUNTS_BY_DAY_SQL = (_TEMP_CHAIN_SQL + "SELECT dt, direction, count(*) AS alerts, "
+ALERT_COUNTS_BY_DAY_SQL = (TEMP_CHAIN_SQL + "SELECT dt, direction, count(*) AS alerts, "
                            "count(DISTINCT id) AS sensors FROM a WHERE direction IS NOT NULL GROUP BY dt, direction")
 
 
@@ -472,7 +472,7 @@ SELECT dt, strftime(dt, '%Y-%m-%d') || ' ' || CASE WHEN isnan(a) THEN 'NaN' ELSE
 FROM d
 """
 
-TEMPERATURE_ALERT_TEXT_SQL = _TEMP_CHAIN_SQL + """
+TEMPERATURE_ALERT_TEXT_SQL = TEMP_CHAIN_SQL + """
 SELECT seq, id || ',' || """ + _LOCAL_TEXT_SQL.format(ts="ts") + """ || ',' || CAST(temp AS VARCHAR)
        || CASE WHEN direction = 'high' THEN '; 温度过高' ELSE '; 温度过低' END AS text
 FROM a WHERE direction IS NOT NULL
@@ -577,12 +577,12 @@ _COUNTED = _PRIOR + """, counted AS (
   WHERE prior IS NULL OR epoch_us(prior) < epoch_us(CAST(dt AS TIMESTAMP)) + 86400000000 - 28800000000 + 5000000
 )"""
 
-TEMPERATURE_ALERT_JOB_SQL = (_TEMP_LINES_SQL + _PARSED_TEMP + "," + _TEMP_CHAIN_BODY.format(source="parsed")
+TEMPERATURE_ALERT_JOB_SQL = (_TEMP_LINES_SQL + _PARSED_TEMP + "," + TEMP_CHAIN_BODY.format(source="parsed")
                              + "SELECT seq AS line_id, id, ts, temp, baseline, direction, " + _TEMP_ALERT_TEXT
                              + " AS text FROM a WHERE direction IS NOT NULL")
 
 TEMPERATURE_STREAM_JOB_SQL = (_TEMP_LINES_SQL + _PARSED_TEMP + _ON_TIME.format(source="parsed")
-                              + _TEMP_CHAIN_BODY.format(source="ontime")
+                              + TEMP_CHAIN_BODY.format(source="ontime")
                               + "SELECT seq AS line_id, id, ts, temp, baseline, direction, " + _TEMP_ALERT_TEXT
                               + " AS text FROM a WHERE direction IS NOT NULL")
 
@@ -595,11 +595,11 @@ DAILY_REPORT_STREAM_JOB_SQL = (_TEMP_LINES_SQL + _PARSED_TEMP + _COUNTED.format(
                                + "SELECT dt, a AS avg_temp, " + _REPORT_TEXT + " AS text FROM d")
 
 STREAM_TEMPERATURE_ALERTS_SQL = ("WITH src AS (SELECT * FROM temp_readings)" + _ON_TIME.format(source="src")
-                                 + _TEMP_CHAIN_BODY.format(source="ontime")
+                                 + TEMP_CHAIN_BODY.format(source="ontime")
                                  + "SELECT seq, id, ts, dt, temp, baseline, direction FROM a WHERE direction IS NOT NULL")
 
 STREAM_RUNNING_AVERAGE_SQL = ("WITH src AS (SELECT * FROM temp_readings)" + _ON_TIME.format(source="src")
-                              + _TEMP_CHAIN_BODY.format(source="ontime")
+                              + TEMP_CHAIN_BODY.format(source="ontime")
                               + "SELECT seq, id, ts, dt, temp, running_avg FROM a")
 
 STREAM_DAILY_AVERAGE_SQL = ("WITH src AS (SELECT * FROM temp_readings)" + _COUNTED.format(source="src")
@@ -611,7 +611,7 @@ _PARSED_OIL = """, parsed AS (
 ),"""
 
 OIL_ALERT_JOB_SQL = (_OIL_LINES_SQL + _PARSED_OIL
-                     + _OIL_SEQ_BODY.replace("{source}", "parsed").replace("{order}", "seq")
+                     + OIL_SEQ_BODY.replace("{source}", "parsed").replace("{order}", "seq")
                      + ", pr AS (" + _OIL_PAIRS_SQL + """
 ), lb AS (
   SELECT *, CASE metric WHEN 'acidity' THEN '酸度' WHEN 'denseness' THEN '稠度' ELSE '含水量' END AS label FROM pr

@@ -19,13 +19,14 @@ batch and a repeated batch changes nothing.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, LongType, StructField, StructType
 
 from telemetra.functions.timeparts import DEFAULT_OFFSET, local_date
-from telemetra.operators import temperature
+from telemetra.operators import ingest, temperature
 from telemetra.streaming.oil import OilStream
 from telemetra.streaming.store import VersionedStore
 
@@ -164,6 +165,68 @@ class OilAlertMerge:
         return self.detector.alerts()
 
 
+HISTORY = "metric string, id string, ts timestamp, dt date, value double, line_id long"
+BAD_LINES = "line_id long, path string, line_no int, line string, reason string"
+
+
+class MeasurementHistory:
+    """One typed value per metric, sensor and second, from both raw logs.
+
+    A batch holds classified lines of either log. Its values are committed as a
+    version, so a batch costs what it brings, however long the history; on
+    reading, the value of the greatest line_id of each key counts.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.store = VersionedStore(spark, root)
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        if self.store.has("values", batch_id):
+            return
+        self.store.commit("quarantine", batch_id, batch.where("reason is not null").select(
+            "line_id", "path", "line_no", "line", "reason"))
+        metrics = ("temperature", "acidity", "denseness", "moisture")
+        pairs = F.array(*(F.struct(F.lit(m).alias("metric"), F.col(m).alias("value")) for m in metrics))
+        values = (batch.where("reason is null").select("id", "ts", local_date("ts").alias("dt"), "line_id",
+                                                       F.inline(pairs)).where("value is not null"))
+        self.store.commit("values", batch_id, self._latest(values))
+
+    @staticmethod
+    def _latest(values: DataFrame) -> DataFrame:
+        newest = F.max_by(F.struct("dt", "value", "line_id"), "line_id").alias("newest")
+        return values.groupBy("metric", "id", "ts").agg(newest).select(
+            "metric", "id", "ts", "newest.dt", "newest.value", "newest.line_id")
+
+    def table(self) -> DataFrame:
+        return self._latest(self.store.read_all("values", StructType.fromDDL(HISTORY)))
+
+    def quarantine(self) -> DataFrame:
+        return self.store.read_all("quarantine", StructType.fromDDL(BAD_LINES))
+
+
+def classified_logs(temp_lines: DataFrame, oil_lines: DataFrame) -> DataFrame:
+    """Lines of both logs, parsed once, with the date in their path as ``arrival_date``."""
+    temp = ingest.classify_temperature_lines(temp_lines).withColumnRenamed("temp", "temperature")
+    both = temp.unionByName(ingest.classify_oil_lines(oil_lines), allowMissingColumns=True)
+    date = F.regexp_extract("path", "[0-9]{4}-[0-9]{2}-[0-9]{2}", 0)
+    return both.select("line_id", "path", "line_no", "line", "reason", "id", "ts", "temperature", "acidity",
+                       "denseness", "moisture", date.alias("arrival_date"))
+
+
+def measurement_history(temp_lines: DataFrame, oil_lines: DataFrame, root: str) -> MeasurementHistory:
+    """Bring the history under ``root`` up to date with both logs, a day's files at a time."""
+    spark = temp_lines.sparkSession
+    folder = f"{root}/batches/{uuid.uuid4().hex[:12]}"
+    classified_logs(temp_lines, oil_lines).write.partitionBy("arrival_date").parquet(folder)
+    lines = spark.read.parquet(folder)
+    days = sorted((str(r[0]), r[0]) for r in lines.select("arrival_date").distinct().collect())
+    history = MeasurementHistory(spark, f"{root}/history")
+    for text, day in days:
+        batch_id = int(text.replace("-", "")) if text[:1].isdigit() else 0
+        history.apply(lines.where(F.col("arrival_date").eqNullSafe(F.lit(day))), batch_id)
+    return history
+
+
 def apply_in_batches(merge, batches: list[tuple[int, _dt.date, str]], spark: SparkSession) -> DataFrame:
     """Apply each arrival-date batch in order, skipping committed ones, and
     return the table after the last."""

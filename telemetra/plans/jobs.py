@@ -17,15 +17,17 @@ The returned DataFrame reads the committed typed result back.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemetra.functions.timeparts import DEFAULT_OFFSET
 from telemetra.operators import ingest, oil, reports, temperature
+from telemetra.operators.archive import parse_alert_lines
 from telemetra.operators.blocks import plan_blocks
 from telemetra.sources.sinks import (
-    input_key, write_table_committed, write_text_committed, write_text_committed_by,
+    input_key, read_text_output, write_table_committed, write_text_committed, write_text_committed_by,
 )
 
 
@@ -125,6 +127,30 @@ def daily_report_job(lines: DataFrame, out_root: str, run_key: str | None = None
     return JobOutput(result, quarantine, {"avg": text_dir})
 
 
+def temperature_job(lines: DataFrame, out_root: str, run_key: str | None = None,
+                    offset: str = DEFAULT_OFFSET, threshold: float = temperature.THRESHOLD) -> JobOutput:
+    """Alerts and the daily report from one reading of a raw temperature log.
+
+    The result has a row for each line written: under ``output/temp/alert``
+    and ``output/temp/avg``, as column ``output`` says.
+    """
+    run_key = run_key or input_key(lines, "temperature_job")
+    good, quarantine = _stage_temperature(lines, out_root, run_key, offset)
+    alerts = temperature.temperature_alerts(good.withColumnRenamed("line_id", "seq"), threshold)
+    alerts = reports.render_temperature_alerts(
+        alerts, offset, keep=("dt", F.col("seq").alias("line_id"), "id", F.col("temp").alias("value"), "baseline"))
+    daily = reports.render_daily_report(temperature.daily_average(good), keep=(
+        "dt", F.lit(None).cast("long").alias("line_id"), F.lit(None).cast("string").alias("id"),
+        F.col("avg_temp").alias("value"), F.lit(None).cast("double").alias("baseline")))
+    lines_out = (alerts.select(F.lit("alert").alias("output"), "*")
+                 .unionByName(daily.select(F.lit("avg").alias("output"), "*")))
+    table = write_table_committed(lines_out, f"{out_root}/results/temperature_job", run_key)
+    result = lines.sparkSession.read.parquet(table)
+    dirs = write_text_committed_by(result, "output", {o: f"{out_root}/output/temp/{o}" for o in ("alert", "avg")},
+                                   run_key)
+    return JobOutput(result, quarantine, dirs)
+
+
 def oil_alert_job(lines: DataFrame, out_root: str, run_key: str | None = None,
                   offset: str = DEFAULT_OFFSET, signed: bool = False) -> JobOutput:
     """Oil alerts from a raw oil log, one text folder per metric under
@@ -142,3 +168,13 @@ def oil_alert_job(lines: DataFrame, out_root: str, run_key: str | None = None,
     dirs = write_text_committed_by(result, "metric",
                                    {m: f"{out_root}/output/oil/{m}" for m in oil.METRICS}, run_key)
     return JobOutput(result, quarantine, dirs)
+
+
+def alert_archive_job(spark: SparkSession, archive: str, out_root: str, run_key: str,
+                      offset: str = DEFAULT_OFFSET) -> DataFrame:
+    """Typed alerts from the text files that earlier runs wrote under ``archive``."""
+    folders = ["temp/alert", *(f"oil/{m}" for m in oil.METRICS)]
+    lines = reduce(DataFrame.unionByName, (
+        read_text_output(spark, f"{archive}/output/{folder}").select("value") for folder in folders))
+    table = write_table_committed(parse_alert_lines(lines, offset), f"{out_root}/results/alert_archive", run_key)
+    return spark.read.parquet(table)

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from telemetra.operators.ingest import parse_temperature_lines
+
 VIEW = "temp_sensor"
 
 # Running daily mean per sensor, including the current reading.
@@ -24,6 +26,23 @@ DAILY_AVERAGE = """
 SELECT dt, COUNT(*) AS readings, AVG(temp) AS avg_temp FROM {view} GROUP BY dt
 """
 
+# Each sensor's daily mean beside that of all sensors' readings on the date.
+SENSOR_DAYS = """
+SELECT id, dt, readings, mean_temp,
+       SUM(total) OVER (PARTITION BY dt) / SUM(readings) OVER (PARTITION BY dt) AS day_mean
+FROM (SELECT id, dt, COUNT(*) AS readings, AVG(temp) AS mean_temp, SUM(temp) AS total
+      FROM temp_sensor WHERE NOT isnan(temp) GROUP BY id, dt)
+"""
+
+
+def ask_log(lines: DataFrame, query: str = SENSOR_DAYS) -> DataFrame:
+    """The answer to any SQL ``query`` over a raw temperature log.
+
+    Its valid lines are the view ``temp_sensor`` (id, temp, ts, dt).
+    """
+    parse_temperature_lines(lines).select("id", "temp", "ts", "dt").createOrReplaceTempView(VIEW)
+    return lines.sparkSession.sql(query)
+
 
 def sensor_view(df: DataFrame, name: str = VIEW) -> str:
     """Register readings (rows with a temperature) as a temporary view."""

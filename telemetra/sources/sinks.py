@@ -146,4 +146,4 @@ def write_table_committed(df: DataFrame, out_dir: str, run_key: str) -> str:
 
 def read_text_output(spark: SparkSession, out_dir: str) -> DataFrame:
     """All committed lines under a text output folder."""
-    return spark.read.text(f"{out_dir}/[0-9]*/*")
+    return spark.read.text(f"{out_dir}/[0-9]*/*", lineSep="\n")

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from telemetra.functions.formatting import daily_report_line, oil_alert_line, temperature_alert_line
 from telemetra.functions.timeparts import DEFAULT_OFFSET
@@ -20,7 +20,7 @@ from telemetra.operators import ingest, oil
 from telemetra.sources.sinks import write_text_committed
 from telemetra.streaming.oil import OilStream
 from telemetra.streaming.store import VersionedStore, version_of
-from telemetra.streaming.temperature import CLOCK, DailyAverageStream, TemperatureStream, advance_clock
+from telemetra.streaming.temperature import DailyAverageStream, TemperatureStream
 
 LINES_SCHEMA = StructType([StructField("line_id", LongType()), StructField("path", StringType()),
                            StructField("line_no", IntegerType()),
@@ -126,41 +126,3 @@ class OilLogStream:
     def alerts(self) -> DataFrame:
         a = self.detector.alerts()
         return a.select("*", oil_alert_line("id", "ts", "metric", "value", "occurrence", self.offset).alias("text"))
-
-
-class WatermarkLateFilter:
-    """The rows an event-time watermark drops, as micro-batches fall.
-
-    Spark's watermark for a micro-batch is the greatest event time seen in
-    *earlier* batches minus the delay, and rows below it are dropped; rows
-    behind within the same batch survive. This operator applies that rule
-    per batch and records the dropped rows, to show how a native watermark
-    differs from the exact per-row rule of ``late_readings``.
-    """
-
-    def __init__(self, spark: SparkSession, state_dir: str, tie: str = "seq", delay_seconds: int = 5):
-        self.store = VersionedStore(spark, state_dir)
-        self.tie = tie
-        self.delay = delay_seconds
-        self.schema = StructType([StructField(tie, LongType()), StructField("id", StringType()),
-                                  StructField("ts", TimestampType()), StructField("watermark", TimestampType())])
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        s = self.store
-        if s.has("dropped", batch_id) and s.has("clock", batch_id):
-            return
-        rows = batch.where(F.col("temp").isNotNull()).select(self.tie, "id", "ts")
-        row = s.latest_before("clock", batch_id, CLOCK).first()
-        clock = row["max_micros"] if row else None
-        if clock is None:
-            dropped = rows.where(F.lit(False)).withColumn("watermark", F.lit(None).cast("timestamp"))
-        else:
-            mark = clock - self.delay * 1_000_000
-            dropped = (rows.where(F.unix_micros("ts") < F.lit(mark))
-                       .withColumn("watermark", F.timestamp_micros(F.lit(mark))))
-        new_clock = advance_clock(rows, clock)
-        s.commit("dropped", batch_id, dropped)
-        s.commit("clock", batch_id, rows.sparkSession.createDataFrame([(new_clock,)], CLOCK))
-
-    def dropped(self) -> DataFrame:
-        return self.store.read_all("dropped", self.schema)

@@ -20,6 +20,23 @@ def with_event_time(stream: DataFrame, delay_seconds: int = 5, column: str = "ts
     return stream.withWatermark(column, f"{delay_seconds * 1000 + 1} milliseconds")
 
 
+def distinct_readings(stream: DataFrame, key: str = "seq", column: str = "arrived_at",
+                      delay_seconds: int = 60) -> DataFrame:
+    """Each reading once, however often it is delivered.
+
+    Copies agree in ``key`` and in ``column``, the time of arrival, which
+    hardly ever runs backwards; so no reading is late by it, whatever its event
+    time. Spark forgets a key once the watermark has passed its arrival.
+    """
+    return with_event_time(stream, delay_seconds, column).dropDuplicates([key, column])
+
+
+def passed_watermark(stream: DataFrame, key: str = "seq", delay_seconds: int = 5) -> DataFrame:
+    """(key, ts) of the readings that a stateful query sees: Spark drops those behind the watermark."""
+    readings = stream.where(F.col("temp").isNotNull()).select(key, "ts")
+    return with_event_time(readings, delay_seconds).dropDuplicates([key, "ts"])
+
+
 def day_window_start(offset: str = DEFAULT_OFFSET, align: str = "local") -> str:
     """``startTime`` of a one-day window: local midnight, or UTC midnight."""
     if align == "epoch":

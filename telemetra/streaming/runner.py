@@ -37,3 +37,11 @@ def run_available(stream: DataFrame, operator, checkpoint: str, end_of_input: bo
         raise query.exception()
     if end_of_input and hasattr(operator, "flush"):
         operator.flush()
+
+
+def append_available(stream: DataFrame, folder: str, checkpoint: str) -> None:
+    """Append what a stream gives for all input available now to a Parquet
+    table, once each, restarts included."""
+    query = (stream.writeStream.format("parquet").option("path", folder).option("checkpointLocation", checkpoint)
+             .outputMode("append").trigger(availableNow=True).start())
+    query.awaitTermination()
