@@ -77,10 +77,11 @@ def test_oil_detector_shuffles_readings_once(spark, tiny_dir):
     assert len(exchanges) == 1 and exchanges[0].startswith("id#")
 
 
-def test_temperature_plan_shuffles_readings_by_sensor_day(spark, tiny_dir):
-    plan = _plan(temperature.temperature_alerts(temperature.readings(tables.temp_readings(spark, tiny_dir))))
-    keys = [k.split(",")[:2] for k in re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)]
-    over_readings = [k for k in keys if len(k) == 2 and k[1].strip().startswith("dt#")]
-    # Readings are exchanged by (id, dt) only; exchanges by id alone carry the
-    # small per-day table.
-    assert over_readings and all(k[0].startswith("id#") for k in over_readings)
+def test_temperature_alerts_take_one_pass(spark, tiny_dir):
+    alerts = temperature.temperature_alerts(temperature.readings(tables.temp_readings(spark, tiny_dir)))
+    alerts.collect()
+    plan = _plan(alerts).split("== Initial Plan ==")[0]
+    keys = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)
+    # All readings are exchanged by sensor and day; by sensor alone only alerts and the ends of days.
+    assert plan.count("FileScan") == 1 and "Join" not in plan
+    assert ["dt#" in k for k in keys] == [False, True]
