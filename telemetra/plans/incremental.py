@@ -19,6 +19,7 @@ batch and a repeated batch changes nothing.
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -201,7 +202,8 @@ class MeasurementHistory:
         return self._latest(self.store.read_all("values", StructType.fromDDL(HISTORY)))
 
     def quarantine(self) -> DataFrame:
-        return self.store.read_all("quarantine", StructType.fromDDL(BAD_LINES))
+        """Every bad line once, however many batches brought it."""
+        return self.store.read_all("quarantine", StructType.fromDDL(BAD_LINES)).distinct()
 
 
 def classified_logs(temp_lines: DataFrame, oil_lines: DataFrame) -> DataFrame:
@@ -214,15 +216,23 @@ def classified_logs(temp_lines: DataFrame, oil_lines: DataFrame) -> DataFrame:
 
 
 def measurement_history(temp_lines: DataFrame, oil_lines: DataFrame, root: str) -> MeasurementHistory:
-    """Bring the history under ``root`` up to date with both logs, a day's files at a time."""
+    """Bring the history under ``root`` up to date with both logs, a day's files at a time.
+
+    A day's batch is known by its date and its lines, so lines that come in
+    later for the same day are added, and a repeated delivery changes nothing.
+    """
     spark = temp_lines.sparkSession
     folder = f"{root}/batches/{uuid.uuid4().hex[:12]}"
     classified_logs(temp_lines, oil_lines).write.partitionBy("arrival_date").parquet(folder)
     lines = spark.read.parquet(folder)
-    days = sorted((str(r[0]), r[0]) for r in lines.select("arrival_date").distinct().collect())
+    row = F.xxhash64("line_id", "path", "line_no", "line")
+    days = lines.groupBy("arrival_date").agg(
+        F.count("*").alias("n"), F.bit_xor(row).alias("mix"), F.sum(F.shiftright(row, 24)).alias("total")).collect()
     history = MeasurementHistory(spark, f"{root}/history")
-    for text, day in days:
-        batch_id = int(text.replace("-", "")) if text[:1].isdigit() else 0
+    for day, *content in sorted(days, key=lambda r: str(r[0])):
+        digest = hashlib.sha256(repr((str(day), *content)).encode()).digest()
+        date = str(day).replace("-", "") if str(day)[:1].isdigit() else "0"
+        batch_id = int(f"{date}{int.from_bytes(digest[:8]):020d}")
         history.apply(lines.where(F.col("arrival_date").eqNullSafe(F.lit(day))), batch_id)
     return history
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from telemetra.functions.formatting import six_decimals
 from telemetra.operators import ingest
-from telemetra.plans import jobs
+from telemetra.plans import incremental, jobs
 from telemetra.streaming.temperature import DailyAverageStream, TemperatureStream
 
 READING = "seq long, id string, ts timestamp, dt date, temp double"
@@ -50,6 +50,22 @@ def test_another_log_in_the_same_folder_is_another_run(spark, scratch_dir):
     assert runs[0] == runs[2] != runs[1]
 
 
+def test_a_second_delivery_for_a_day_is_added(spark, scratch_dir):
+    """Made-up logs of one day: more lines, then the oil log, then the same again."""
+    def log(*lines):
+        return spark.createDataFrame([(i, f"gw1/2025-02-01/{name}.log", 1, line) for i, name, line in lines], LINE)
+
+    first = (1, "t1", "T1,2025-02-01 10:00:00,20.0"), (2, "t2", "bad")
+    more = (3, "t3", "T1,2025-02-01 10:00:00,21.0"), (4, "t4", "worse")
+    oil = (5, "o1", "Q1,2025-02-01 10:00:00,AB:1,AE:2,CE:3"), (6, "o2", "bad oil")
+    for temp_lines, oil_lines, ids, bad in (
+            (first, (), {1}, [2]), (first + more, (), {3}, [2, 4]), ((), oil, {3, 5}, [2, 4, 6]),
+            (first, oil, {3, 5}, [2, 4, 6])):
+        history = incremental.measurement_history(log(*temp_lines), log(*oil_lines), scratch_dir)
+        assert {r.line_id for r in history.table().collect()} == ids
+        assert sorted(r.line_id for r in history.quarantine().collect()) == bad
+
+
 @pytest.mark.parametrize("end", ["\r", "\n", "\u0085", " "])
 def test_a_time_with_a_line_terminator_is_rejected(spark, end):
     lines = spark.createDataFrame([(1, "a", 1, f"T1,2025-02-01 10:00:00{end},20.0")], LINE)
