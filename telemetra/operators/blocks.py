@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType, TimestampType
 
 # Rows a block should hold on average over the whole input. A key holding a
 # fraction f of all rows puts about f times this many rows in each block.
@@ -32,6 +33,15 @@ class BlockSpec:
         return F.floor((value - F.lit(self.origin)) / F.lit(self.width)).cast("long")
 
 
+def order_value(df: DataFrame, order: str) -> Column:
+    """An integer that never falls along column ``order``: a number itself, a
+    time in microseconds, and of a struct what its first field gives."""
+    value, kind = F.col(order), df.schema[order].dataType
+    if isinstance(kind, StructType):
+        value, kind = value.getField(kind[0].name), kind[0].dataType
+    return F.unix_micros(value) if isinstance(kind, TimestampType) else value
+
+
 def plan_blocks(df: DataFrame, value: Column, rows: int | None = None,
                 rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
                 fanout: int = 1) -> BlockSpec:

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from telemetra.operators.blocks import DEFAULT_ROWS_PER_BLOCK, BlockSpec, plan_blocks
+from telemetra.operators.blocks import DEFAULT_ROWS_PER_BLOCK, BlockSpec, order_value, plan_blocks
 from telemetra.operators.reports import sweep_rows
 
 METRICS = ("acidity", "denseness", "moisture")
@@ -52,23 +52,17 @@ def sequences(df: DataFrame, metrics=METRICS, tie: str = "seq") -> DataFrame:
     return metric_readings(df, metrics, tie).where(F.col("value").isNotNull())
 
 
-def _order_value(order) -> Column:
-    """An integer that orders like the first order column."""
-    first = order[0]
-    return F.col(first) if first != "ts" else F.unix_micros(F.col("ts"))
-
-
 def previous_two(seq_df: DataFrame, order=("seq",), tie: str = "seq",
                  rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
                  blocks: BlockSpec | None = None) -> DataFrame:
     """Add, per ``(id, metric)`` in ``order``: ``prev_value``, ``prev_<tie>``,
     ``prev_ts`` of the reading before and ``prev2_value`` of the one before that.
 
-    ``order`` must start with an integer column or ``ts``; copies of one row
+    ``order`` must start with an integer, a time or a struct that starts with one; copies of one row
     are interchangeable, so ties between them need no breaking.
     """
     order = list(order)
-    spec = blocks or plan_blocks(seq_df, _order_value(order), rows_per_block=rows_per_block)
+    spec = blocks or plan_blocks(seq_df, order_value(seq_df, order[0]), rows_per_block=rows_per_block)
     keys = ["id", "metric"]
     carry = F.struct(F.col(tie).alias("s"), F.col("ts").alias("t"), F.col("value").alias("v"))
     if spec.blocks == 1:
@@ -80,7 +74,7 @@ def previous_two(seq_df: DataFrame, order=("seq",), tie: str = "seq",
             *seq_df.columns, prev.getField("v").alias("prev_value"),
             prev.getField("s").alias(f"prev_{tie}"), prev.getField("t").alias("prev_ts"),
             F.lag("value", 2).over(w).alias("prev2_value"))
-    rows = seq_df.withColumn("_blk", spec.of(_order_value(order)))
+    rows = seq_df.withColumn("_blk", spec.of(order_value(seq_df, order[0])))
     w = Window.partitionBy(*keys, "_blk").orderBy(*order)
     rows = rows.select(
         "*",
@@ -135,7 +129,7 @@ def previous_two_wide(df: DataFrame, metrics=METRICS, order=("seq",), tie: str =
     """
     metrics = _check_metrics(metrics)
     order = list(order)
-    spec = blocks or plan_blocks(df, _order_value(order), rows_per_block=rows_per_block,
+    spec = blocks or plan_blocks(df, order_value(df, order[0]), rows_per_block=rows_per_block,
                                  fanout=len(metrics))
     base = [tie, "id", "ts"] + [c for c in order if c not in (tie, "id", "ts")]
     rows = df.select(*base, *[F.col(m).cast("double").alias(m) for m in metrics])
@@ -152,7 +146,7 @@ def previous_two_wide(df: DataFrame, metrics=METRICS, order=("seq",), tie: str =
                      _lag_ignoring_nulls(m, 2).over(w).alias(f"_prev2_{m}")]
         return rows.select(*base, *metrics, *lags)
 
-    rows = rows.withColumn("_blk", spec.of(_order_value(order)))
+    rows = rows.withColumn("_blk", spec.of(order_value(rows, order[0])))
     w = Window.partitionBy("id", "_blk").orderBy(*order)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = Window.partitionBy("id", "_blk")

@@ -21,9 +21,10 @@ import datetime as _dt
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from telemetra.functions.timeparts import utc_day_start
-from telemetra.operators.blocks import DEFAULT_ROWS_PER_BLOCK, plan_blocks
+from telemetra.operators.blocks import DEFAULT_ROWS_PER_BLOCK, order_value, plan_blocks
 from telemetra.operators.reports import sweep_rows
 
 THRESHOLD = 5.0
@@ -263,9 +264,12 @@ def prior_max(df: DataFrame, value: str = "ts", order: str = "seq",
     window per block for the maximum before each row inside it, and a bounded
     per-block table (one row per block) for the maximum of all earlier blocks.
     """
-    spec = plan_blocks(df, F.col(order), rows_per_block=rows_per_block)
-    rows = df.withColumn("_blk", spec.of(F.col(order)))
-    inner = Window.partitionBy("_blk").orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
+    spec = plan_blocks(df, order_value(df, order), rows_per_block=rows_per_block)
+    rows = df.withColumn("_blk", spec.of(order_value(df, order)))
+    inner = Window.partitionBy("_blk").orderBy(order)
+    # A struct is the place of a line, which no two rows share.
+    placed = isinstance(df.schema[order].dataType, StructType)
+    inner = (inner.rowsBetween if placed else inner.rangeBetween)(Window.unboundedPreceding, -1)
     rows = rows.withColumn("_in_block", F.max(value).over(inner))
     before = (rows.groupBy("_blk").agg(F.max(value).alias("_bmax"))
               .withColumn("_earlier", F.max("_bmax").over(

@@ -166,8 +166,8 @@ class OilAlertMerge:
         return self.detector.alerts()
 
 
-HISTORY = "metric string, id string, ts timestamp, dt date, value double, line_id long"
-BAD_LINES = "line_id long, path string, line_no int, line string, reason string"
+HISTORY = "metric string, id string, ts timestamp, dt date, value double, line_id {}"
+BAD_LINES = "line_id {}, path string, line_no int, line string, reason string"
 
 
 class MeasurementHistory:
@@ -198,12 +198,16 @@ class MeasurementHistory:
         return values.groupBy("metric", "id", "ts").agg(newest).select(
             "metric", "id", "ts", "newest.dt", "newest.value", "newest.line_id")
 
+    def _read(self, name: str, schema: str) -> DataFrame:
+        order = self.store.order_type(name, "line_id").simpleString()
+        return self.store.read_all(name, StructType.fromDDL(schema.format(order)))
+
     def table(self) -> DataFrame:
-        return self._latest(self.store.read_all("values", StructType.fromDDL(HISTORY)))
+        return self._latest(self._read("values", HISTORY))
 
     def quarantine(self) -> DataFrame:
         """Every bad line once, however many batches brought it."""
-        return self.store.read_all("quarantine", StructType.fromDDL(BAD_LINES)).distinct()
+        return self._read("quarantine", BAD_LINES).distinct()
 
 
 def classified_logs(temp_lines: DataFrame, oil_lines: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from telemetra.functions.timeparts import DEFAULT_OFFSET
 from telemetra.operators import ingest, oil, reports, temperature
 from telemetra.operators.archive import parse_alert_lines
-from telemetra.operators.blocks import plan_blocks
+from telemetra.operators.blocks import order_value, plan_blocks
 from telemetra.sources.sinks import (
     input_key, read_text_output, write_table_committed, write_text_committed, write_text_committed_by,
 )
@@ -72,7 +72,8 @@ def oil_alerts_from_lines(lines: DataFrame, offset: str = DEFAULT_OFFSET, signed
     """Typed oil alert rows with their text, readings in ``line_id`` order."""
     # The bounds of the arrival order come from the staged table where there is
     # one, and else from the raw lines, which need no parsing for that.
-    blocks = plan_blocks(lines if good is None else good, F.col("line_id"), fanout=len(metrics))
+    placed = lines if good is None else good
+    blocks = plan_blocks(placed, order_value(placed, "line_id"), fanout=len(metrics))
     if good is None:
         good = ingest.parse_oil_lines(lines, offset, signed)
     alerts = oil.oil_alerts(good, metrics, ratio, order=("line_id",), tie="line_id", blocks=blocks)
@@ -140,7 +141,7 @@ def temperature_job(lines: DataFrame, out_root: str, run_key: str | None = None,
     alerts = reports.render_temperature_alerts(
         alerts, offset, keep=("dt", F.col("seq").alias("line_id"), "id", F.col("temp").alias("value"), "baseline"))
     daily = reports.render_daily_report(temperature.daily_average(good), keep=(
-        "dt", F.lit(None).cast("long").alias("line_id"), F.lit(None).cast("string").alias("id"),
+        "dt", F.lit(None).cast(good.schema["line_id"].dataType).alias("line_id"), F.lit(None).cast("string").alias("id"),
         F.col("avg_temp").alias("value"), F.lit(None).cast("double").alias("baseline")))
     lines_out = (alerts.select(F.lit("alert").alias("output"), "*")
                  .unionByName(daily.select(F.lit("avg").alias("output"), "*")))

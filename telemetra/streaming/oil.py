@@ -10,21 +10,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import (
+    DataType, DoubleType, IntegerType, StringType, StructField, StructType, TimestampType,
+)
 
 from telemetra.operators import oil
-from telemetra.streaming.store import VersionedStore
+from telemetra.streaming.store import VersionedStore, order_type
 
 
-def _tails_schema(tie: str) -> StructType:
+def _tails_schema(tie: str, kind: DataType) -> StructType:
     return StructType([StructField("id", StringType()), StructField("metric", StringType()),
-                       StructField("_rank", IntegerType()), StructField(tie, LongType()),
+                       StructField("_rank", IntegerType()), StructField(tie, kind),
                        StructField("ts", TimestampType()), StructField("value", DoubleType())])
 
 
-def alert_schema(tie: str) -> StructType:
-    return StructType([StructField(f"match_{tie}", LongType()), StructField("metric", StringType()),
-                       StructField("occurrence", IntegerType()), StructField(tie, LongType()),
+def alert_schema(tie: str, kind: DataType) -> StructType:
+    return StructType([StructField(f"match_{tie}", kind), StructField("metric", StringType()),
+                       StructField("occurrence", IntegerType()), StructField(tie, kind),
                        StructField("id", StringType()), StructField("ts", TimestampType()),
                        StructField("value", DoubleType()), StructField("baseline", DoubleType())])
 
@@ -38,13 +40,17 @@ class OilStream:
         self.tie = tie
         self.metrics = tuple(metrics)
         self.ratio = ratio
-        self.tails = _tails_schema(tie)
-        self.alerts_schema = alert_schema(tie)
+        self._keep_order(self.store.order_type("tails", tie))
+
+    def _keep_order(self, kind: DataType) -> None:
+        self.tails = _tails_schema(self.tie, kind)
+        self.alerts_schema = alert_schema(self.tie, kind)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         s, tie = self.store, self.tie
         if s.has("alerts", batch_id) and s.has("tails", batch_id):
             return
+        self._keep_order(order_type(batch, tie))
         fresh = (oil.sequences(batch, self.metrics, tie)
                  .select("id", "metric", F.lit(2).alias("_rank"), tie, "ts", "value"))
         seeds = s.latest_before("tails", batch_id, self.tails).withColumn("_rank", F.col("_rank") - 2)

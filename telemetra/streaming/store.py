@@ -14,7 +14,7 @@ import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, LongType, StructType
 
 _VERSION = re.compile(r"^v=(\d+)$")
 
@@ -24,6 +24,12 @@ def version_of(batch_id: int, final: bool = False) -> int:
     return 2 * batch_id + final
 
 
+def order_type(df: DataFrame, order: str) -> DataType:
+    """Type that keeps the arrival order of ``df``: a struct as it is, or else a long."""
+    kind = df.schema[order].dataType
+    return kind if isinstance(kind, StructType) else LongType()
+
+
 class VersionedStore:
     """Tables under ``root/<name>/v=<batch>``, one version per micro-batch."""
 
@@ -55,6 +61,13 @@ class VersionedStore:
     def has(self, name: str, batch_id: int) -> bool:
         return bool(self._fs.exists(self._Path(self._path(name, self.version_name(batch_id)))))
 
+    def order_type(self, name: str, order: str) -> DataType:
+        """Type of the arrival order in what is stored as ``name``; a long if nothing is."""
+        stored = self.versions(name)
+        if not stored:
+            return LongType()
+        return order_type(self.spark.read.parquet(self._path(name, self.version_name(stored[-1]))), order)
+
     def latest_before(self, name: str, batch_id: int, schema: StructType) -> DataFrame:
         """The newest version committed before ``batch_id`` (empty if none)."""
         earlier = [v for v in self.versions(name) if v < batch_id]

@@ -19,19 +19,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
-    DateType, DoubleType, LongType, StringType, StructField, StructType, TimestampType,
+    DataType, DateType, DoubleType, LongType, StringType, StructField, StructType, TimestampType,
 )
 
 from telemetra.functions.timeparts import DEFAULT_OFFSET, offset_seconds
 from telemetra.operators import temperature
-from telemetra.streaming.store import VersionedStore, version_of
+from telemetra.streaming.store import VersionedStore, order_type, version_of
 
 # The greatest event time seen so far, as epoch microseconds.
 CLOCK = StructType([StructField("max_micros", LongType())])
 
 
-def _reading_schema(tie: str) -> StructType:
-    return StructType([StructField(tie, LongType()), StructField("id", StringType()),
+def _reading_schema(tie: str, kind: DataType) -> StructType:
+    return StructType([StructField(tie, kind), StructField("id", StringType()),
                        StructField("ts", TimestampType()), StructField("dt", DateType()),
                        StructField("temp", DoubleType())])
 
@@ -66,7 +66,7 @@ def continue_chains(released: DataFrame, chains: DataFrame, tie: str) -> tuple[D
     per-sensor state; returns ``(rows, new_chains)``."""
     real = released.select(tie, "id", "ts", "dt", "temp", F.lit(0).alias("_seed"),
                            F.lit(0).cast("long").alias("_n0"))
-    seeds = chains.select(F.lit(None).cast("long").alias(tie), "id", F.lit(None).cast("timestamp").alias("ts"),
+    seeds = chains.select(F.lit(None).cast(released.schema[tie].dataType).alias(tie), "id", F.lit(None).cast("timestamp").alias("ts"),
                           "dt", F.col("rsum").alias("temp"), F.lit(1).alias("_seed"),
                           F.col("rcount").alias("_n0"))
     u = real.unionByName(seeds)
@@ -106,11 +106,15 @@ class TemperatureStream:
         self.tie = tie
         self.delay = delay_seconds
         self.threshold = threshold
-        self.reading = _reading_schema(tie)
+        self._keep_order(self.store.order_type("released", tie))
+
+    def _keep_order(self, kind: DataType) -> None:
+        tie = self.tie
+        self.reading = _reading_schema(tie, kind)
         self.released_schema = StructType(self.reading.fields + [
             StructField("running_avg", DoubleType()), StructField("baseline", DoubleType()),
             StructField("direction", StringType())])
-        self.late_schema = StructType([StructField(tie, LongType()), StructField("id", StringType()),
+        self.late_schema = StructType([StructField(tie, kind), StructField("id", StringType()),
                                        StructField("ts", TimestampType()),
                                        StructField("prior_max_ts", TimestampType())])
 
@@ -122,6 +126,7 @@ class TemperatureStream:
         if self._done(batch_id):
             return
         tie, s = self.tie, self.store
+        self._keep_order(order_type(batch, tie))
         rows = batch.select(tie, "id", "ts", "dt", "temp").where(F.col("temp").isNotNull()).persist()
         clock = _clock_value(s, batch_id)
         judged = _prior(rows, tie, clock).persist()

@@ -7,8 +7,9 @@ import os
 
 from pyspark.sql import functions as F
 
+from telemetra.plans.jobs import oil_alert_job
 from telemetra.sources.logs import scan_lines, with_arrival_order
-from telemetra.streaming.jobs import TemperatureLogStream
+from telemetra.streaming.jobs import OilLogStream, TemperatureLogStream
 from telemetra.streaming.oil import OilStream
 from telemetra.streaming.runner import run_available
 
@@ -56,3 +57,30 @@ def test_rerun_of_a_committed_batch_changes_nothing(spark, scratch_dir):
     op.process(df.where("seq > 2"), 1)   # the same batch again, as after a failure
     again = sorted(tuple(r) for r in op.alerts().select("match_seq", "metric", "occurrence").collect())
     assert first == again == [(3, "acidity", 1), (3, "acidity", 2), (4, "acidity", 1), (4, "acidity", 2)]
+
+
+def test_arrival_order_of_long_files_and_of_files_of_one_moment(spark, scratch_dir):
+    """Made-up logs: a file of more than 2^20 lines, and two others 1 ms after it."""
+    moment = 1_600_000_000
+    _write(scratch_dir, "long.log", [""] * (1 << 20) + ["last", "end"], moment)
+    for name in ("b.log", "a.log"):
+        _write(scratch_dir, name, [f"{name} 1", f"{name} 2"], moment + 0.0015)
+    lines = with_arrival_order(scan_lines(spark, scratch_dir)).where("line != ''")
+    assert [r.line for r in lines.orderBy("line_id").collect()] == [
+        "last", "end", "a.log 1", "a.log 2", "b.log 1", "b.log 2"]
+    assert lines.select("line_id").distinct().count() == 6
+
+
+def test_oil_log_stream_and_job_from_text_files(spark, scratch_dir):
+    """Made-up logs: one sensor whose acidity rises across two files of one moment."""
+    logs = os.path.join(scratch_dir, "logs")
+    os.makedirs(logs)
+    for name, values in (("a.log", (10, 20)), ("b.log", (30, 40))):
+        _write(logs, name, [f"Q1,2020-01-30 19:00:{v},AB:{v},AE:1,CE:1" for v in values], 1_600_000_000)
+    lines = with_arrival_order(scan_lines(spark, logs)).select("line_id", "path", "line_no", "line")
+    stream = OilLogStream(spark, os.path.join(scratch_dir, "stream"))
+    stream.process(lines.where("path = 'a.log'"), 0)
+    stream.process(lines.where("path = 'b.log'"), 1)
+    job = oil_alert_job(lines, os.path.join(scratch_dir, "job")).result
+    for alerts in (stream.alerts(), job):
+        assert sorted((r.occurrence, r.value) for r in alerts.collect()) == [(1, 20), (1, 30), (2, 30), (2, 40)]
