@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from telemetra.session import scratch_folder
+from telemetra.session import staged
+
+__all__ = ["WHITE_SPACE", "WORD", "let", "mix", "slices", "staged", "text_of", "words_of"]
 
 #: ASCII white space, the only characters that separate words.
 WHITE_SPACE = " \t\n\x0b\x0c\r"
@@ -33,11 +38,19 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body).getItem(0)
 
 
-def staged(df: DataFrame, purpose: str) -> DataFrame:
-    """``df`` written to the shared checkpoint folder and read back.
+def slices(batch: pa.RecordBatch, size: int, column: str = "text") -> Iterator[pa.RecordBatch]:
+    """Runs of a batch's rows with up to ``size`` bytes of text each, or a single longer one."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    start = 0
+    while start < batch.num_rows:
+        done = ends[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, done + size, "right")))
+        yield batch.slice(start, stop - start)
+        start = stop
 
-    Cuts the lineage in a way that survives the loss of any executor.
-    """
-    path = scratch_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+def mix(x: np.ndarray) -> np.ndarray:
+    """Spread the bits of 64-bit numbers; no two give the same."""
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(31))

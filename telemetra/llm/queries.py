@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemetra.llm import (
-    extraction, mixing, neighbours, packing, simhash, substrings, toxicity, urls)
+    collocations, divergence, extraction, mixing, neighbours, packing, quality, simhash, substrings, toxicity,
+    urls)
 from telemetra.sources.tables import read_table
 
 SITE_RULES = (
@@ -82,3 +83,18 @@ def remove_repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def extract_main_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The main text of every page."""
     return extraction.extract_pages(read_table(spark, sf_dir, "pages"))
+
+
+def mine_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words keep closest company."""
+    return collocations.collocations(read_table(spark, sf_dir, "documents"))
+
+
+def audit_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far the sources of each language differ, and the terms that set each apart."""
+    return divergence.audit(read_table(spark, sf_dir, "documents"))
+
+
+def judge_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which documents pass the quality rules, their hosts' record included."""
+    return quality.judge(read_table(spark, sf_dir, "documents")).drop("n_lines")
