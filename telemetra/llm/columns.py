@@ -39,8 +39,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def slices(batch: pa.RecordBatch, size: int, column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Runs of a batch's rows with up to ``size`` bytes of text each, or a single longer one."""
-    ends = np.cumsum(pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    """Runs of a batch's rows whose texts or lists in ``column`` have up to ``size``
+    bytes or items together, or a single longer one."""
+    values = batch[column]
+    lengths = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)
+    ends = np.cumsum(pc.fill_null(lengths, 0).to_numpy(zero_copy_only=False).astype(np.int64))
     start = 0
     while start < batch.num_rows:
         done = ends[start - 1] if start else 0

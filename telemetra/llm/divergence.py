@@ -1,12 +1,12 @@
 """How far the sources of a language differ in their words, and by which words.
 
 Counting words over a corpus moves little more than the words themselves, so
-they stay behind: every term is counted under a 64-bit digest, and only digests
-and counts are shuffled. The strings wait in the columns of a written table.
-Once it is known which digests are frequent enough to be kept, their least and
-greatest strings are looked up there. If these differ, several terms share a
-digest, and those few terms are counted again by their text. Terms are joined
-back to text for the rows of the report alone.
+they stay behind: terms are counted per source under 64-bit digests, and only
+digests and counts are shuffled. The strings wait in a column of the written
+counts, once per task. When it is known which digests are kept, the least and
+greatest string of each are looked up there; if these differ, several terms
+share the digest, and those few are counted again by their text. The rows of
+the report alone are joined back to text.
 
 The distance of two sources is a sum over all kept terms, those that neither
 source has included. It is taken in blocks of terms: each task holds a small
@@ -27,9 +27,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from telemetra.llm.columns import slices, staged, text_of
+from telemetra.llm.frequent import Frequent
 
 #: Bytes of text counted together.
-TOGETHER = 1 << 24
+TOGETHER = 1 << 23
 #: Cells of a block's table of terms by sources.
 CELLS = 1 << 20
 #: Shares are whole parts of this, after each term got ``SMOOTHING`` more occurrences.
@@ -43,41 +44,64 @@ def terms(text: bytes) -> list[bytes]:
     return text.translate(_LETTERS).split()
 
 
-def _count(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.RecordBatch]:
-    """Occurrences and documents of each term by group, and a row without a term for each group."""
-    mask = (1 << bits) - 1
-    for part in (part for batch in batches for part in slices(batch, TOGETHER)):
-        numbers: dict[tuple[str, str], int] = {}
-        group = np.array([numbers.setdefault(pair, len(numbers)) for pair in
-                          zip(part["lang"].to_pylist(), part["source"].to_pylist())])
+class Terms:
+    """The distinct terms of some documents, with their digests and each document's own."""
+
+    def __init__(self, part: pa.RecordBatch, bits: int) -> None:
         docs = [terms(text.as_buffer().to_pybytes()) for text in part["text"]]
         coded = pa.array(chain.from_iterable(docs), pa.binary()).dictionary_encode()
-        own, many = coded.indices.to_numpy(), max(1, len(coded.dictionary))
+        self.strings, self.many = coded.dictionary, max(1, len(coded.dictionary))
+        self.digests = np.fromiter(map(xxhash.xxh64_intdigest, self.strings.to_pylist()), np.uint64,
+                                   len(self.strings)) & np.uint64((1 << bits) - 1)
         doc = np.repeat(np.arange(len(docs)), [len(found) for found in docs])
-        codes, in_doc = pd.factorize(doc * many + own)
-        times = np.bincount(codes)
-        codes, in_group = pd.factorize(group[in_doc // many] * many + in_doc % many)
-        digests = np.array([xxhash.xxh64_intdigest(t.as_py()) & mask for t in coded.dictionary],
-                           np.uint64).view(np.int64)
-        term = pa.array(in_group % many)
-        names = [pa.array(side).take(pa.array(np.append(in_group // many, np.arange(len(numbers)))))
-                 for side in zip(*numbers)]
-        none = len(numbers)
+        codes, own = pd.factorize(doc * self.many + coded.indices.to_numpy())
+        self.doc, self.term, self.times = own // self.many, own % self.many, np.bincount(codes)
+
+    def counts(self, groups: np.ndarray, kept: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+        """Group, term, occurrences and documents for ``groups`` of documents, of ``kept`` terms or all."""
+        own = slice(None) if kept is None else kept[self.term]
+        codes, found = pd.factorize(groups[self.doc[own]] * self.many + self.term[own])
+        return (found // self.many, found % self.many,
+                np.bincount(codes, self.times[own]).astype(np.int64), np.bincount(codes))
+
+
+def _groups(part: pa.RecordBatch) -> tuple[np.ndarray, list[tuple[str, str]]]:
+    """The number of each document's language and source, and what the numbers stand for."""
+    numbers: dict[tuple[str, str], int] = {}
+    pairs = zip(part["lang"].to_pylist(), part["source"].to_pylist())
+    return np.array([numbers.setdefault(pair, len(numbers)) for pair in pairs]), [*numbers]
+
+
+def _count(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.RecordBatch]:
+    """Digests with their counts by group; each group by itself; digests with their strings."""
+    for part in (part for batch in batches for part in slices(batch, TOGETHER)):
+        found, (groups, names) = Terms(part, bits), _groups(part)
+        group, term, times, docs = found.counts(groups)
+        digests, alone, strings = pa.array(found.digests.view(np.int64)), len(names), len(found.strings)
+        sides = [pa.array(side).take(pa.array(np.append(group, np.arange(alone)))) for side in zip(*names)]
         yield pa.RecordBatch.from_arrays([
-            *names,
-            pa.concat_arrays([pa.array(digests).take(term), pa.nulls(none, pa.int64())]),
-            pa.concat_arrays([coded.dictionary.take(term), pa.nulls(none, pa.binary())]),
-            pa.array(np.append(np.bincount(codes, times), np.zeros(none)).astype(np.int64)),
-            pa.array(np.append(np.bincount(codes), np.zeros(none)).astype(np.int64)),
+            *(pa.concat_arrays([side, pa.nulls(strings, pa.string())]) for side in sides),
+            pa.concat_arrays([digests.take(pa.array(term)), pa.nulls(alone, pa.int64()), digests]),
+            pa.concat_arrays([pa.nulls(len(group) + alone, pa.binary()), found.strings]),
+            *(pa.concat_arrays([pa.array(counts), pa.nulls(alone + strings, pa.int64())]) for counts in (times, docs)),
         ], names=["lang", "source", "digest", "term", "n", "docs"])
 
 
-def term_counts(docs: DataFrame, bits: int = 64) -> DataFrame:
-    """(lang, source, digest, term, n, docs), counted per task; null columns are read as ''."""
-    texts = docs.select(*(text_of(F.col(c).cast("string")).alias(c) for c in ("lang", "source")),
-                        text_of("text").cast("binary").alias("text"))
-    return texts.mapInArrow(partial(_count, bits=bits),
-                            "lang string, source string, digest long, term binary, n long, docs long")
+def _count_apart(batches: Iterator[pa.RecordBatch], bits: int, shared: Frequent) -> Iterator[pa.RecordBatch]:
+    """Counts by group and text of the terms that share a digest."""
+    for part in (part for batch in batches for part in slices(batch, TOGETHER)):
+        found, (groups, names) = Terms(part, bits), _groups(part)
+        group, term, times, docs = found.counts(groups, shared.passes(found.digests))
+        term = pa.array(term)
+        yield pa.RecordBatch.from_arrays(
+            [*(pa.array(side).take(pa.array(group)) for side in zip(*names)),
+             pa.array(found.digests.view(np.int64)).take(term), found.strings.take(term),
+             pa.array(times), pa.array(docs)], names=["lang", "source", "digest", "term", "n", "docs"])
+
+
+def _passing(batches: Iterator[pa.RecordBatch], kept: Frequent) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch.filter(pa.array(kept.passes(batch["digest"].to_numpy().view(np.uint64))))
 
 
 def _kept(counts: DataFrame, key: list[str], least: int) -> DataFrame:
@@ -88,23 +112,30 @@ def _kept(counts: DataFrame, key: list[str], least: int) -> DataFrame:
             .where(F.col("lang_docs") >= least).drop("docs", "lang_docs"))
 
 
-def kept_terms(counts: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
-    """Kept terms per source, and the strings of their digests.
+def count_terms(docs: DataFrame, least: int, bits: int = 64) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """All sources; counts of the kept terms per source; the strings of their digests.
 
-    The first has (lang, source, digest, split, n, lang_n); ``split`` is the
-    term itself where several share a digest, else null. The second has
-    (digest, term).
+    These are (lang, source), (lang, source, digest, split, n, lang_n) and
+    (digest, term). ``split`` is the term itself where several share a digest,
+    else null. Null texts, languages and sources are read as ''.
     """
-    found = counts.where("digest IS NOT NULL")
-    kept = staged(_kept(found, ["digest"], least), "kept-digests")
-    strings = staged(found.join(kept.select("digest").distinct(), "digest", "left_semi").groupBy("digest").agg(
-        F.min("term").alias("term"), F.max("term").alias("other")), "kept-terms")
+    texts = docs.select(*(text_of(F.col(c).cast("string")).alias(c) for c in ("lang", "source")),
+                        text_of("text").cast("binary").alias("text"))
+    schema = "lang string, source string, digest long, term binary, n long, docs long"
+    counts = staged(texts.mapInArrow(partial(_count, bits=bits), schema), "term-counts")
+    kept = staged(_kept(counts.where("n IS NOT NULL"), ["digest"], least).withColumn(
+        "split", F.lit(None).cast("binary")), "kept-digests")
+    names = Frequent(kept.select(F.col("digest").alias("name")).distinct())
+    strings = staged(counts.where("term IS NOT NULL").select("digest", "term")
+                     .mapInArrow(partial(_passing, kept=names), "digest long, term binary").distinct()
+                     .groupBy("digest").agg(F.min("term").alias("term"), F.max("term").alias("other")), "kept-terms")
     shared = strings.where("term < other").select("digest")
-    apart = _kept(found.join(shared, "digest", "left_semi"), ["digest", "term"], least)
-    columns = ["lang", "source", "digest", "split", "n", "lang_n"]
-    return (kept.join(shared, "digest", "left_anti").withColumn("split", F.lit(None).cast("binary")).select(columns)
-            .unionByName(apart.withColumnRenamed("term", "split").select(columns)),
-            strings.select("digest", "term"))
+    if not shared.isEmpty():
+        some = texts.mapInArrow(partial(_count_apart, bits=bits, shared=Frequent(shared.withColumnRenamed(
+            "digest", "name"))), schema).join(shared, "digest", "left_semi")
+        apart = _kept(some, ["digest", "term"], least).withColumnRenamed("term", "split")
+        kept = staged(kept.join(shared, "digest", "left_anti").unionByName(apart), "kept-terms-apart")
+    return counts.where("lang IS NOT NULL").select("lang", "source").distinct(), kept, strings.select("digest", "term")
 
 
 def _share(count: str, total: str, kept: str) -> Column:
@@ -140,13 +171,10 @@ def audit(docs: DataFrame, least_docs: int = 30, top: int = 50, bits: int = 64)
     Null texts, languages and sources are read as ''. A source without any
     kept term still takes part. No rows, no report. ``bits`` is the width of digests.
     """
-    counts = staged(term_counts(docs, bits), "term-counts")
-    kept, strings = kept_terms(counts, least_docs)
-    kept = staged(kept, "kept-counts")
+    sources, kept, strings = count_terms(docs, least_docs, bits)
     totals = kept.groupBy("lang", "source").agg(F.sum("n").alias("total"))
     langs = (kept.dropDuplicates(["lang", "digest", "split"]).groupBy("lang")
              .agg(F.count("*").alias("terms"), F.sum("lang_n").alias("lang_total")))
-    sources = counts.select("lang", "source").distinct()
     groups = staged(
         sources.join(totals, ["lang", "source"], "left").join(langs, "lang", "left").select(
             "lang", "source", *(F.coalesce(c, F.lit(0)).alias(c) for c in ("total", "terms", "lang_total")),
