@@ -7,10 +7,11 @@ relation with itself, counts the groups, and semi-joins the relation with the
 frequent ones before it extends them again. A phrase can only be frequent if
 both halves are, so the relation shrinks from round to round.
 
-Names are 64-bit digests. A group is told by the names of both its halves, and
-only digests and counts are shuffled for phrases of two words and more. The
-semi-join asks a Bloom filter of bounded size: what it lets pass wrongly is
-counted and then found to be rare, so counts and results are exact at any size.
+Names are 64-bit digests, and beyond single words only they and counts are
+shuffled. A first count by name alone shows which may be frequent; those are
+then counted by the names of both halves, which tell groups apart. The semi-join
+asks a Bloom filter of bounded size: what it lets pass wrongly is counted and
+found to be rare, so results are exact at any size.
 """
 
 from __future__ import annotations
@@ -27,11 +28,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from telemetra.llm.columns import mix, slices, staged, text_of
+from telemetra.llm.frequent import Frequent
 
-#: Bytes of text read together, and phrases counted together in a task.
-TOGETHER, GROUPED = 1 << 23, 1 << 21
-#: Bits of the filter for each frequent phrase, and the most that it may have.
-BITS_EACH, MOST_BITS = 16, 1 << 28
+#: Bytes of text read together, and occurrences joined together in a task.
+TOGETHER, JOINED = 1 << 23, 1 << 20
 #: Seed of Spark's own hash function.
 SEED = 42
 #: A-Z to a-z, and what ends a piece to line feeds.
@@ -70,28 +70,6 @@ class Words:
         return np.fromiter(map(xxhash.xxh64_intdigest, self.words.to_pylist(), langs), np.uint64, len(self.kinds))
 
 
-class Frequent:
-    """A filter that lets all frequent phrases pass, and few others while they are not too many."""
-
-    def __init__(self, phrases: DataFrame) -> None:
-        count = phrases.count()
-        self.bits = min(MOST_BITS, max(1 << 16, 1 << (BITS_EACH * count).bit_length()))
-        places = F.explode(F.array(*(F.shiftrightunsigned("name", by).bitwiseAND(self.bits - 1) for by in (0, 32))))
-        cells = phrases.select(places.alias("place")).groupBy(F.shiftright("place", 6).alias("cell")).agg(
-            F.bit_or(F.expr("shiftleft(1L, CAST(place & 63 AS INT))")).alias("bits")).toArrow()
-        field = np.zeros(self.bits >> 6, np.int64)
-        field[cells["cell"].to_numpy()] = cells["bits"].to_numpy()
-        self.any = count > 0
-        self.field = phrases.sparkSession.sparkContext.broadcast(field.view(np.uint64))
-
-    def passes(self, names: np.ndarray) -> np.ndarray:
-        field, found = self.field.value, np.ones(len(names), bool)
-        for by in (0, 32):
-            place = (names >> np.uint64(by)) & np.uint64(self.bits - 1)
-            found &= (field[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) == 1
-        return found
-
-
 def _count_words(batches: Batches) -> Batches:
     for part in (part for batch in batches for part in slices(batch, TOGETHER)):
         words = Words(part)
@@ -132,29 +110,28 @@ def _name(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return mix(left * np.uint64(3) + mix(right))
 
 
-def _count_phrases(batches: Batches) -> Batches:
-    def counted() -> pa.RecordBatch:
-        left, right = (np.concatenate(side) for side in zip(*held))
-        table = pa.table({"name": _name(left, right).view(np.int64), "left": left.view(np.int64),
-                          "right": right.view(np.int64)})
-        groups = table.group_by(["name", "left", "right"]).aggregate([([], "count_all")])
-        return groups.select(["name", "left", "right", "count_all"]).rename_columns(
-            ["name", "left", "right", "n"]).combine_chunks()
+def _count_names(batches: Batches) -> Batches:
+    for part in (part for batch in batches for part in slices(batch, JOINED, "names")):
+        counts = pa.array(_name(*_joined(part)[2:]).view(np.int64)).value_counts()
+        yield pa.RecordBatch.from_arrays(counts.flatten(), names=["name", "n"])
 
-    held: list[tuple[np.ndarray, np.ndarray]] = []
-    for batch in batches:
-        held.append(_joined(batch)[2:])
-        if sum(len(left) for left, _ in held) >= GROUPED:
-            yield from counted().to_batches()
-            held = []
-    if held:
-        yield from counted().to_batches()
+
+def _count_phrases(batches: Batches, frequent: Frequent) -> Batches:
+    for part in (part for batch in batches for part in slices(batch, JOINED, "names")):
+        _, _, left, right = _joined(part)
+        names = _name(left, right)
+        kept = frequent.passes(names)
+        table = pa.table({"name": names[kept].view(np.int64), "left": left[kept].view(np.int64),
+                          "right": right[kept].view(np.int64)})
+        groups = table.group_by(["name", "left", "right"]).aggregate([([], "count_all")])
+        yield from groups.select(["name", "left", "right", "count_all"]).rename_columns(
+            ["name", "left", "right", "n"]).to_batches()
 
 
 def _extend(batches: Batches, frequent: Frequent) -> Batches:
     """The relation of phrases of one more word, frequent ones only."""
-    for batch in batches:
-        doc, place, left, right = _joined(batch)
+    for part in (part for batch in batches for part in slices(batch, JOINED, "names")):
+        doc, place, left, right = _joined(part)
         names = _name(left, right)
         kept = frequent.passes(names)
         yield _relation(doc[kept], place[kept], names[kept])
@@ -186,14 +163,16 @@ def frequent_phrases(docs: DataFrame, least: int, longest: int) -> tuple[DataFra
     relation = texts
     for size in range(2, longest + 1):
         relation = staged(relation.mapInArrow(step, schema), "occurrences")
-        counts = (relation.mapInArrow(_count_phrases, "name long, left long, right long, n long")
+        likely = (relation.mapInArrow(_count_names, "name long, n long")
+                  .groupBy("name").agg(F.sum("n").alias("n")).where(F.col("n") >= least))
+        frequent = Frequent(staged(likely, "names"))
+        if size > 2 and not frequent.any:
+            break
+        counts = (relation.mapInArrow(partial(_count_phrases, frequent=frequent),
+                                      "name long, left long, right long, n long")
                   .groupBy("name", "left", "right").agg(F.sum("n").alias("n")).where(F.col("n") >= least))
         found.append(staged(_longer(counts, found[-1]), "phrases"))
-        if size < longest:
-            frequent = Frequent(found[-1])
-            if not frequent.any:
-                break
-            step = partial(_extend, frequent=frequent)
+        step = partial(_extend, frequent=frequent)
     return words.groupBy("lang").agg(F.sum("n").alias("total")), found
 
 

@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from telemetra.llm import collocations, divergence, quality
+from telemetra.llm import collocations, divergence, frequent, quality
 
 DOC = "doc_id long, text string, lang string, source string, n long, rank string"
 
@@ -65,7 +65,7 @@ def _brute_collocations(rows, least, longest, top, within):
 
 @pytest.mark.parametrize("least, within, bits", [(8, 100, 1 << 28), (3, 60, 1 << 16), (10 ** 6, 100, 1 << 16)])
 def test_collocations_equal_brute_force(spark, monkeypatch, least, within, bits):
-    monkeypatch.setattr(collocations, "MOST_BITS", bits)
+    monkeypatch.setattr(frequent, "MOST_BITS", bits)
     docs = _docs(spark)
     got = collocations.collocations(docs, least=least, top=40, within=within)
     expected = _brute_collocations(docs.collect(), least, 5, 40, within)
@@ -74,7 +74,7 @@ def test_collocations_equal_brute_force(spark, monkeypatch, least, within, bits)
 
 
 def test_a_filter_that_lets_all_pass_changes_no_count(spark, monkeypatch):
-    monkeypatch.setattr(collocations.Frequent, "passes", lambda self, names: np.ones(len(names), bool))
+    monkeypatch.setattr(frequent.Frequent, "passes", lambda self, names: np.ones(len(names), bool))
     docs = _docs(spark, 60)
     got = collocations.collocations(docs, least=5, top=100)
     assert sorted(tuple(r) for r in got.collect()) == _brute_collocations(docs.collect(), 5, 5, 100, 100)
