@@ -1,23 +1,74 @@
 """Oil-quality alerts on a stream, in arrival order, nothing dropped as late.
 
-Per sensor and metric the operator keeps the last two readings. Each
-micro-batch is prefixed with them, lagged per ``(id, metric)`` in arrival
-order, matched and expanded into first/second occurrence rows, so a pair
-that straddles a micro-batch (or a restart) is still found, and found once.
+:func:`stream_oil_alerts` is a streaming DataFrame: the last two readings of each
+sensor's metric are keyed state in Spark's state store, so a pair that
+straddles a micro-batch or a restart is still found, and found once.
+:class:`OilStream` applies batches one at a time to a table of alerts, for
+tables that are kept current without a stream.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle, TimerValues
 from pyspark.sql.types import (
     DataType, DoubleType, IntegerType, StringType, StructField, StructType, TimestampType,
 )
 
 from telemetra.operators import oil
+from telemetra.streaming.keyed import Order
 from telemetra.streaming.store import VersionedStore, order_type
 
 
+class _LastTwo(StatefulProcessor):
+    """Keeps the last two readings of a sensor's metric and gives each new one its two before."""
+
+    def __init__(self, order: Order) -> None:
+        self.order = order.names
+        self.columns = [*order.names, "micros", "value"]
+        self.schema = f"{order.schema()}, micros long, value double"
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.recent = handle.getListState("recent", self.schema)
+
+    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: TimerValues) -> Iterator[pd.DataFrame]:
+        before = pd.DataFrame(list(self.recent.get()), columns=self.columns)
+        fresh = pd.concat(list(rows))[self.columns].sort_values(self.order, kind="stable")
+        known = pd.concat([before, fresh], ignore_index=True) if len(before) else fresh.reset_index(drop=True)
+        self.recent.put([tuple(row) for row in known.tail(2).astype(object).itertuples(index=False)])
+        now, last, first = (known[k:len(known) - 2 + k].reset_index(drop=True) for k in (2, 1, 0))
+        out = now.join(last.add_prefix("prev_"))
+        out["prev2_value"] = first["value"]
+        out.insert(0, "id", key[0])
+        out.insert(1, "metric", key[1])
+        yield out
+
+
+def stream_oil_alerts(readings: DataFrame, tie: str = "seq", metrics=oil.METRICS,
+                      ratio: float = oil.RATIO) -> DataFrame:
+    """Oil alerts of a stream of readings, two rows per match; a stream too.
+
+    Readings are compared in arrival order, the column ``tie``, and none is late.
+    A sensor's share of one micro-batch is sorted in memory. Start the query
+    within :func:`telemetra.streaming.keyed.state_store`.
+    """
+    order = Order(readings, tie)
+    rows = oil.sequences(readings, metrics, tie).select(
+        "id", "metric", *order.flat(), F.unix_micros("ts").alias("micros"), "value")
+    schema = (f"id string, metric string, {order.schema()}, micros long, value double, "
+              f"{order.schema('prev_')}, prev_micros long, prev_value double, prev2_value double")
+    triples = rows.groupBy("id", "metric").transformWithStateInPandas(_LastTwo(order), schema, "Append", "None")
+    rises = triples.select(
+        "id", "metric", order.whole().alias(tie), F.timestamp_micros("micros").alias("ts"), "value",
+        order.whole("prev_").alias(f"prev_{tie}"), F.timestamp_micros("prev_micros").alias("prev_ts"),
+        "prev_value", "prev2_value")
+    return oil.expand_pairs(oil.sustained_rises(rises, ratio, tie), tie)
+
+
 def _tails_schema(tie: str, kind: DataType) -> StructType:
     return StructType([StructField("id", StringType()), StructField("metric", StringType()),
                        StructField("_rank", IntegerType()), StructField(tie, kind),

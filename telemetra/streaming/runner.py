@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from telemetra.streaming.keyed import state_store
+
 
 def read_table_stream(spark: SparkSession, folder: str, schema: StructType,
                       max_files_per_trigger: int | None = None) -> DataFrame:
@@ -42,6 +44,7 @@ def run_available(stream: DataFrame, operator, checkpoint: str, end_of_input: bo
 def append_available(stream: DataFrame, folder: str, checkpoint: str) -> None:
     """Append what a stream gives for all input available now to a Parquet
     table, once each, restarts included."""
-    query = (stream.writeStream.format("parquet").option("path", folder).option("checkpointLocation", checkpoint)
-             .outputMode("append").trigger(availableNow=True).start())
+    with state_store(stream.sparkSession):
+        query = (stream.writeStream.format("parquet").option("path", folder).option("checkpointLocation", checkpoint)
+                 .outputMode("append").trigger(availableNow=True).start())
     query.awaitTermination()
