@@ -2,28 +2,40 @@
 
 A reading is late, and dropped, when its event time is more than ``delay``
 behind the greatest event time of readings that arrived before it; exactly
-``delay`` behind is on time. On-time readings are held until no on-time
-reading can still arrive ahead of them (event time at or before the clock
-minus the delay), then released in ``(ts, tie)`` order per sensor, where the
-running mean continues from the sensor's stored state. The running sum is
-carried as the exact double a batch window would hold at that point, so the
-stream's means equal the table's bit for bit.
+``delay`` behind is on time. Two chained queries do the work:
+
+* The first judges each micro-batch in arrival order and appends the readings
+  that are on time to a table. Between batches it keeps one number, the greatest
+  event time so far.
+* The second reads that table as a stream. Spark's state store holds each
+  sensor's waiting readings and the sum and count of its latest day. An
+  event-time timer releases readings in ``(ts, tie)`` order once no earlier
+  one can still arrive, so a batch writes only the sensors that it touches.
 
-Each micro-batch is plain DataFrame work inside ``foreachBatch``: windows per
-micro-batch are allowed there, and the state lives in versioned tables (see
-``store``). Lateness uses the same blocked running maximum as the table form.
+Sums are carried as the exact doubles that a table window would hold, so the
+stream's means equal the table's bit for bit.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.stateful_processor import (
+    ExpiredTimerInfo, StatefulProcessor, StatefulProcessorHandle, TimerValues,
+)
 from pyspark.sql.types import (
     DataType, DateType, DoubleType, LongType, StringType, StructField, StructType, TimestampType,
 )
 
 from telemetra.functions.timeparts import DEFAULT_OFFSET, offset_seconds
 from telemetra.operators import temperature
+from telemetra.streaming.keyed import Order
+from telemetra.streaming.runner import append_stream, read_appended
 from telemetra.streaming.store import VersionedStore, order_type, version_of
 
 # The greatest event time seen so far, as epoch microseconds.
@@ -36,11 +48,6 @@ def _reading_schema(tie: str, kind: DataType) -> StructType:
                        StructField("temp", DoubleType())])
 
 
-CHAINS = StructType([StructField("id", StringType()), StructField("dt", DateType()),
-                     StructField("rsum", DoubleType()), StructField("rcount", LongType()),
-                     StructField("last_mean", DoubleType())])
-
-
 def _clock_value(store: VersionedStore, batch_id: int):
     row = store.latest_before("clock", batch_id, CLOCK).first()
     return row["max_micros"] if row else None
@@ -61,43 +68,86 @@ def _prior(rows: DataFrame, tie: str, clock) -> DataFrame:
     return rows.withColumn("prior_max_ts", F.greatest("_in_batch", carried)).drop("_in_batch")
 
 
-def continue_chains(released: DataFrame, chains: DataFrame, tie: str) -> tuple[DataFrame, DataFrame]:
-    """Running means and baselines of released readings, continuing stored
-    per-sensor state; returns ``(rows, new_chains)``."""
-    real = released.select(tie, "id", "ts", "dt", "temp", F.lit(0).alias("_seed"),
-                           F.lit(0).cast("long").alias("_n0"))
-    seeds = chains.select(F.lit(None).cast(released.schema[tie].dataType).alias(tie), "id", F.lit(None).cast("timestamp").alias("ts"),
-                          "dt", F.col("rsum").alias("temp"), F.lit(1).alias("_seed"),
-                          F.col("rcount").alias("_n0"))
-    u = real.unionByName(seeds)
-    w = Window.partitionBy("id", "dt").orderBy(F.col("_seed").desc(), "ts", tie)
-    frame = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    u = u.select("*", F.sum("temp").over(frame).alias("rsum"),
-                 F.sum(F.col("_n0") + 1 - F.col("_seed")).over(frame).alias("rcount"),
-                 F.row_number().over(w).alias("_pos"))
-    u = u.withColumn("running_avg", F.col("rsum") / F.col("rcount").cast("double"))
-    u = u.withColumn("_prev_in_day", F.lag("running_avg").over(w))
-    ends = u.groupBy("id", "dt").agg(
-        F.max_by(F.struct("rsum", "rcount", "running_avg"), "_pos").alias("_last"))
-    wd = Window.partitionBy("id").orderBy("dt")
-    carried = ends.select("id", "dt", F.lag("_last.running_avg").over(wd).alias("_carry"))
-    rows = (u.where(F.col("_seed") == 0).join(carried, ["id", "dt"], "left")
-            .withColumn("baseline", F.when(F.col("_pos") == 1, F.col("_carry"))
-                        .otherwise(F.col("_prev_in_day"))))
-    new_chains = (ends.groupBy("id").agg(F.max_by(F.struct("dt", "_last"), "dt").alias("s"))
-                  .select("id", F.col("s.dt").alias("dt"), F.col("s._last.rsum").alias("rsum"),
-                          F.col("s._last.rcount").alias("rcount"),
-                          F.col("s._last.running_avg").alias("last_mean")))
-    return rows.select(tie, "id", "ts", "dt", "temp", "running_avg", "baseline"), new_chains
+class _DayChains(StatefulProcessor):
+    """Holds a sensor's readings until their turn, then continues its running mean."""
+
+    def __init__(self, order: Order) -> None:
+        self.columns = [*order.names, "micros", "day", "temp"]
+        self.turn = ["micros", *order.names]
+        self.schema = f"{order.schema()}, micros long, day int, temp double"
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.waiting = handle.getListState("waiting", self.schema)
+        self.chain = handle.getValueState("chain", "day int, total double, readings long")
+
+    def _hold(self, rows: pd.DataFrame) -> list[tuple]:
+        """``rows`` as state, and a timer for the first of them."""
+        if len(rows):
+            self.handle.registerTimer(int(-(-rows["micros"].min() // 1000)))
+        return [tuple(row) for row in rows.astype(object).itertuples(index=False)]
+
+    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: TimerValues) -> Iterator[pd.DataFrame]:
+        for part in rows:
+            self.waiting.appendList(self._hold(part[self.columns]))
+        return iter(())
+
+    def handleExpiredTimer(self, key: tuple, timerValues: TimerValues,
+                           expiredTimerInfo: ExpiredTimerInfo) -> Iterator[pd.DataFrame]:
+        held = pd.DataFrame(list(self.waiting.get()), columns=self.columns)
+        ready = held["micros"] <= timerValues.getCurrentWatermarkInMs() * 1000
+        if not ready.any():  # an earlier timer of the same batch released them
+            return
+        self.waiting.clear()
+        if not ready.all():
+            self.waiting.appendList(self._hold(held[~ready]))
+        out = held[ready].sort_values(self.turn, kind="stable", ignore_index=True)
+        day, total, readings = self.chain.get() or (None, 0.0, 0)
+        means = [total / readings if readings else np.nan]
+        out["first"] = not readings
+        out.loc[1:, "first"] = False
+        for this, temps in out.groupby("day", sort=False)["temp"]:
+            if this != day:
+                day, total, readings = int(this), 0.0, 0
+            sums = np.cumsum(np.append(total, temps))[1:]  # one by one, from the left
+            means.extend(sums / np.arange(readings + 1, readings + 1 + len(sums)))
+            total, readings = float(sums[-1]), readings + len(sums)
+        self.chain.update((day, total, readings))
+        yield out.assign(id=key[0], running_avg=means[1:], baseline=means[:-1])
+
+
+def running_means(on_time: DataFrame, tie: str = "seq", delay_seconds: int = 5,
+                  threshold: float = temperature.THRESHOLD) -> DataFrame:
+    """On-time readings with ``running_avg``, ``baseline`` and ``direction``, as a stream.
+
+    ``on_time`` is a stream without late readings; a row without a temperature
+    only moves the event time on. Start the query within
+    :func:`telemetra.streaming.keyed.state_store`.
+    """
+    order = Order(on_time, tie)
+    timed = on_time.withWatermark("ts", f"{delay_seconds * 1000 + 1} milliseconds")
+    # naming the event time keeps the filter behind the watermark, which needs all rows
+    rows = timed.where("temp IS NOT NULL OR ts IS NULL").select(
+        "id", *order.flat(), F.unix_micros("ts").alias("micros"), F.unix_date("dt").alias("day"), "temp", "ts")
+    out = rows.groupBy("id").transformWithStateInPandas(
+        _DayChains(order), f"id string, {order.schema()}, micros long, day int, temp double, first boolean, "
+                           "running_avg double, baseline double", "Append", "EventTime")
+    # pandas gives a NaN back as null; only a sensor's first reading has no baseline
+    real = {c: F.coalesce(c, F.lit(float("nan"))) for c in ("temp", "running_avg", "baseline")}
+    return out.select(
+        order.whole().alias(tie), "id", F.timestamp_micros("micros").alias("ts"),
+        F.date_from_unix_date("day").alias("dt"), real["temp"].alias("temp"),
+        real["running_avg"].alias("running_avg"), F.when(~F.col("first"), real["baseline"]).alias("baseline"),
+    ).withColumn("direction", temperature.direction(threshold=threshold))
 
 
 class TemperatureStream:
-    """``foreachBatch`` operator: drops late readings, holds on-time ones for
-    the delay, releases them with running mean, baseline and direction.
+    """Drops late readings, holds the others for the delay and releases them with their means.
 
-    Outputs (append-only, one version per batch): ``released`` (every
-    released reading with ``running_avg``, ``baseline`` and ``direction``)
-    and ``late`` (dropped readings with the event time they trailed).
+    ``process`` is the first query's ``foreachBatch`` function; ``release``
+    starts the second query. Results, appended to and never rewritten:
+    ``released`` (readings with ``running_avg``, ``baseline`` and
+    ``direction``) and ``late`` (dropped ones with the event time they trailed).
     """
 
     def __init__(self, spark: SparkSession, state_dir: str, tie: str = "seq",
@@ -106,70 +156,68 @@ class TemperatureStream:
         self.tie = tie
         self.delay = delay_seconds
         self.threshold = threshold
-        self._keep_order(self.store.order_type("released", tie))
-
-    def _keep_order(self, kind: DataType) -> None:
-        tie = self.tie
-        self.reading = _reading_schema(tie, kind)
-        self.released_schema = StructType(self.reading.fields + [
+        self.results = f"{self.store.root}/released"
+
+    def schemas(self, kind: DataType | None = None) -> tuple[StructType, StructType, StructType]:
+        """Columns of readings on time, late ones and released ones."""
+        kind = kind or self.store.order_type("on_time", self.tie)
+        reading = _reading_schema(self.tie, kind)
+        late = StructType([reading[self.tie], reading["id"], reading["ts"],
+                           StructField("prior_max_ts", TimestampType())])
+        return reading, late, StructType(reading.fields + [
             StructField("running_avg", DoubleType()), StructField("baseline", DoubleType()),
             StructField("direction", StringType())])
-        self.late_schema = StructType([StructField(tie, kind), StructField("id", StringType()),
-                                       StructField("ts", TimestampType()),
-                                       StructField("prior_max_ts", TimestampType())])
 
-    def _done(self, batch_id: int) -> bool:
-        return all(self.store.has(n, batch_id) for n in ("released", "late", "pending", "chains", "clock"))
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        self._judge(batch, version_of(batch_id))
 
-    def process(self, batch: DataFrame, batch_id: int, final: bool = False) -> None:
-        batch_id = version_of(batch_id, final)
-        if self._done(batch_id):
+    def _judge(self, batch: DataFrame, version: int, final: bool = False) -> None:
+        s = self.store
+        if all(s.has(n, version) for n in ("on_time", "late", "clock")):
             return
-        tie, s = self.tie, self.store
-        self._keep_order(order_type(batch, tie))
-        rows = batch.select(tie, "id", "ts", "dt", "temp").where(F.col("temp").isNotNull()).persist()
-        clock = _clock_value(s, batch_id)
-        judged = _prior(rows, tie, clock).persist()
+        reading, late, _ = self.schemas(order_type(batch, self.tie))
+        rows = batch.select(*reading.fieldNames()).where(F.col("temp").isNotNull()).persist()
+        clock = _clock_value(s, version)
         try:
-            new_clock = advance_clock(rows, clock)
-            late = judged.where(temperature.is_late(self.delay)).select(tie, "id", "ts", "prior_max_ts")
-            on_time = judged.where(~temperature.is_late(self.delay)).select(tie, "id", "ts", "dt", "temp")
-            pending = s.latest_before("pending", batch_id, self.reading).unionByName(on_time)
-            if final or new_clock is None:
-                ready = F.lit(final)
-            else:
-                ready = F.unix_micros("ts") <= F.lit(new_clock - self.delay * 1_000_000)
-            released = pending.where(ready)
-            held = pending.where(~ready)
-            chains = s.latest_before("chains", batch_id, CHAINS)
-            out, new_chains = continue_chains(released, chains, tie)
-            out = out.withColumn("direction", temperature.direction(threshold=self.threshold))
-            s.commit("released", batch_id, out.select(*self.released_schema.fieldNames()))
-            s.commit("late", batch_id, late)
-            s.commit("pending", batch_id, held)
-            s.commit("chains", batch_id, new_chains)
-            s.commit("clock", batch_id, rows.sparkSession.createDataFrame([(new_clock,)], CLOCK))
+            judged = _prior(rows, self.tie, clock)
+            on_time = judged.where(~temperature.is_late(self.delay)).select(*reading.fieldNames())
+            clock = advance_clock(rows, clock)
+            if final and clock is not None:
+                # nothing up to the clock is waited for any longer
+                clock += self.delay * 1_000_000 + 1000
+                on_time = s.spark.range(1).select(*(
+                    (F.timestamp_micros(F.lit(clock)) if f.name == "ts" else F.lit(None)).cast(f.dataType).alias(f.name)
+                    for f in reading))
+            s.commit("on_time", version, on_time)
+            s.commit("late", version, judged.where(temperature.is_late(self.delay)).select(*late.fieldNames()))
+            s.commit("clock", version, s.spark.createDataFrame([(clock,)], CLOCK))
         finally:
-            judged.unpersist()
             rows.unpersist()
 
+    def release(self, available_now: bool = True) -> StreamingQuery | None:
+        """Start the second query; None while no batch has been judged."""
+        if not self.store.versions("on_time"):
+            return None
+        on_time = (self.store.spark.readStream.schema(self.schemas()[0])
+                   .parquet(f"{self.store.root}/on_time/*"))
+        means = running_means(on_time, self.tie, self.delay, self.threshold)
+        return append_stream(means, self.results, f"{self.store.root}/release-checkpoint", available_now)
+
     def last_batch(self) -> int | None:
         """The last micro-batch that was processed."""
         return max((v // 2 for v in self.store.versions("clock")), default=None)
 
     def flush(self) -> None:
-        """Release every held reading; batches may follow."""
+        """Release every held reading. Batches may follow; what they bring from before is late."""
         last = self.last_batch()
-        if last is None:
-            return
-        empty = self.store.spark.createDataFrame([], self.reading)
-        self.process(empty, last, final=True)
+        if last is not None:
+            self._judge(self.store.spark.createDataFrame([], self.schemas()[0]), version_of(last, final=True), final=True)
 
     def released(self) -> DataFrame:
-        return self.store.read_all("released", self.released_schema)
+        return read_appended(self.store.spark, self.results, self.schemas()[2])
 
     def late(self) -> DataFrame:
-        return self.store.read_all("late", self.late_schema)
+        return self.store.read_all("late", self.schemas()[1])
 
 
 OPEN_DAYS = StructType([StructField("dt", DateType()), StructField("readings", LongType()),

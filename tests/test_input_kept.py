@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from telemetra.functions.formatting import six_decimals
 from telemetra.operators import ingest
 from telemetra.plans import incremental, jobs
+from telemetra.streaming.runner import finish
 from telemetra.streaming.temperature import DailyAverageStream, TemperatureStream
 
 READING = "seq long, id string, ts timestamp, dt date, temp double"
@@ -33,6 +34,7 @@ def test_batches_after_a_flush_are_processed(spark, scratch_dir):
         operator.process(_batch(spark, (11, 2, 0, 24.0), (12, 2, 9, 26.0)), 1)
         operator.flush()
         operator.flush()
+    finish(stream.release())
     assert sorted(r.seq for r in stream.released().collect()) == [1, 2, 11, 12]
     assert {r.seq: r.baseline for r in stream.released().collect()}[11] == 21.0
     assert sorted((r.dt.day, r.avg_temp) for r in daily.emitted().collect()) == [(1, 21.0), (2, 25.0)]
