@@ -112,6 +112,12 @@ SELECT id, s.dt, readings, mean_temp, day_mean FROM s JOIN d ON d.dt = s.dt
 """
 
 
+# The same means as a stream gives them once all lines have arrived.
+LIVE_SENSOR_VIEW_SQL = "WITH l AS (" + catalog.PARSE_TEMPERATURE_LINES_SQL + """)
+SELECT id, dt, count(*) AS readings, avg(temp) AS mean_temp, max(ts) AS last_ts FROM l GROUP BY id, dt
+"""
+
+
 def temperature_job(spark: SparkSession, folder: str) -> DataFrame:
     """Raw temperature log in; alert lines and daily report out; a row for each line."""
     return jobs.temperature_job(tables.temp_lines(spark, folder), scratch_folder(spark, "temperature-job")).result
@@ -125,6 +131,15 @@ UNION ALL SELECT 'avg', dt, NULL, NULL, avg_temp, NULL, text FROM d
 """
 
 
+# Both outputs of the live job: alerts over lines on time, and each date's mean as it stood when it closed.
+TEMPERATURE_LIVE_JOB_SQL = "WITH al AS (" + catalog.TEMPERATURE_STREAM_JOB_SQL + """
+), d AS (""" + catalog.DAILY_REPORT_STREAM_JOB_SQL + """)
+SELECT 'alert' AS output, CAST(timezone('UTC', ts) + INTERVAL 8 HOUR AS DATE) AS dt, line_id, id,
+       temp AS value, baseline, text FROM al
+UNION ALL SELECT 'avg', dt, NULL, NULL, avg_temp, NULL, text FROM d
+"""
+
+
 def measurement_history_job(spark: SparkSession, folder: str) -> DataFrame:
     """One value per metric, sensor and second from both raw logs, applied day by day."""
     history = incremental.measurement_history(

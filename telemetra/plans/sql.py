@@ -35,10 +35,18 @@ FROM (SELECT id, dt, COUNT(*) AS readings, AVG(temp) AS mean_temp, SUM(temp) AS
 """
 
 
+# Each sensor's daily mean so far: what a stream can answer and revise.
+SENSOR_DAYS_SO_FAR = """
+SELECT id, dt, COUNT(*) AS readings, AVG(temp) AS mean_temp, MAX(ts) AS last_ts FROM temp_sensor GROUP BY id, dt
+"""
+
+
 def ask_log(lines: DataFrame, query: str = SENSOR_DAYS) -> DataFrame:
     """The answer to any SQL ``query`` over a raw temperature log.
 
-    Its valid lines are the view ``temp_sensor`` (id, temp, ts, dt).
+    Its valid lines are the view ``temp_sensor`` (id, temp, ts, dt). Where
+    ``lines`` is a stream, the answer is one as well, and ``query`` must be one
+    that a stream can answer, such as :data:`SENSOR_DAYS_SO_FAR`.
     """
     parse_temperature_lines(lines).select("id", "temp", "ts", "dt").createOrReplaceTempView(VIEW)
     return lines.sparkSession.sql(query)

@@ -23,21 +23,24 @@ def read_table_stream(spark: SparkSession, folder: str, schema: StructType,
 
 
 def start(stream: DataFrame, operator, checkpoint: str, available_now: bool = True,
-          processing_time: str | None = None) -> StreamingQuery:
+          processing_time: str | None = None, output_mode: str = "append") -> StreamingQuery:
     """Run ``operator.process`` on every micro-batch, with a checkpoint so a
     restarted query resumes after the last committed batch."""
-    writer = stream.writeStream.foreachBatch(operator.process).option("checkpointLocation", checkpoint)
+    writer = (stream.writeStream.foreachBatch(operator.process).option("checkpointLocation", checkpoint)
+              .outputMode(output_mode))
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+    with state_store(stream.sparkSession):
+        return writer.start()
 
 
-def run_available(stream: DataFrame, operator, checkpoint: str, end_of_input: bool = False) -> None:
+def run_available(stream: DataFrame, operator, checkpoint: str, end_of_input: bool = False,
+                  output_mode: str = "append") -> None:
     """Process everything available now; optionally treat it as the end of
     input and release what the operator still holds."""
-    finish(start(stream, operator, checkpoint))
+    finish(start(stream, operator, checkpoint, output_mode=output_mode))
     if end_of_input and hasattr(operator, "flush"):
         operator.flush()
     if hasattr(operator, "release"):

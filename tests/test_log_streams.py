@@ -80,7 +80,9 @@ def test_oil_log_stream_and_job_from_text_files(spark, scratch_dir):
     lines = with_arrival_order(scan_lines(spark, logs)).select("line_id", "path", "line_no", "line")
     stream = OilLogStream(spark, os.path.join(scratch_dir, "stream"))
     stream.process(lines.where("path = 'a.log'"), 0)
+    stream.release()
     stream.process(lines.where("path = 'b.log'"), 1)
+    stream.release()
     job = oil_alert_job(lines, os.path.join(scratch_dir, "job")).result
     for alerts in (stream.alerts(), job):
         assert sorted((r.occurrence, r.value) for r in alerts.collect()) == [(1, 20), (1, 30), (2, 30), (2, 40)]
