@@ -35,7 +35,8 @@ class LineIndex:
         places = vectors @ self.lines
         self.order = np.argsort(places, axis=0, kind="stable").T.astype(np.int32)
         self.places = np.sort(places, axis=0).T
-        self.start = float(np.sqrt((vectors ** 2).sum(axis=1)).mean()) / 16
+        # squares of very small numbers are zero; any radius above it will do for them
+        self.start = float(np.sqrt((vectors ** 2).sum(axis=1)).mean() or np.ptp(places)) / 16 or 1.0
 
     def search(self, own: int, query: np.ndarray, k: int) -> Iterator[tuple[int, float]]:
         """(id, distance) of the ``k`` nearest vectors with another id than ``own``."""

@@ -19,7 +19,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from telemetra.llm.columns import staged, text_of
@@ -61,13 +61,23 @@ def _fingerprints(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.
         prints = np.array([simhash(t.as_buffer().to_pybytes(), words) for t in batch["text"]],
                           dtype=np.uint64)
         yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], pa.array(prints.view(np.int64))], names=["doc_id", "fingerprint"])
+            [batch["doc_id"], batch["content"], pa.array(prints.view(np.int64))],
+            names=["doc_id", "content", "fingerprint"])
+
+
+def content() -> Column:
+    """A digest of a row's text."""
+    return F.xxhash64(text_of("text"))
 
 
 def fingerprints(docs: DataFrame, words: int = 4) -> DataFrame:
-    """(doc_id, fingerprint) of every row of ``docs``; null texts count as empty."""
-    texts = docs.select(F.col("doc_id").cast("long"), text_of("text").cast("binary").alias("text"))
-    return texts.mapInArrow(partial(_fingerprints, words=words), "doc_id long, fingerprint long")
+    """(doc_id, content, fingerprint) of every row of ``docs``; null texts count as empty.
+
+    ``content`` is a digest of the text, which tells rows with one doc_id apart.
+    """
+    texts = docs.select(F.col("doc_id").cast("long"), content().alias("content"),
+                        text_of("text").cast("binary").alias("text"))
+    return texts.mapInArrow(partial(_fingerprints, words=words), "doc_id long, content long, fingerprint long")
 
 
 def _near(one: np.ndarray | np.uint64, others: np.ndarray, bits: int) -> np.ndarray:
@@ -152,7 +162,7 @@ def near_links(prints: DataFrame, bits: int = 4) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, words: int = 4, bits: int = 4) -> DataFrame:
-    """(doc_id, fingerprint, component_id) of every row of ``docs``.
+    """(doc_id, content, fingerprint, component_id) of every row of ``docs``.
 
     ``component_id`` is the smallest doc_id that links of at most ``bits``
     differing bits reach. Equal fingerprints are one node, however many rows
@@ -164,15 +174,18 @@ def near_duplicates(docs: DataFrame, words: int = 4, bits: int = 4) -> DataFrame
     groups = components(near_links(nodes.where("id is not null"), bits))
     named = (nodes.join(groups, nodes["id"] == groups["node"], "left")
              .select("fingerprint", F.coalesce("component", "id").alias("component_id")))
-    return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return prints.join(named, "fingerprint").select("doc_id", "content", "fingerprint", "component_id")
 
 
 def deduplicate(docs: DataFrame, words: int = 4, bits: int = 4) -> DataFrame:
     """``docs`` with the document of the smallest doc_id of each group only.
 
-    Rows without a doc_id stay; of rows that repeat a kept doc_id one stays.
+    Rows without a doc_id stay. Of rows that share a kept doc_id, one of each
+    fingerprint stays, as their texts may have nothing in common.
     """
-    groups = near_duplicates(docs.where("doc_id is not null"), words, bits)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    named = docs.where("doc_id is not null").join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.select(docs.columns).union(docs.where("doc_id is null"))
+    named = docs.where("doc_id is not null")
+    kept = (near_duplicates(named, words, bits).where("doc_id = component_id")
+            .groupBy("doc_id", "fingerprint").agg(F.min("content").alias("_content")).drop("fingerprint"))
+    left = (named.withColumn("_content", content()).join(kept, ["doc_id", "_content"], "left_semi")
+            .dropDuplicates(["doc_id", "_content"]))
+    return left.select(docs.columns).union(docs.where("doc_id is null"))

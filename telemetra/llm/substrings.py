@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from telemetra.llm.columns import text_of
+from telemetra.llm.columns import mix, text_of
 
 #: Rounds of naming, and documents that are named together.
 ROUNDS, TOGETHER = 2, 128
@@ -38,12 +38,6 @@ NOWHERE = -(1 << 63)
 _GAPS = re.compile(rb"([\x20\x09-\x0D]+)")
 
 
-def _mix(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
-
-
 class Symbols:
     """A sequence of symbols, each with the first and last word it depends on."""
 
@@ -58,19 +52,19 @@ class Symbols:
         first, last = np.append(0, ends + 1), np.append(ends, len(self.names) - 1)
         length = (last - first + 1).astype(np.uint64)
         names = self.names[first]
-        self.names = np.where(length > 1, _mix(names + length), names)
+        self.names = np.where(length > 1, mix(names + length), names)
         self.low = self.low[np.maximum(first - 1, 0)]
         self.high = self.high[np.minimum(last + 1, len(self.high) - 1)]
 
     def name_pairs(self) -> None:
         """Replace each pair of a left and a right symbol by a name for both."""
         names, end = self.names, len(self.names) - 1
-        left = (_mix(names) & np.uint64(1)).astype(bool)
+        left = (mix(names) & np.uint64(1)).astype(bool)
         paired = np.append(left[:-1] & ~left[1:], False)
         kept = np.flatnonzero(~np.append(False, paired[:-1]))
         pair, left = paired[kept], left[kept]
         after = np.minimum(kept + 1, end)
-        self.names = np.where(pair, _mix(names[kept] * np.uint64(3) + _mix(names[after])), names[kept])
+        self.names = np.where(pair, mix(names[kept] * np.uint64(3) + mix(names[after])), names[kept])
         self.low = np.where(left, self.low[kept], self.low[np.maximum(kept - 1, 0)])
         self.high = np.where(left, self.high[after], self.high[kept])
 
@@ -95,7 +89,7 @@ class Windows:
         self.hashes = np.zeros(len(starts), np.uint64)
         for k in range(size):
             self.hashes = self.hashes * FACTOR + words[starts + k]
-        self.hashes = _mix(self.hashes)
+        self.hashes = mix(self.hashes)
         symbols = Symbols(words)
         for _ in range(ROUNDS):
             symbols.name_runs()
@@ -113,7 +107,7 @@ class Windows:
         sums = np.append(np.uint64(0), np.cumsum(words * powers))
         back = np.cumprod(np.full(count, INVERSE)) * FACTOR
         spans = (sums[symbols.high + 1] - sums[symbols.low]) * back[symbols.low]
-        ranks = _mix(symbols.names + _mix(spans))
+        ranks = mix(symbols.names + mix(spans))
         below = np.cumsum(np.bincount(symbols.low + 1, minlength=count + 1))
         within = np.cumsum(np.bincount(symbols.high, minlength=count))
         first, last = below[starts], within[starts + self.size - 1]
@@ -125,6 +119,11 @@ class Windows:
         return np.where(first < last, chosen, ~self.hashes)
 
 
+def _mark(text: bytes) -> int:
+    """Tells texts that share a doc_id apart, in the upper half of a place."""
+    return xxhash.xxh32_intdigest(text) >> 1 << 32
+
+
 def _groups(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     return (batch.slice(i, TOGETHER) for i in range(0, batch.num_rows, TOGETHER))
 
@@ -147,7 +146,8 @@ def _name(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBat
 def _compare(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """The windows that lie under symbols shared with other documents."""
     for part in (part for batch in batches for part in _groups(batch)):
-        windows = Windows(part["text"].to_pylist(), size)
+        texts = part["text"].to_pylist()
+        windows, marks = Windows(texts, size), np.array([_mark(text) for text in texts])
         shared = part["shared"]
         lists = np.split(shared.flatten().to_numpy(zero_copy_only=False).view(np.uint64),
                          np.cumsum(shared.value_lengths().to_numpy())[:-1])
@@ -155,9 +155,9 @@ def _compare(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Record
         under = np.concatenate([np.isin(windows.symbols[a:b], own)
                                 for a, b, own in zip(bounds, bounds[1:], lists)])
         ids = part["doc_id"].to_numpy(zero_copy_only=False)
-        both = _mix(windows.symbols[under]) ^ windows.hashes[under]
+        both = mix(windows.symbols[under]) ^ windows.hashes[under]
         yield _table(window=both.view(np.int64), doc_id=ids[windows.doc[under]],
-                     at=windows.at[under].astype(np.int32))
+                     at=windows.at[under] + marks[windows.doc[under]])
 
 
 def _cut(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -166,7 +166,8 @@ def _cut(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatc
         rows = []
         for text, covered in zip(batch["text"].to_pylist(), batch["covered"]):
             words = text.split()
-            starts = covered.values.to_numpy() if covered.is_valid else ()
+            starts = covered.values.to_numpy() - _mark(text) if covered.is_valid else np.empty(0, np.int64)
+            starts = starts[(starts >= 0) & (starts <= len(words) - size)]
             if len(starts):
                 ends = np.zeros(len(words) + 1, np.int64)
                 np.add.at(ends, starts, 1)
@@ -212,7 +213,7 @@ def remove_repeats(docs: DataFrame, size: int = 13) -> DataFrame:
               .where("first < last").groupBy("doc_id").agg(F.collect_set("symbol").alias("shared")))
     # both joins take the same columns of the texts, so one shuffle of them serves both
     windows = (texts.join(shared.hint("shuffle_hash"), "doc_id").select("row", "doc_id", "text", "shared")
-               .mapInArrow(partial(_compare, size=size), "window long, doc_id long, at int"))
+               .mapInArrow(partial(_compare, size=size), "window long, doc_id long, at long"))
     equal = Window.partitionBy("window")
     covered = (windows.withColumn("first", F.min("doc_id").over(equal)).where("first < doc_id")
                .groupBy("doc_id").agg(F.collect_set("at").alias("covered")))
