@@ -21,16 +21,38 @@ from pyspark.sql.types import StructType, TimestampType
 DEFAULT_ROWS_PER_BLOCK = 1_000_000
 
 
+# Ranges whose bounds come from quantiles; more blocks than that cut each range evenly.
+MOST_RANGES = 256
+
+
 @dataclass(frozen=True)
 class BlockSpec:
-    """Cuts an integer order value into ``floor((v - origin) / width)``."""
+    """Cuts an integer order value into ranges, and each of them into ``pieces`` of equal width.
+
+    ``starts`` has the least value of each range, and ``end`` the greatest of all.
+    """
 
-    origin: int
-    width: int
-    blocks: int
+    starts: tuple[int, ...]
+    end: int
+    pieces: int = 1
+
+    @property
+    def blocks(self) -> int:
+        return len(self.starts) * self.pieces
 
     def of(self, value: Column) -> Column:
-        return F.floor((value - F.lit(self.origin)) / F.lit(self.width)).cast("long")
+        """The number of a value's block, found by halving the ranges; it never falls as values rise."""
+        ends = (*self.starts[1:], self.end + 1)
+
+        def within(low: int, high: int) -> Column:
+            if high - low > 1:
+                middle = (low + high) // 2
+                return F.when(value < self.starts[middle], within(low, middle)).otherwise(within(middle, high))
+            width = max(1, math.ceil((ends[low] - self.starts[low]) / self.pieces))
+            piece = F.floor((value - F.lit(self.starts[low])) / F.lit(width)).cast("long") if self.pieces > 1 else 0
+            return F.lit(low * self.pieces).cast("long") + piece
+
+        return F.when(value.isNotNull(), within(0, len(self.starts)))
 
 
 def order_value(df: DataFrame, order: str) -> Column:
@@ -45,18 +67,22 @@ def order_value(df: DataFrame, order: str) -> Column:
 def plan_blocks(df: DataFrame, value: Column, rows: int | None = None,
                 rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
                 fanout: int = 1) -> BlockSpec:
-    """Choose block boundaries from the range and size of ``value``.
+    """Choose block boundaries so that blocks hold about equally many rows.
 
-    One small aggregate (min, max, count) runs here; its single-row result is
-    the only thing brought to the driver. ``fanout`` counts output rows per
-    input row (e.g. three metrics per oil reading).
+    Small aggregates run here, and their single rows are the only thing
+    brought to the driver. Bounds are approximate quantiles of ``value``, so a
+    stray value far from the others or a gap doesn't crowd the rest into one
+    block. ``fanout`` counts output rows per input row (e.g. three metrics per
+    oil reading).
     """
     stats = df.agg(F.min(value).alias("lo"), F.max(value).alias("hi"),
                    F.count(F.lit(1)).alias("n")).first()
     lo, hi, n = stats["lo"], stats["hi"], stats["n"]
     if lo is None:
-        return BlockSpec(0, 1, 1)
-    total = (rows if rows is not None else n) * fanout
-    blocks = max(1, math.ceil(total / max(1, rows_per_block)))
-    width = max(1, math.ceil((int(hi) - int(lo) + 1) / blocks))
-    return BlockSpec(int(lo), width, blocks)
+        return BlockSpec((0,), 0)
+    blocks = math.ceil((rows if rows is not None else n) * fanout / max(1, rows_per_block))
+    ranges = min(blocks, MOST_RANGES)
+    if ranges <= 1:
+        return BlockSpec((int(lo),), int(hi))
+    cuts = df.agg(F.percentile_approx(value, [i / ranges for i in range(1, ranges)], 40 * MOST_RANGES)).first()[0]
+    return BlockSpec(tuple(sorted({int(lo), *map(int, cuts)})), int(hi), math.ceil(blocks / ranges))

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import math
 
-from telemetra.operators import oil, temperature
+import pytest
+from pyspark.sql import functions as F
+
+from telemetra.operators import blocks, oil, temperature
 from telemetra.sources import tables
 from tests import models
 from tests.oracle import assert_same_rows, spark_frame
@@ -65,3 +68,16 @@ def test_wide_lag_equals_long_lag_for_any_block_size(spark, tiny_dir):
         assert_same_rows(oil.with_previous_two(df, rows_per_block=rows_per_block), long, rel=0)
     event = spark_frame(oil.previous_two(oil.sequences(df), order=("ts", "seq"), rows_per_block=10**9))
     assert_same_rows(oil.with_previous_two(df, order=("ts", "seq"), rows_per_block=11), event, rel=0)
+
+
+@pytest.mark.parametrize("most_ranges", [256, 5])
+def test_a_stray_value_leaves_blocks_about_equal(spark, monkeypatch, most_ranges):
+    """Order values made up for the test: one from 1970, then a steady feed with a gap."""
+    monkeypatch.setattr(blocks, "MOST_RANGES", most_ranges)
+    moment = F.col("id") + F.when(F.col("id") < 5000, 1_700_000_000).otherwise(1_800_000_000)
+    feed = spark.range(10_000).select(F.when(F.col("id") > 0, moment).otherwise(0).alias("seq"))
+    spec = blocks.plan_blocks(feed, F.col("seq"), rows_per_block=500)
+    sizes = feed.groupBy(spec.of(F.col("seq")).alias("block")).agg(
+        F.count("*").alias("n"), F.min("seq").alias("lo"), F.max("seq").alias("hi")).orderBy("block").collect()
+    assert all(a.hi < b.lo for a, b in zip(sizes, sizes[1:]))
+    assert max(r.n for r in sizes) <= (600 if most_ranges == 256 else 2500)
