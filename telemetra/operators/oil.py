@@ -54,10 +54,12 @@ def sequences(df: DataFrame, metrics=METRICS, tie: str = "seq") -> DataFrame:
 
 def previous_two(seq_df: DataFrame, order=("seq",), tie: str = "seq",
                  rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
-                 blocks: BlockSpec | None = None) -> DataFrame:
+                 blocks: BlockSpec | None = None, place: str | None = None) -> DataFrame:
     """Add, per ``(id, metric)`` in ``order``: ``prev_value``, ``prev_<tie>``,
     ``prev_ts`` of the reading before and ``prev2_value`` of the one before that.
 
+    A column named by ``place`` gets the reading's position among them, from 1.
+
     ``order`` must start with an integer, a time or a struct that starts with one; copies of one row
     are interchangeable, so ties between them need no breaking.
     """
@@ -73,7 +75,8 @@ def previous_two(seq_df: DataFrame, order=("seq",), tie: str = "seq",
         return seq_df.select(
             *seq_df.columns, prev.getField("v").alias("prev_value"),
             prev.getField("s").alias(f"prev_{tie}"), prev.getField("t").alias("prev_ts"),
-            F.lag("value", 2).over(w).alias("prev2_value"))
+            F.lag("value", 2).over(w).alias("prev2_value"),
+            *([F.row_number().over(w).cast("long").alias(place)] if place else []))
     rows = seq_df.withColumn("_blk", spec.of(order_value(seq_df, order[0])))
     w = Window.partitionBy(*keys, "_blk").orderBy(*order)
     rows = rows.select(
@@ -96,6 +99,7 @@ def previous_two(seq_df: DataFrame, order=("seq",), tie: str = "seq",
         F.lag("_last", 1).over(wb).alias("_in1"),
         F.when(F.lag("_n", 1).over(wb) >= 2, F.lag("_second", 1).over(wb).getField("v"))
          .otherwise(F.lag("_last", 2).over(wb).getField("v")).alias("_in2v"),
+        (F.sum("_n").over(wb) - F.col("_n")).alias("_before"),
     )
     out = rows.join(entry, [*keys, "_blk"], "left")
     pos = F.col("_pos")
@@ -109,6 +113,7 @@ def previous_two(seq_df: DataFrame, order=("seq",), tie: str = "seq",
         prev.getField("s").alias(f"prev_{tie}"),
         prev.getField("t").alias("prev_ts"),
         prev2.alias("prev2_value"),
+        *([(F.col("_before") + pos).alias(place)] if place else []),
     )
 
 

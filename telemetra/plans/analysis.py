@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemetra.operators import oil, silence, temperature
+from telemetra.operators import incidents, oil, silence, temperature
 from telemetra.plans import catalog, incremental, jobs, sql
 from telemetra.session import scratch_folder, staged
 from telemetra.sources import tables
@@ -78,6 +78,28 @@ SELECT DISTINCT d.seq, direction, status, id, ts, temp, late FROM d JOIN timed O
 """
 
 
+def alert_incident_job(spark: SparkSession, folder: str) -> DataFrame:
+    """When sensors of both feeds left their norm, for how long, and how far."""
+    return incidents.incidents(tables.temp_readings(spark, folder), tables.oil_readings(spark, folder))
+
+
+ALERT_INCIDENT_JOB_SQL = "WITH" + _IN_ORDER.format(source="temp_readings") + "," + catalog.OIL_SEQ_BODY.replace(
+    "{source}", "oil_readings").replace("{order}", "seq").replace("u AS (", "ou AS (").replace(
+    "FROM u ", "FROM ou ").replace("), m AS (", "), rises AS (") + """, alerting AS (
+  SELECT 'temperature' AS metric, id, direction, seq, ts, temp AS value, pos FROM a WHERE direction IS NOT NULL
+  UNION ALL
+  SELECT metric, id, 'high', seq, ts, value, pos FROM p
+  WHERE (metric, id, pos) IN (SELECT (metric, id, pos) FROM rises UNION SELECT (metric, id, pos - 1) FROM rises)
+), runs AS (
+  SELECT *, pos - row_number() OVER (PARTITION BY metric, id, direction ORDER BY pos) AS run FROM alerting
+)
+SELECT metric, id, direction, arg_min(seq, pos) AS first_seq, arg_min(ts, pos) AS start_ts,
+       arg_max(seq, pos) AS last_seq, arg_max(ts, pos) AS end_ts, count(*) AS readings,
+       min(value) AS min_value, max(value) AS max_value
+FROM runs GROUP BY metric, id, direction, run
+"""
+
+
 def reporting_gaps(spark: SparkSession, folder: str, hours: int = 24) -> DataFrame:
     """Silences of more than ``hours`` of temperature and oil sensors."""
     feeds = [tables.temp_readings(spark, folder).select(F.lit("temperature").alias("feed"), "id", "ts"),

@@ -16,6 +16,7 @@ import datetime as _dt
 import hashlib
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,17 +50,15 @@ def input_key(df: DataFrame, job: str) -> str:
     """A key for one run of ``job`` over the files behind ``df``.
 
     It covers their paths, sizes and modification times, so other or changed
-    files make another run. A table without files is keyed by its rows.
+    files make another run. Spark reads these beside the rows and digests them. A
+    table that isn't read from files as they are is keyed by its rows.
     """
-    files = []
-    for name in sorted(df.inputFiles()):
-        fs, path = _fs(df.sparkSession, name)
-        status = fs.getFileStatus(path)
-        files.append(f"{name}\x1e{status.getLen()}\x1e{status.getModificationTime()}")
-    if not files:
-        row = F.xxhash64(*(F.col(c) for c in df.columns))
-        files = [str(tuple(df.agg(F.count("*"), F.bit_xor(row)).first()))]
-    return run_key_of(job, *files)
+    try:
+        parts = df.select(*(f"_metadata.{c}" for c in ("file_path", "file_size", "file_modification_time"))).distinct()
+    except AnalysisException:
+        parts = df
+    row = F.xxhash64(*(F.col(c) for c in parts.columns))
+    return run_key_of(job, str(tuple(parts.agg(F.count("*"), F.bit_xor(row)).first())))
 
 
 def committed_run(spark: SparkSession, out_dir: str, run_key: str) -> str | None:
