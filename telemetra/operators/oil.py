@@ -121,6 +121,31 @@ def _lag_ignoring_nulls(column: str, offset: int) -> Column:
     return F.expr(f"lag(`{column}`, {offset}) IGNORE NULLS")
 
 
+def _with_entries(df: DataFrame, metrics, order, tie: str) -> tuple[list[str], DataFrame]:
+    """Readings with a struct ``_e_m`` (tie value, ts and value) for each metric ``m`` that they carry."""
+    base = [tie, "id", "ts"] + [c for c in order if c not in (tie, "id", "ts")]
+    rows = df.select(*base, *[F.col(m).cast("double").alias(m) for m in metrics])
+    return base, rows.select("*", *[
+        F.when(F.col(m).isNotNull(), F.struct(F.col(tie).alias("s"), F.col("ts").alias("t"),
+                                               F.col(m).alias("v"))).alias(f"_e_{m}")
+        for m in metrics])
+
+
+def _within_blocks(rows: DataFrame, metrics, order, spec: BlockSpec) -> DataFrame:
+    """Lags of each metric within a sensor's block, with the place and number of its entries there."""
+    rows = rows.withColumn("_blk", spec.of(order_value(rows, order[0])))
+    w = Window.partitionBy("id", "_blk").orderBy(*order)
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = Window.partitionBy("id", "_blk")
+    cols = [F.row_number().over(w).alias("_pos")]
+    for m in metrics:
+        cols += [_lag_ignoring_nulls(f"_e_{m}", 1).over(w).alias(f"_p1_{m}"),
+                 _lag_ignoring_nulls(m, 2).over(w).alias(f"_p2_{m}"),
+                 F.count(m).over(upto).alias(f"_rc_{m}"),
+                 F.count(m).over(whole).alias(f"_cnt_{m}")]
+    return rows.select("*", *cols)
+
+
 def previous_two_wide(df: DataFrame, metrics=METRICS, order=("seq",), tie: str = "seq",
                       rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
                       blocks: BlockSpec | None = None) -> DataFrame:
@@ -136,12 +161,7 @@ def previous_two_wide(df: DataFrame, metrics=METRICS, order=("seq",), tie: str =
     order = list(order)
     spec = blocks or plan_blocks(df, order_value(df, order[0]), rows_per_block=rows_per_block,
                                  fanout=len(metrics))
-    base = [tie, "id", "ts"] + [c for c in order if c not in (tie, "id", "ts")]
-    rows = df.select(*base, *[F.col(m).cast("double").alias(m) for m in metrics])
-    rows = rows.select("*", *[
-        F.when(F.col(m).isNotNull(), F.struct(F.col(tie).alias("s"), F.col("ts").alias("t"),
-                                               F.col(m).alias("v"))).alias(f"_e_{m}")
-        for m in metrics])
+    base, rows = _with_entries(df, metrics, order, tie)
     if spec.blocks == 1:
         # The whole input is within one block's size: a plain window per sensor.
         w = Window.partitionBy("id").orderBy(*order)
@@ -151,17 +171,7 @@ def previous_two_wide(df: DataFrame, metrics=METRICS, order=("seq",), tie: str =
                      _lag_ignoring_nulls(m, 2).over(w).alias(f"_prev2_{m}")]
         return rows.select(*base, *metrics, *lags)
 
-    rows = rows.withColumn("_blk", spec.of(order_value(rows, order[0])))
-    w = Window.partitionBy("id", "_blk").orderBy(*order)
-    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy("id", "_blk")
-    cols = [F.row_number().over(w).alias("_pos")]
-    for m in metrics:
-        cols += [_lag_ignoring_nulls(f"_e_{m}", 1).over(w).alias(f"_p1_{m}"),
-                 _lag_ignoring_nulls(m, 2).over(w).alias(f"_p2_{m}"),
-                 F.count(m).over(upto).alias(f"_rc_{m}"),
-                 F.count(m).over(whole).alias(f"_cnt_{m}")]
-    rows = rows.select("*", *cols)
+    rows = _within_blocks(rows, metrics, order, spec)
     # Per block and metric: the last two readings carrying the metric.
     aggs = []
     for m in metrics:
@@ -251,6 +261,35 @@ def expand_pairs(matches: DataFrame, tie: str = "seq") -> DataFrame:
         F.col("_t").alias("ts"), F.col("_v").alias("value"), "baseline")
 
 
+def rising_readings(df: DataFrame, metrics=METRICS, ratio: float = RATIO, order=("seq",), tie: str = "seq",
+                    rows_per_block: int = DEFAULT_ROWS_PER_BLOCK, blocks: BlockSpec | None = None) -> DataFrame:
+    """The sustained rises of ``df``, in one pass over its readings.
+
+    A block decides all readings but its first two of each metric. Only rises
+    and the entries at either end of a block go on, and over those few a block's
+    first two find the last two before them.
+    """
+    metrics, order = _check_metrics(metrics), list(order)
+    spec = blocks or plan_blocks(df, order_value(df, order[0]), rows_per_block=rows_per_block, fanout=len(metrics))
+    if spec.blocks == 1:
+        return sustained_rises(with_previous_two(df, metrics, order, tie, blocks=spec), ratio, tie)
+    _, rows = _with_entries(df, metrics, order, tie)
+    found = _within_blocks(rows, metrics, order, spec).select("id", "_blk", F.inline(F.array(*(
+        F.struct(F.lit(m).alias("metric"), F.col(f"_e_{m}").alias("own"), F.col(f"_p1_{m}").alias("prev"),
+                 F.col(f"_p2_{m}").alias("prev2_value"), F.col(f"_rc_{m}").alias("place"),
+                 F.col(f"_cnt_{m}").alias("of")) for m in metrics)))).where("own IS NOT NULL")
+    found = found.withColumns({"value": F.col("own.v"), "prev_value": F.col("prev.v")})
+    few = found.where((F.col("place") <= 2) | (F.col("place") >= F.col("of") - 1) | is_sustained_rise(ratio=ratio))
+    w = Window.partitionBy("id", "metric").orderBy("_blk", "place")
+    across = few.select(
+        "id", "metric", "own", F.when(F.col("place") == 1, F.lag("own").over(w)).otherwise(F.col("prev")).alias("prev"),
+        F.when(F.col("place") <= 2, F.lag("value", 2).over(w)).otherwise(F.col("prev2_value")).alias("prev2_value"))
+    return sustained_rises(across.select(
+        "id", "metric", F.col("own.s").alias(tie), F.col("own.t").alias("ts"), F.col("own.v").alias("value"),
+        F.col("prev.s").alias(f"prev_{tie}"), F.col("prev.t").alias("prev_ts"), F.col("prev.v").alias("prev_value"),
+        "prev2_value"), ratio, tie)
+
+
 def oil_alerts(df: DataFrame, metrics=METRICS, ratio: float = RATIO, order=("seq",),
                tie: str = "seq", rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
                blocks: BlockSpec | None = None) -> DataFrame:
@@ -260,8 +299,7 @@ def oil_alerts(df: DataFrame, metrics=METRICS, ratio: float = RATIO, order=("seq
     Block bounds come from the order column of ``df`` (one cheap aggregate)
     unless ``blocks`` is given, e.g. planned on a raw source before parsing.
     """
-    prev = with_previous_two(df, metrics, order, tie, rows_per_block, blocks)
-    return expand_pairs(sustained_rises(prev, ratio, tie), tie)
+    return expand_pairs(rising_readings(df, metrics, ratio, order, tie, rows_per_block, blocks), tie)
 
 
 def threshold_sweep(prev_df: DataFrame, ratios, metrics=METRICS) -> DataFrame:

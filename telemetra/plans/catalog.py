@@ -10,8 +10,10 @@ dialect over views named after the tables; the tests run both and compare.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from telemetra.operators import ingest, oil, reports, temperature
 from telemetra.session import scratch_folder, staged
@@ -151,19 +153,25 @@ FROM temp_readings WHERE temp IS NOT NULL GROUP BY id, dt
 """
 
 
-def _upserted(spark: SparkSession, purpose: str, updates: DataFrame, keys) -> DataFrame:
+def _upserted(spark: SparkSession, purpose: str, readings: DataFrame,
+              state: Callable[[DataFrame], DataFrame], keys: list[str]) -> DataFrame:
+    """A state table after two deliveries: the first half of a feed, then what sensors with later readings bring."""
     from telemetra.operators.state import upsert
     from telemetra.session import scratch_folder
     from telemetra.streaming.store import VersionedStore
 
     store = VersionedStore(spark, scratch_folder(spark, purpose))
-    return upsert(store, "state", 0, updates, keys)
+    middle = readings.agg(F.percentile_approx("seq", 0.5)).first()[0]
+    later = F.col("seq") > F.lit(middle)
+    upsert(store, "state", 0, state(readings.where(~later)), keys)
+    heard = readings.where(later).select("id").distinct()
+    return upsert(store, "state", 1, state(readings.join(heard, "id", "left_semi")), keys)
 
 
 def sensor_state_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Per sensor: latest day, its count and running mean, last ts and seq,
     upserted into a state table keyed by sensor."""
-    return _upserted(spark, "sensor_state", temperature.sensor_state(_temp(spark, folder)), ["id"])
+    return _upserted(spark, "sensor_state", _temp(spark, folder), temperature.sensor_state, ["id"])
 
 
 SENSOR_STATE_SNAPSHOT_SQL = """
@@ -265,7 +273,7 @@ PREVIOUS_TWO_READINGS_SQL = (_OIL_SEQ_SQL.format(order="seq")
 
 def sustained_rise_matches(spark: SparkSession, folder: str) -> DataFrame:
     """Readings where this and the previous both exceed the one before by 10%."""
-    return oil.sustained_rises(oil.with_previous_two(_oil(spark, folder)))
+    return oil.rising_readings(_oil(spark, folder))
 
 
 SUSTAINED_RISE_MATCHES_SQL = (_OIL_SEQ_SQL.format(order="seq")
@@ -291,7 +299,7 @@ OIL_ALERTS_EVENT_ORDER_SQL = _OIL_SEQ_SQL.format(order="ts, seq") + _OIL_PAIRS_S
 
 def oil_alert_counts_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Matches and sensors per local date and metric."""
-    matches = oil.sustained_rises(oil.with_previous_two(_oil(spark, folder)))
+    matches = oil.rising_readings(_oil(spark, folder))
     return oil.alert_counts_by_day(matches)
 
 
@@ -303,8 +311,8 @@ OIL_ALERT_COUNTS_BY_DAY_SQL = (_OIL_SEQ_SQL.format(order="seq")
 def oil_sensor_state(spark: SparkSession, folder: str) -> DataFrame:
     """Per sensor and metric: last two readings and count, upserted into a
     state table keyed by (id, metric)."""
-    state = oil.sensor_state(oil.with_previous_two(_oil(spark, folder)))
-    return _upserted(spark, "oil_sensor_state", state, ["id", "metric"])
+    return _upserted(spark, "oil_sensor_state", _oil(spark, folder),
+                     lambda readings: oil.sensor_state(oil.with_previous_two(readings)), ["id", "metric"])
 
 
 OIL_SENSOR_STATE_SQL = (_OIL_SEQ_SQL.format(order="seq") + """

@@ -87,7 +87,7 @@ class TemperatureAlertMerge:
         if self.store.has(name, batch_id):
             return
         target = f"{self.root}/{name}/{self.store.version_name(batch_id)}"
-        staging = f"{self.root}/_staging/{name}-{batch_id}-{_dt.datetime.now().timestamp():.0f}"
+        staging = f"{self.root}/_staging/{name}-{batch_id}-{uuid.uuid4().hex[:8]}"
         df.write.partitionBy("dt").parquet(staging)
         fs, jpath = self.store._fs, self.store._Path
         fs.mkdirs(jpath(target).getParent())

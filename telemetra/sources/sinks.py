@@ -6,8 +6,8 @@ where the hour is the processing time of the run (the report's hourly
 buckets). The rename is the commit: a rerun of the same ``run_key`` finds it
 and writes nothing, and a run that stops before it leaves nothing visible, so
 output is never lost or repeated. File system calls go through Hadoop's
-``FileSystem`` API, so the same code works on local disks, HDFS and object
-stores.
+``FileSystem`` API, so the same code works on local disks and HDFS. A
+store that renames a folder file by file, as object stores do, can't commit this way.
 """
 
 from __future__ import annotations

@@ -5,7 +5,8 @@ commits its own state and output as new versions: each written to a fresh
 staging folder and made visible by one directory rename. A batch that is run
 again after a failure finds its committed versions and skips them, so state
 and output change exactly once per batch, and a restarted query resumes from
-the last committed batch. All paths go through Hadoop's ``FileSystem``.
+the last committed batch. All paths go through Hadoop's ``FileSystem``, which
+must rename a folder in one step, as HDFS does.
 """
 
 from __future__ import annotations

@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from telemetra.operators import blocks, oil, temperature
+from telemetra.operators.state import upsert
 from telemetra.sources import tables
+from telemetra.streaming.store import VersionedStore
 from tests import models
 from tests.oracle import assert_same_rows, spark_frame
 
@@ -31,6 +33,24 @@ def test_oil_alerts_match_sequential_model(spark, tiny_dir):
     assert_same_rows(got, pd.DataFrame(expected, columns=cols), rel=0)
 
 
+def test_alerts_across_blocks_take_no_join(spark, tiny_dir):
+    df = tables.oil_readings(spark, tiny_dir)
+    for order in (("seq",), ("ts", "seq")):
+        whole = spark_frame(oil.oil_alerts(df, order=order, rows_per_block=10**9))
+        for rows_per_block in (2, 9, 200):
+            assert_same_rows(oil.oil_alerts(df, order=order, rows_per_block=rows_per_block), whole, rel=0)
+    plan = oil.oil_alerts(df, rows_per_block=9)._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and plan.count("FileScan") == 1
+
+
+def test_a_later_state_replaces_an_earlier_one(spark, scratch_dir):
+    store = VersionedStore(spark, scratch_dir)
+    state = "id string, readings long"
+    upsert(store, "state", 0, spark.createDataFrame([("a", 1), ("b", 1)], state), ["id"])
+    got = upsert(store, "state", 1, spark.createDataFrame([("b", 2), ("c", 1)], state), ["id"])
+    assert sorted(map(tuple, got.collect())) == [("a", 1), ("b", 2), ("c", 1)]
+
+
 def test_late_readings_match_brute_force(spark, tiny_dir):
     r = temperature.readings(tables.temp_readings(spark, tiny_dir))
     rows = sorted(r.select("seq", "id", "ts").collect(), key=lambda x: x.seq)
