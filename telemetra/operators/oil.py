@@ -77,54 +77,56 @@ def previous_two(seq_df: DataFrame, order=("seq",), tie: str = "seq",
             prev.getField("s").alias(f"prev_{tie}"), prev.getField("t").alias("prev_ts"),
             F.lag("value", 2).over(w).alias("prev2_value"),
             *([F.row_number().over(w).cast("long").alias(place)] if place else []))
-    rows = seq_df.withColumn("_blk", spec.of(order_value(seq_df, order[0])))
+    rows = _in_blocks(seq_df, order, spec)
+    rows = rows.unionByName(_carried(rows, order, numbered=place is not None), allowMissingColumns=True)
     w = Window.partitionBy(*keys, "_blk").orderBy(*order)
-    rows = rows.select(
-        "*",
-        F.row_number().over(w).alias("_pos"),
-        F.count(F.lit(1)).over(Window.partitionBy(*keys, "_blk")).alias("_cnt"),
-        F.lag(carry, 1).over(w).alias("_p1"),
-        F.lag("value", 2).over(w).alias("_p2v"),
-    )
-    # The last two entries of every block: the boundary state the next
-    # non-empty block of the same key starts from.
-    tails = (rows.where(F.col("_pos") >= F.col("_cnt") - 1)
-             .groupBy(*keys, "_blk")
-             .agg(F.max("_cnt").alias("_n"),
-                  F.max_by(carry, "_pos").alias("_last"),
-                  F.min_by(carry, "_pos").alias("_second")))
-    wb = Window.partitionBy(*keys).orderBy("_blk")
-    entry = tails.select(
-        *keys, "_blk",
-        F.lag("_last", 1).over(wb).alias("_in1"),
-        F.when(F.lag("_n", 1).over(wb) >= 2, F.lag("_second", 1).over(wb).getField("v"))
-         .otherwise(F.lag("_last", 2).over(wb).getField("v")).alias("_in2v"),
-        (F.sum("_n").over(wb) - F.col("_n")).alias("_before"),
-    )
-    out = rows.join(entry, [*keys, "_blk"], "left")
-    pos = F.col("_pos")
-    prev = F.when(pos == 1, F.col("_in1")).otherwise(F.col("_p1"))
-    prev2 = (F.when(pos == 1, F.col("_in2v"))
-              .when(pos == 2, F.col("_in1").getField("v"))
-              .otherwise(F.col("_p2v")))
-    return out.select(
-        *[c for c in seq_df.columns],
-        prev.getField("v").alias("prev_value"),
-        prev.getField("s").alias(f"prev_{tie}"),
-        prev.getField("t").alias("prev_ts"),
-        prev2.alias("prev2_value"),
-        *([(F.col("_before") + pos).alias(place)] if place else []),
-    )
+    prev = F.lag(carry, 1).over(w)
+    # a block starts with what was carried into it, so its first row's place numbers all others
+    number = F.row_number().over(w) + F.coalesce(F.first("_place").over(w) - 1, F.lit(0)) if place else None
+    return rows.select(
+        *seq_df.columns, "_copy", prev.getField("v").alias("prev_value"),
+        prev.getField("s").alias(f"prev_{tie}"), prev.getField("t").alias("prev_ts"),
+        F.lag("value", 2).over(w).alias("prev2_value"),
+        *([number.cast("long").alias(place)] if place else [])).where("_copy IS NULL").drop("_copy")
+
+
+def _in_blocks(df: DataFrame, order, spec: BlockSpec) -> DataFrame:
+    """``df`` with the number of each row's block; rows without an order value come first, as in a sort."""
+    return df.withColumn("_blk", F.coalesce(spec.of(order_value(df, order[0])), F.lit(-1)))
+
+
+def _carried(entries: DataFrame, order, numbered: bool = False) -> DataFrame:
+    """For each block of a sensor's metric, copies of the last two entries before it, marked by ``_copy``.
+
+    Each task keeps two entries of a block before anything is shuffled. If
+    ``numbered``, ``_place`` is an entry's position in its whole series, from 1.
+    """
+    keys = ["id", "metric"]
+    latest = Window.partitionBy(*keys, "_blk").orderBy(*(F.desc(c) for c in order))
+    last = entries.withColumn("_back", F.row_number().over(latest)).where("_back <= 2")
+    if numbered:
+        sizes = entries.groupBy(*keys, "_blk").agg(F.count("*").alias("_n"))
+        upto = sizes.select(*keys, "_blk", F.sum("_n").over(Window.partitionBy(*keys).orderBy("_blk")).alias("_upto"))
+        last = last.join(upto, [*keys, "_blk"]).withColumn("_place", F.col("_upto") - F.col("_back") + 1).drop("_upto")
+    series = Window.partitionBy(*keys).orderBy("_blk", F.desc("_back"))
+    # an entry is among the last two before a block if at most one other stands between them
+    following = F.array_distinct(F.array(F.lead("_blk", 1).over(series), F.lead("_blk", 2).over(series)))
+    copies = last.withColumn("_to", following).withColumn("_to", F.explode(F.filter("_to", lambda b: b > F.col("_blk"))))
+    return copies.withColumn("_blk", F.col("_to")).withColumn("_copy", F.lit(True)).drop("_to", "_back")
 
 
 def _lag_ignoring_nulls(column: str, offset: int) -> Column:
     return F.expr(f"lag(`{column}`, {offset}) IGNORE NULLS")
 
 
-def _with_entries(df: DataFrame, metrics, order, tie: str) -> tuple[list[str], DataFrame]:
+def _base_columns(order, tie: str) -> list[str]:
+    return [tie, "id", "ts"] + [c for c in order if c not in (tie, "id", "ts")]
+
+
+def _with_entries(df: DataFrame, metrics, order, tie: str, others=()) -> tuple[list[str], DataFrame]:
     """Readings with a struct ``_e_m`` (tie value, ts and value) for each metric ``m`` that they carry."""
-    base = [tie, "id", "ts"] + [c for c in order if c not in (tie, "id", "ts")]
-    rows = df.select(*base, *[F.col(m).cast("double").alias(m) for m in metrics])
+    base = _base_columns(order, tie)
+    rows = df.select(*base, *others, *[F.col(m).cast("double").alias(m) for m in metrics])
     return base, rows.select("*", *[
         F.when(F.col(m).isNotNull(), F.struct(F.col(tie).alias("s"), F.col("ts").alias("t"),
                                                F.col(m).alias("v"))).alias(f"_e_{m}")
@@ -161,49 +163,25 @@ def previous_two_wide(df: DataFrame, metrics=METRICS, order=("seq",), tie: str =
     order = list(order)
     spec = blocks or plan_blocks(df, order_value(df, order[0]), rows_per_block=rows_per_block,
                                  fanout=len(metrics))
-    base, rows = _with_entries(df, metrics, order, tie)
-    if spec.blocks == 1:
-        # The whole input is within one block's size: a plain window per sensor.
-        w = Window.partitionBy("id").orderBy(*order)
-        lags = []
-        for m in metrics:
-            lags += [_lag_ignoring_nulls(f"_e_{m}", 1).over(w).alias(f"_prev_{m}"),
-                     _lag_ignoring_nulls(m, 2).over(w).alias(f"_prev2_{m}")]
-        return rows.select(*base, *metrics, *lags)
-
-    rows = _within_blocks(rows, metrics, order, spec)
-    # Per block and metric: the last two readings carrying the metric.
-    aggs = []
-    for m in metrics:
-        present = F.col(m).isNotNull()
-        for name, rank in (("last", 0), ("second", 1)):
-            pick = present & (F.col(f"_rc_{m}") == F.col(f"_cnt_{m}") - rank)
-            aggs.append(F.max(F.when(pick, F.struct(F.col("_pos").alias("p"), F.col(f"_e_{m}").alias("e"))))
-                        .getField("e").alias(f"_{name}_{m}"))
-        aggs.append(F.max(f"_cnt_{m}").alias(f"_n_{m}"))
-    tails = rows.groupBy("id", "_blk").agg(*aggs)
-    info = tails.select("id", "_blk", *[
-        F.when(F.col(f"_n_{m}") > 0, F.struct(F.col(f"_last_{m}").alias("last"),
-                                               F.col(f"_second_{m}").alias("second"),
-                                               F.col(f"_n_{m}").alias("n"))).alias(f"_i_{m}")
-        for m in metrics])
-    wb = Window.partitionBy("id").orderBy("_blk")
-    entry_cols = []
-    for m in metrics:
-        entry_cols += [_lag_ignoring_nulls(f"_i_{m}", 1).over(wb).alias(f"_b1_{m}"),
-                       _lag_ignoring_nulls(f"_i_{m}", 2).over(wb).alias(f"_b2_{m}")]
-    entry = info.select("id", "_blk", *entry_cols)
-    out = rows.join(entry, ["id", "_blk"], "left")
-    result = []
+    partition = ["id"]
+    if spec.blocks > 1:
+        base = _base_columns(order, tie)
+        rows = _in_blocks(df.select(*base, *(F.col(m).cast("double").alias(m) for m in metrics)), order, spec)
+        pairs = F.array(*(F.struct(F.lit(m).alias("metric"), F.col(m).alias("value")) for m in metrics))
+        carried = _carried(rows.select(*base, "_blk", F.inline(pairs)).where("value IS NOT NULL"), order)
+        df = rows.unionByName(carried.select(*base, "_blk", "_copy", *(
+            F.when(F.col("metric") == m, F.col("value")).alias(m) for m in metrics)), allowMissingColumns=True)
+        partition.append("_blk")
+    base, rows = _with_entries(df, metrics, order, tie, [c for c in ("_blk", "_copy") if c in df.columns])
+    w = Window.partitionBy(*partition).orderBy(*order)
+    lags = []
     for m in metrics:
-        rc = F.col(f"_rc_{m}")
-        in1 = F.col(f"_b1_{m}").getField("last")
-        in2 = F.when(F.col(f"_b1_{m}").getField("n") >= 2, F.col(f"_b1_{m}").getField("second").getField("v")) \
-               .otherwise(F.col(f"_b2_{m}").getField("last").getField("v"))
-        result += [F.when(rc == 1, in1).otherwise(F.col(f"_p1_{m}")).alias(f"_prev_{m}"),
-                   F.when(rc == 1, in2).when(rc == 2, in1.getField("v"))
-                    .otherwise(F.col(f"_p2_{m}")).alias(f"_prev2_{m}")]
-    return out.select(*base, *metrics, *result)
+        lags += [_lag_ignoring_nulls(f"_e_{m}", 1).over(w).alias(f"_prev_{m}"),
+                 _lag_ignoring_nulls(m, 2).over(w).alias(f"_prev2_{m}")]
+    found = rows.select("*", *lags)
+    if spec.blocks > 1:
+        found = found.where("_copy IS NULL")
+    return found.select(*base, *metrics, *(f"{kind}_{m}" for m in metrics for kind in ("_prev", "_prev2")))
 
 
 def entries(wide: DataFrame, metrics=METRICS, tie: str = "seq") -> DataFrame:

@@ -22,6 +22,24 @@ def test_previous_two_is_exact_across_tiny_blocks(spark, tiny_dir):
         assert_same_rows(oil.previous_two(seqs, rows_per_block=rows_per_block), whole, rel=0)
 
 
+def test_previous_readings_across_blocks_take_no_join(spark, tiny_dir):
+    df = tables.oil_readings(spark, tiny_dir)
+    for found in (oil.with_previous_two(df, rows_per_block=9), oil.previous_two(oil.sequences(df), rows_per_block=9)):
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "Join" not in plan
+        # each task keeps two readings of a block before the shuffle
+        assert "WindowGroupLimit" in plan
+
+
+def test_places_count_on_across_blocks(spark, tiny_dir):
+    """A reading without an order value, made up for the test, comes first in its series."""
+    df = tables.oil_readings(spark, tiny_dir)
+    df = df.unionByName(df.limit(1).withColumn("seq", F.lit(None).cast("long")))
+    seqs = oil.sequences(df)
+    whole = spark_frame(oil.previous_two(seqs, rows_per_block=10**9, place="place"))
+    assert_same_rows(oil.previous_two(seqs, rows_per_block=11, place="place"), whole, rel=0)
+
+
 def test_oil_alerts_match_sequential_model(spark, tiny_dir):
     df = tables.oil_readings(spark, tiny_dir)
     seqs = oil.sequences(df).orderBy("seq").collect()
