@@ -1,10 +1,10 @@
 """Pack tokenized documents into training sequences of a fixed length.
 
-Pieces are dealt out to groups of bounded size by a hash. Within a group,
-best fit places them, longest first; then a local search takes the emptiest
-sequence and moves its pieces to fuller ones, or exchanges one of them for one
-or two shorter ones there. Every step raises the sum of squared fills, so the
-search ends, and full sequences take up what emptied ones held.
+Pieces are dealt out to groups of bounded size by a hash. Within a group they
+are first placed as they come. Then a local search takes the emptiest sequence
+and moves its pieces to fuller ones, or exchanges one of them for one or two
+shorter ones there. Every step raises the sum of squared fills, so the search
+ends, and full sequences take up what emptied ones held.
 """
 
 from __future__ import annotations
@@ -28,6 +28,8 @@ VOCABULARY = "byte_bpe_50k.json"
 END = b"\0\0\0\0"
 #: Documents for each group that one task packs.
 GROUP = 16_384
+#: Full bins that the search reopens at first, and after how many new ones it leaves them out.
+REVIEW = 64
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -61,60 +63,44 @@ def cut_documents(docs: DataFrame, path: str, capacity: int = 2048) -> DataFrame
     return texts.mapInArrow(partial(_cut, path=path, capacity=capacity), PIECES)
 
 
-def best_fit(lengths: np.ndarray, capacity: int) -> np.ndarray:
-    """The bin of each piece, placed longest first into the fullest bin with room."""
-    bins = np.empty(len(lengths), np.int64)
-    with_room: list[list[int]] = [[] for _ in range(capacity + 1)]
-    rooms = count = 0  # bit r of rooms: some bin has room for exactly r tokens
-    for i in np.argsort(-lengths, kind="stable").tolist():
-        length = int(lengths[i])
-        if fitting := rooms >> length:
-            room = length + (fitting & -fitting).bit_length() - 1
-            chosen = with_room[room].pop()
-            if not with_room[room]:
-                rooms ^= 1 << room
-        else:
-            room, chosen, count = capacity, count, count + 1
-        bins[i] = chosen
-        if room := room - length:
-            with_room[room].append(chosen)
-            rooms |= 1 << room
+def next_fit(lengths: np.ndarray, capacity: int) -> np.ndarray:
+    """The bin of each piece, placed as they come: a piece that doesn't fit starts a new bin."""
+    bins, count, room = np.empty(len(lengths), np.int64), 0, capacity
+    for i, length in enumerate(lengths.tolist()):
+        if length > room:
+            count, room = count + 1, capacity
+        bins[i] = count
+        room -= length
     return bins
 
 
-def _best_step(x: int, source: int, lengths: np.ndarray, bins: np.ndarray,
-               fill: np.ndarray, capacity: int) -> tuple[int, int, list[int]] | None:
-    """(gain, bin, pieces to take back) of the best step that sends piece x away."""
+def _exchange(length: int, source: int, size: np.ndarray, home: np.ndarray,
+              fill: np.ndarray, capacity: int) -> tuple[int, list[int]] | None:
+    """The bin that gains most by taking a piece for one of its own, else for two, and those."""
     def gain(moved: np.ndarray, to: np.ndarray) -> np.ndarray:
-        fits = (moved > 0) & (moved <= capacity - fill[to]) & (to != source) & (fill[to] > 0)
-        return np.where(fits, 2 * moved * (fill[to] - fill[source] + moved), 0)
-
-    steps = []
-    every = np.arange(len(fill))
-    moves = gain(np.full(len(fill), lengths[x]), every)
-    steps.append((int(moves.max()), int(moves.argmax()), []))
-    order = np.lexsort((lengths, bins))
-    size, home = lengths[order], bins[order]
-    swaps = gain(lengths[x] - size, home)
-    at = int(swaps.argmax())
-    steps.append((int(swaps[at]), int(home[at]), [int(order[at])]))
+        fits = (moved > 0) & (moved <= capacity - fill[to]) & (to != source)
+        return np.where(fits, moved * (fill[to] - fill[source] + moved), 0)
+
+    gains = gain(length - size, home)
+    at = int(gains.argmax())
+    if gains[at] > 0:
+        return int(home[at]), [at]
+    order = np.lexsort((size, home))
+    size, home = size[order], home[order]
     keys = home * (capacity + 1) + size  # the longest second piece that still leaves a gain
-    second = np.searchsorted(keys, home * (capacity + 1) + np.clip(lengths[x] - size - 1, 0, None),
-                             side="right") - 1
+    second = np.searchsorted(keys, home * (capacity + 1) + np.clip(length - size - 1, 0, None), side="right") - 1
     second -= second == np.arange(len(keys))
     paired = (second >= 0) & (home[second] == home)
-    pairs = np.where(paired, gain(lengths[x] - size - size[second], home), 0)
-    at = int(pairs.argmax())
-    steps.append((int(pairs[at]), int(home[at]), [int(order[at]), int(order[second[at]])]))
-    best = max(steps, key=lambda step: step[0])
-    return best if best[0] > 0 else None
+    gains = np.where(paired, gain(length - size - size[second], home), 0)
+    at = int(gains.argmax())
+    return (int(home[at]), [int(order[at]), int(order[second[at]])]) if gains[at] > 0 else None
 
 
 def empty_bins(lengths: np.ndarray, bins: np.ndarray, capacity: int) -> np.ndarray:
     """Improve a packing by moves and exchanges between bins that aren't full.
 
-    Stops when no step helps the emptiest bins any more, or at as few bins as
-    the total length allows.
+    Takes the emptiest bin again and again, and stops when no step helps one
+    any more, or at as few bins as the total length allows.
     """
     bins = bins.copy()
     fill = np.bincount(bins, lengths).astype(np.int64)
@@ -122,30 +108,70 @@ def empty_bins(lengths: np.ndarray, bins: np.ndarray, capacity: int) -> np.ndarr
     improved = True
     while spare > 0 and improved:  # a step may make room for one that failed before
         improved, settled = False, (fill >= capacity) | (fill == 0)
+        loose = np.flatnonzero(fill[bins] < capacity)
+        size, home, filled = lengths[loose], bins[loose], 0
         while spare > 0 and not settled.all():
             source = int(np.where(settled, capacity + 1, fill).argmin())
-            loose = np.flatnonzero(fill[bins] < capacity)
-            own = np.flatnonzero(bins[loose] == source)
-            for x in own[np.argsort(-lengths[loose[own]], kind="stable")]:
-                if step := _best_step(x, source, lengths[loose], bins[loose], fill, capacity):
-                    _, to, back = step
-                    moved = lengths[loose[x]] - lengths[loose[back]].sum()
-                    bins[loose[x]], bins[loose[back]] = to, source
-                    fill[to] += moved
-                    fill[source] -= moved
-                    improved = True
-                    break
+            own = np.flatnonzero(home == source)
+            for x in own[np.argsort(-size[own], kind="stable")].tolist():
+                length = int(size[x])
+                with_room = np.where(fill <= capacity - length, fill, 0)
+                with_room[source] = 0
+                to, back = int(with_room.argmax()), []
+                if with_room[to] + length <= fill[source] or not with_room[to]:
+                    step = _exchange(length, source, size, home, fill, capacity)
+                    if step is None:
+                        continue
+                    to, back = step
+                moved = length - int(size[back].sum())
+                home[x], home[back] = to, source
+                fill[to] += moved
+                fill[source] -= moved
+                if fill[to] == capacity:
+                    settled[to], filled = True, filled + 1
+                improved = True
+                break
             else:
                 settled[source] = True
             if not fill[source]:
                 settled[source] = True
                 spare -= 1
+            if filled == REVIEW:  # full bins take no part in what follows
+                bins[loose] = home
+                loose, filled = loose[fill[home] < capacity], 0
+                size, home = lengths[loose], bins[loose]
+        bins[loose] = home
     return bins
 
 
+def fill_bins(lengths: np.ndarray, capacity: int) -> np.ndarray:
+    """The bin of each piece: a plain first placement, then the local search.
+
+    Where the search ends above the least possible number of bins, it starts
+    anew on the bins with room and some full ones of many pieces, and on more
+    of these as long as that doesn't save a bin.
+    """
+    bins = empty_bins(lengths, next_fit(lengths, capacity), capacity)
+    least, reopened = -(-int(lengths.sum()) // capacity), REVIEW
+    while True:
+        bins = np.unique(bins, return_inverse=True)[1]
+        fill, pieces = np.bincount(bins, lengths), np.bincount(bins)
+        if len(fill) <= least or reopened >= 2 * len(fill):
+            return bins
+        opened = np.zeros(len(fill), bool)
+        opened[np.lexsort((-pieces, fill >= capacity))[:np.count_nonzero(fill < capacity) + reopened]] = True
+        part = np.flatnonzero(opened[bins])
+        part = part[np.argsort(-lengths[part], kind="stable")]
+        again = empty_bins(lengths[part], next_fit(lengths[part], capacity), capacity)
+        if len(np.unique(again)) < np.count_nonzero(opened):
+            bins[part] = again + len(fill)
+        else:
+            reopened *= 4
+
+
 def _pack(pieces: pd.DataFrame, capacity: int) -> pd.DataFrame:
     lengths = pieces["length"].to_numpy()
-    pieces["bin"] = empty_bins(lengths, best_fit(lengths, capacity), capacity)
+    pieces["bin"] = fill_bins(lengths, capacity)
     pieces = pieces.sort_values(["bin", "length", "doc_id", "piece"], ignore_index=True)
     pieces["offset"] = pieces.groupby("bin")["length"].cumsum() - pieces["length"]
     pieces["sequence_id"] = pieces["group"].astype("int64") * 2**32 + pieces["bin"]
