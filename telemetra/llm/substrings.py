@@ -10,7 +10,8 @@ at their ends, and each symbol records the words on which it depends.
 A window of words is represented by one of the high-level symbols that depend
 on nothing outside it (by its own hash, if it has none). Equal windows choose
 equal symbols, so windows repeated across documents show as symbols that
-several documents share. Only windows under such symbols are then compared.
+several documents share. Only windows under such symbols are then compared, by
+two independent hashes of their words, 96 bits in all.
 """
 
 from __future__ import annotations
@@ -33,6 +34,8 @@ ROUNDS, TOGETHER = 2, 128
 #: Base of the rolling hashes and its inverse, in 64-bit arithmetic.
 FACTOR = np.uint64(0x100000001B3)
 INVERSE = np.uint64(pow(int(FACTOR), -1, 1 << 64))
+#: Base of the second hash of windows.
+OTHER_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 #: Stands for a missing doc_id.
 NOWHERE = -(1 << 63)
 _GAPS = re.compile(rb"([\x20\x09-\x0D]+)")
@@ -85,17 +88,22 @@ class Windows:
         fits = np.maximum(counts - size + 1, 0)
         self.doc = np.repeat(np.arange(len(docs)), fits)
         self.at = np.arange(fits.sum()) - np.repeat(np.cumsum(fits) - fits, fits)
-        self.size, starts = size, self.first[self.doc] + self.at
-        self.hashes = np.zeros(len(starts), np.uint64)
-        for k in range(size):
-            self.hashes = self.hashes * FACTOR + words[starts + k]
-        self.hashes = mix(self.hashes)
+        self.size, self.words = size, words
+        self.starts = starts = self.first[self.doc] + self.at
+        self.hashes = self.hashed(starts, FACTOR)
         symbols = Symbols(words)
         for _ in range(ROUNDS):
             symbols.name_runs()
             symbols.name_pairs()
         self.symbols = self._choose(symbols, starts, words)
 
+    def hashed(self, starts: np.ndarray, factor: np.uint64) -> np.ndarray:
+        """A hash of the words of each window that begins at one of ``starts``."""
+        hashes = np.zeros(len(starts), np.uint64)
+        for k in range(self.size):
+            hashes = hashes * factor + self.words[starts + k]
+        return mix(hashes)
+
     def _choose(self, symbols: Symbols, starts: np.ndarray, words: np.ndarray) -> np.ndarray:
         """The least of the symbols that depend on a window's words alone.
 
@@ -156,7 +164,8 @@ def _compare(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Record
                                 for a, b, own in zip(bounds, bounds[1:], lists)])
         ids = part["doc_id"].to_numpy(zero_copy_only=False)
         both = mix(windows.symbols[under]) ^ windows.hashes[under]
-        yield _table(window=both.view(np.int64), doc_id=ids[windows.doc[under]],
+        check = windows.hashed(windows.starts[under], OTHER_FACTOR).astype(np.uint32).view(np.int32)
+        yield _table(window=both.view(np.int64), check=check, doc_id=ids[windows.doc[under]],
                      at=windows.at[under] + marks[windows.doc[under]])
 
 
@@ -193,8 +202,8 @@ def remove_repeats(docs: DataFrame, size: int = 13) -> DataFrame:
 
     A word goes if it lies in a window of ``size`` words whose sequence also
     starts in a document with a smaller doc_id. Windows are judged on the
-    texts as given, by 64-bit hashes. What stays keeps its white space; a text that loses
-    nothing is returned as it was.
+    texts as given, by 96 bits of hashes. What stays keeps its white space; a text
+    that loses nothing is returned as it was.
 
     Adds n_words, n_removed and kept_sha256 (of the kept words, joined by one
     space); columns of ``docs`` with these names are replaced. Null texts count
@@ -213,8 +222,8 @@ def remove_repeats(docs: DataFrame, size: int = 13) -> DataFrame:
               .where("first < last").groupBy("doc_id").agg(F.collect_set("symbol").alias("shared")))
     # both joins take the same columns of the texts, so one shuffle of them serves both
     windows = (texts.join(shared.hint("shuffle_hash"), "doc_id").select("row", "doc_id", "text", "shared")
-               .mapInArrow(partial(_compare, size=size), "window long, doc_id long, at long"))
-    equal = Window.partitionBy("window")
+               .mapInArrow(partial(_compare, size=size), "window long, check int, doc_id long, at long"))
+    equal = Window.partitionBy("window", "check")
     covered = (windows.withColumn("first", F.min("doc_id").over(equal)).where("first < doc_id")
                .groupBy("doc_id").agg(F.collect_set("at").alias("covered")))
     row = texts.schema["row"].dataType.simpleString()
