@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import hashlib
+from itertools import product
+from urllib.parse import urlsplit
 
 from pyspark.sql import functions as F
 
@@ -52,6 +54,22 @@ def test_longest_rule_wins_and_odd_urls_fit_none(spark):
     assert {r.url: r.verdict for r in got} == {u: v or "none" for u, v in expected.items()}
 
 
+def test_verdicts_equal_every_rule_tried_on_every_url(spark):
+    hosts, paths = ("com", "a.com", "b.a.com", "ba.com", "net"), ("/", "/en/", "/en/x/", "/de")
+    rules = [(("allow", "block")[(i + j) % 2], h, p) for (i, h), (j, p) in product(enumerate(hosts), enumerate(paths))
+             if (i * j) % 3 != 1]
+    links = [f"http://{h}{p}{end}" for h, p, end in product((*hosts, "c.b.a.com", "org"), paths, ("", "x/1", "?q=/en/"))]
+    expected = {}
+    for link in links:
+        at = urlsplit(link)
+        fits = [(len(h + p), h + p, v) for v, h, p in rules
+                if at.path.startswith(p) and (at.netloc == h or at.netloc.endswith("." + h))]
+        expected[link] = max(fits)[1:] if fits else (None, "none")
+    got = urls.judge_urls(spark.createDataFrame([(u,) for u in links], "url string"),
+                          urls.rules_frame(spark, rules), default="none").collect()
+    assert {r.url: (r.rule, r.verdict) for r in got} == expected and len(got) == len(links)
+
+
 def test_targets_share_the_whole_and_stop_at_three_times_the_size(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 600), ("c", 300), (None, 90), ("e", 0)],
                                   "source string, size long")
