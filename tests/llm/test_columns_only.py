@@ -80,6 +80,25 @@ def test_targets_share_the_whole_and_stop_at_three_times_the_size(spark):
     assert abs(plan["c"].target - level) < 1e-6 and plan[None].target <= 270
 
 
+def test_targets_equal_resharing_step_by_step(spark):
+    for sizes in ({"a": 1, "b": 2, "c": 5, "d": 900, "é": 40, "z": 7, None: 300}, {"a": 5}, {"x": 0, None: 8},
+                  {f"s{i:02}": 3 ** (i % 9) for i in range(40)}):
+        weights = dict(zip(sorted(sizes, key=lambda s: (s is None, s or "")), (5, 2, 1) * 20))
+        target, rest = {}, float(sum(sizes.values()))
+        while True:
+            left = {s: w for s, w in weights.items() if s not in target}
+            share = {s: rest * w / sum(left.values()) for s, w in left.items()}
+            over = {s: 3.0 * sizes[s] for s in share if share[s] > 3 * sizes[s]}
+            target |= over or share
+            rest -= sum(over.values())
+            if not over:
+                break
+        table = spark.createDataFrame(list(sizes.items()), "source string, size long")
+        got = {r.source: r.target for r in mixing.plan_sources(table).collect()}
+        assert got.keys() == target.keys()
+        assert all(abs(got[s] - target[s]) < 1e-6 for s in target)
+
+
 def test_mixed_rows_repeat_whole_documents(spark):
     rows = [(i, "one two three", "ab"[i % 2], "kept") for i in range(400)] + [(None, None, None, None)]
     docs = spark.createDataFrame(rows, DOC)
