@@ -120,6 +120,26 @@ def flag_deviation(df: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     return df.withColumn("direction", direction(threshold=threshold)).where(F.col("direction").isNotNull())
 
 
+def day_marks(df: DataFrame, threshold: float = THRESHOLD, order=ORDER) -> DataFrame:
+    """The few readings that decide a sensor-day's alerts: its first, its last
+    and those that deviate from the mean before them on the same day."""
+    chain = (day_chain(df, order).withColumnRenamed("_prev_in_day", "baseline")
+             .withColumn("_last", F.lead("_pos").over(_day_window(order)).isNull()))
+    return chain.where((F.col("_pos") == 1) | F.col("_last") | direction(threshold=threshold).isNotNull())
+
+
+def alerts_of_marks(marks: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """The alerts among ``marks`` of all sensor-days: a day's first reading is
+    judged against the final mean of the sensor's last active day."""
+    first = F.col("_pos") == 1
+    days = Window.partitionBy("id").orderBy("dt", "_pos")
+    carried = marks.select("*", F.lag("running_avg").over(days).alias("_carry_mean"),
+                           F.lag("dt").over(days).alias("_carry_dt"))
+    return flag_deviation(carried.withColumns({
+        "baseline": F.when(first, F.col("_carry_mean")).otherwise(F.col("baseline")),
+        "baseline_dt": F.when(first, F.col("_carry_dt")).otherwise(F.col("dt"))}), threshold)
+
+
 def temperature_alerts(df: DataFrame, threshold: float = THRESHOLD, order=ORDER,
                        keep_internal: bool = False) -> DataFrame:
     """Readings more than ``threshold`` off the running mean before them.
@@ -128,16 +148,7 @@ def temperature_alerts(df: DataFrame, threshold: float = THRESHOLD, order=ORDER,
     day's first and last reading go on, and over those few rows a day's first
     reading finds the final mean of the sensor's last active day.
     """
-    first = F.col("_pos") == 1
-    chain = (day_chain(df, order).withColumnRenamed("_prev_in_day", "baseline")
-             .withColumn("_last", F.lead("_pos").over(_day_window(order)).isNull()))
-    few = chain.where(first | F.col("_last") | direction(threshold=threshold).isNotNull())
-    days = Window.partitionBy("id").orderBy("dt", "_pos")
-    carried = few.select("*", F.lag("running_avg").over(days).alias("_carry_mean"),
-                         F.lag("dt").over(days).alias("_carry_dt"))
-    out = flag_deviation(carried.withColumns({
-        "baseline": F.when(first, F.col("_carry_mean")).otherwise(F.col("baseline")),
-        "baseline_dt": F.when(first, F.col("_carry_dt")).otherwise(F.col("dt"))}), threshold)
+    out = alerts_of_marks(day_marks(df, threshold, order), threshold)
     if keep_internal:
         return out
     return out.select(*ALERT_COLUMNS)

@@ -7,11 +7,11 @@ batch and a repeated batch changes nothing.
 
 * Daily report: per-date counts and sums are added in; a late reading
   revises only its own date's row.
-* Temperature alerts: a batch touches some ``(id, dt)`` groups. Those groups,
-  and each sensor's next active day after them (whose first reading is judged
-  against the touched day's final mean), are recomputed from the stored
-  readings of just those dates; their alerts replace the earlier ones
-  (merge-on-read: the newest version that touched a group owns its alerts).
+* Temperature alerts: a batch touches some ``(id, dt)`` groups. Only those are
+  recomputed, from the stored readings of just their dates. What is kept of a
+  group is its alerts and its first and last reading; the newest version of a
+  group counts, and on reading each day's first reading is judged against the
+  final mean of the sensor's last active day, whichever batch revised it.
 * Oil alerts: pairs are judged in arrival order, so each batch continues from
   every sensor's last two readings per metric and only appends new pairs.
 """
@@ -24,7 +24,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import (
+    BooleanType, DateType, DoubleType, IntegerType, LongType, StringType, StructField, StructType, TimestampType,
+)
 
 from telemetra.functions.timeparts import DEFAULT_OFFSET, local_date
 from telemetra.operators import ingest, temperature
@@ -67,90 +69,53 @@ class DailyReportMerge:
         return cur.select("dt", "readings", (F.col("total") / F.col("readings").cast("double")).alias("avg_temp"))
 
 
+READINGS = StructType([StructField("seq", LongType()), StructField("id", StringType()), StructField("ts", TimestampType()),
+                       StructField("temp", DoubleType()), StructField("v", LongType()), StructField("dt", DateType())])
+MARKS = StructType([*READINGS[:3], READINGS["dt"], READINGS["temp"], StructField("running_avg", DoubleType()),
+                    StructField("_pos", IntegerType()), StructField("baseline", DoubleType()),
+                    StructField("_last", BooleanType()), READINGS["v"]])
+
+
 class TemperatureAlertMerge:
-    """The temperature alert table, revised batch by batch."""
+    """The temperature alert table, revised batch by batch.
+
+    A batch costs two writes: its readings, split by date, and the marks of the
+    sensor-days that it touches (see ``temperature.day_marks``).
+    """
 
     def __init__(self, spark: SparkSession, root: str, threshold: float = temperature.THRESHOLD):
         self.spark = spark
         self.store = VersionedStore(spark, root)
-        self.root = self.store.root
         self.threshold = threshold
 
-    def _versions_upto(self, name: str, batch_id: int, dts=None) -> DataFrame:
-        df = self.spark.read.option("basePath", f"{self.root}/{name}").parquet(f"{self.root}/{name}/v=*")
-        df = df.where(F.col("v") <= batch_id)
-        if dts is not None:
-            df = df.where(F.col("dt").isin(list(dts)))
-        return df
-
-    def _commit_partitioned(self, name: str, batch_id: int, df: DataFrame) -> None:
-        if self.store.has(name, batch_id):
-            return
-        target = f"{self.root}/{name}/{self.store.version_name(batch_id)}"
-        staging = f"{self.root}/_staging/{name}-{batch_id}-{uuid.uuid4().hex[:8]}"
-        df.write.partitionBy("dt").parquet(staging)
-        fs, jpath = self.store._fs, self.store._Path
-        fs.mkdirs(jpath(target).getParent())
-        if not fs.rename(jpath(staging), jpath(target)):
-            raise RuntimeError(f"could not commit {name} version {batch_id}")
-
-    def day_ends(self, batch_id: int) -> DataFrame:
-        ends = self._versions_upto("day_ends", batch_id)
-        return (ends.groupBy("id", "dt").agg(F.max_by("day_mean", "v").alias("day_mean")))
+    def _touched_days(self, batch_id: int) -> DataFrame:
+        """All readings so far of the sensor-days that a batch brought readings for."""
+        root, version = f"{self.store.root}/readings", self.store.version_name(batch_id)
+        days = self.store.folders(f"readings/{version}", "dt=")
+        if not days:
+            return self.spark.createDataFrame([], READINGS)
+        stored = self.spark.read.schema(READINGS).option("basePath", root)
+        fresh = stored.parquet(f"{root}/{version}").select("id", "dt").distinct()
+        return (stored.parquet(f"{root}/v=*/{{{','.join(days)}}}").where(F.col("v") <= batch_id)
+                .join(fresh, ["id", "dt"], "left_semi"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if self.store.has("touches", batch_id):
+        if self.store.has("marks", batch_id):
             return
-        rows = temperature.readings(batch)
-        self._commit_partitioned("readings", batch_id, rows)
-        touched = rows.select("id", "dt").distinct()
-        # Groups to recompute: the touched sensor-days, plus each sensor's next
-        # active day after a touched one (its first reading is judged against
-        # the touched day's final mean).
-        known = (self._versions_upto("day_ends", batch_id - 1).select("id", "dt")
-                 if self.store.versions("day_ends") else touched.where(F.lit(False)))
-        days = known.unionByName(touched).distinct()
-        wd = Window.partitionBy("id").orderBy("dt")
-        following = (days.select("id", "dt", F.lead("dt").over(wd).alias("_next"))
-                     .join(touched, ["id", "dt"], "left_semi")
-                     .where(F.col("_next").isNotNull()).select("id", F.col("_next").alias("dt")))
-        affected = touched.unionByName(following).distinct().persist()
-        try:
-            adts = sorted(r[0] for r in affected.select("dt").distinct().collect())
-            if not adts:
-                self.store.commit("touches", batch_id, affected)
-                return
-            stored = self._versions_upto("readings", batch_id, adts).drop("v")
-            chain = temperature.day_chain(stored.join(affected, ["id", "dt"], "left_semi"),
-                                       temperature.ORDER).persist()
-            try:
-                ends = temperature.day_ends(chain).select("id", "dt", "day_mean")
-                self._commit_partitioned("day_ends", batch_id, ends)
-                carried = self.day_ends(batch_id).select(
-                    "id", "dt", F.lag("day_mean").over(wd).alias("_carry_mean"))
-                first = F.col("_pos") == 1
-                judged = (chain.join(carried, ["id", "dt"], "left")
-                          .withColumn("baseline", F.when(first, F.col("_carry_mean"))
-                                      .otherwise(F.col("_prev_in_day"))))
-                alerts = temperature.flag_deviation(judged, self.threshold).select(*temperature.ALERT_COLUMNS)
-                self.store.commit("alerts", batch_id, alerts)
-                self.store.commit("touches", batch_id, affected)
-            finally:
-                chain.unpersist()
-        finally:
-            affected.unpersist()
+        self.store.commit("readings", batch_id, temperature.readings(batch), partition_by=["dt"])
+        marks = temperature.day_marks(self._touched_days(batch_id).drop("v"), self.threshold)
+        self.store.commit("marks", batch_id, marks.select(*MARKS.fieldNames()[:-1]))
 
     def table(self) -> DataFrame:
         """Alerts over all readings applied so far."""
-        last = max(self.store.versions("touches"), default=-1)
-        if last < 0:
+        if not self.store.versions("marks"):
             return self.spark.createDataFrame([], "seq long, id string, ts timestamp, dt date, temp double, "
                                                   "baseline double, direction string")
-        touches = (self.spark.read.option("basePath", f"{self.root}/touches")
-                   .parquet(f"{self.root}/touches/v=*").groupBy("id", "dt")
-                   .agg(F.max("v").alias("v")))
-        alerts = self.spark.read.option("basePath", f"{self.root}/alerts").parquet(f"{self.root}/alerts/v=*")
-        return alerts.join(touches, ["id", "dt", "v"], "left_semi").select(*temperature.ALERT_COLUMNS)
+        root = f"{self.store.root}/marks"
+        marks = self.spark.read.schema(MARKS).option("basePath", root).parquet(f"{root}/v=*")
+        newest = F.max("v").over(Window.partitionBy("id", "dt"))
+        current = marks.withColumn("_newest", newest).where("v = _newest").drop("v", "_newest")
+        return temperature.alerts_of_marks(current, self.threshold).select(*temperature.ALERT_COLUMNS)
 
 
 class OilAlertMerge:

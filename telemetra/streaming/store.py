@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, LongType, StructType
@@ -48,16 +49,16 @@ class VersionedStore:
     def version_name(batch_id: int) -> str:
         return f"v={batch_id:012d}"
 
-    def versions(self, name: str) -> list[int]:
+    def folders(self, name: str, prefix: str = "") -> list[str]:
+        """Names of the folders in ``name`` that start with ``prefix``, sorted."""
         folder = self._Path(self._path(name))
         if not self._fs.exists(folder):
             return []
-        out = []
-        for status in self._fs.listStatus(folder):
-            m = _VERSION.match(status.getPath().getName())
-            if m and status.isDirectory():
-                out.append(int(m.group(1)))
-        return sorted(out)
+        return sorted(found for status in self._fs.listStatus(folder) if status.isDirectory()
+                      and (found := status.getPath().getName()).startswith(prefix))
+
+    def versions(self, name: str) -> list[int]:
+        return sorted(int(m.group(1)) for m in map(_VERSION.match, self.folders(name, "v=")) if m)
 
     def has(self, name: str, batch_id: int) -> bool:
         return bool(self._fs.exists(self._Path(self._path(name, self.version_name(batch_id)))))
@@ -76,12 +77,12 @@ class VersionedStore:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(self._path(name, self.version_name(earlier[-1])))
 
-    def commit(self, name: str, batch_id: int, df: DataFrame) -> None:
+    def commit(self, name: str, batch_id: int, df: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Write ``df`` as version ``batch_id`` of ``name`` unless already there."""
         if self.has(name, batch_id):
             return
         staging = self._path("_staging", f"{name}-{batch_id}-{uuid.uuid4().hex[:8]}")
-        df.write.mode("errorifexists").parquet(staging)
+        df.write.mode("errorifexists").partitionBy(*partition_by).parquet(staging)
         target = self._Path(self._path(name, self.version_name(batch_id)))
         self._fs.mkdirs(target.getParent())
         if not self._fs.rename(self._Path(staging), target):

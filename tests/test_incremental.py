@@ -27,6 +27,24 @@ def test_temperature_alert_merge(spark, tiny_dir, scratch_dir):
     assert_same_rows(got, spark_frame(temperature.temperature_alerts(temperature.readings(df))))
 
 
+def test_a_batch_recomputes_only_the_sensor_days_it_touches(spark, scratch_dir):
+    """Made-up readings: a late one lowers a day's mean, which the next day's first reading is judged by."""
+    def batch(*rows):
+        return spark.createDataFrame(rows, "seq long, id string, ts string, temp double").selectExpr(
+            "seq", "id", "CAST(ts AS timestamp) AS ts", "CAST(ts AS date) AS dt", "temp")
+
+    merge = TemperatureAlertMerge(spark, scratch_dir)
+    merge.apply(batch((1, "a", "2025-03-01 10:00", 20.0), (2, "a", "2025-03-02 10:00", 24.0),
+                      (3, "b", "2025-03-01 10:00", 20.0), (4, "b", "2025-03-01 11:00", 30.0)), 0)
+    assert [r.seq for r in merge.table().collect()] == [4]
+    merge.apply(batch((5, "a", "2025-03-01 11:00", 16.0)), 1)
+    assert sorted((r.seq, r.baseline) for r in merge.table().collect()) == [(2, 18.0), (4, 20.0)]
+    revised = spark.read.parquet(os.path.join(scratch_dir, "marks", "v=000000000001"))
+    assert {(r.id, str(r.dt)) for r in revised.collect()} == {("a", "2025-03-01")}
+    merge.apply(batch(), 2)  # a day without readings
+    assert merge.table().count() == 2
+
+
 def test_oil_alert_merge(spark, tiny_dir, scratch_dir):
     df = tables.oil_readings(spark, tiny_dir)
     batches = split_by_arrival(df, os.path.join(scratch_dir, "batches"))
