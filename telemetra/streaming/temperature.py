@@ -4,13 +4,12 @@ A reading is late, and dropped, when its event time is more than ``delay``
 behind the greatest event time of readings that arrived before it; exactly
 ``delay`` behind is on time. Two chained queries do the work:
 
-* The first judges each micro-batch in arrival order and appends the readings
-  that are on time to a table. Between batches it keeps one number, the greatest
-  event time so far.
-* The second reads that table as a stream. Spark's state store holds each
-  sensor's waiting readings and the sum and count of its latest day. An
-  event-time timer releases readings in ``(ts, tie)`` order once no earlier
-  one can still arrive, so a batch writes only the sensors that it touches.
+* The first judges each micro-batch in arrival order. Readings on time wait
+  until no earlier one can still arrive, then go to a table. Between batches it
+  keeps the greatest event time so far and the few seconds of readings that wait.
+* The second reads that table as a stream. All that it gets comes after what it
+  got before, so Spark's state store holds only the sum and count of each
+  sensor's latest day, and a batch writes only the sensors that it touches.
 
 Sums are carried as the exact doubles that a table window would hold, so the
 stream's means equal the table's bit for bit.
@@ -25,9 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.stateful_processor import (
-    ExpiredTimerInfo, StatefulProcessor, StatefulProcessorHandle, TimerValues,
-)
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle, TimerValues
 from pyspark.sql.types import (
     DataType, DateType, DoubleType, LongType, StringType, StructField, StructType, TimestampType,
 )
@@ -69,69 +66,47 @@ def _prior(rows: DataFrame, tie: str, clock) -> DataFrame:
 
 
 class _DayChains(StatefulProcessor):
-    """Holds a sensor's readings until their turn, then continues its running mean."""
+    """Continues a sensor's running mean over its new readings, which come after all earlier ones."""
 
     def __init__(self, order: Order) -> None:
-        self.columns = [*order.names, "micros", "day", "temp"]
         self.turn = ["micros", *order.names]
-        self.schema = f"{order.schema()}, micros long, day int, temp double"
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.waiting = handle.getListState("waiting", self.schema)
         self.chain = handle.getValueState("chain", "day int, total double, readings long")
 
-    def _hold(self, rows: pd.DataFrame) -> list[tuple]:
-        """``rows`` as state, and a timer for the first of them."""
-        if len(rows):
-            self.handle.registerTimer(int(-(-rows["micros"].min() // 1000)))
-        return [tuple(row) for row in rows.astype(object).itertuples(index=False)]
-
     def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: TimerValues) -> Iterator[pd.DataFrame]:
-        for part in rows:
-            self.waiting.appendList(self._hold(part[self.columns]))
-        return iter(())
-
-    def handleExpiredTimer(self, key: tuple, timerValues: TimerValues,
-                           expiredTimerInfo: ExpiredTimerInfo) -> Iterator[pd.DataFrame]:
-        held = pd.DataFrame(list(self.waiting.get()), columns=self.columns)
-        ready = held["micros"] <= timerValues.getCurrentWatermarkInMs() * 1000
-        if not ready.any():  # an earlier timer of the same batch released them
-            return
-        self.waiting.clear()
-        if not ready.all():
-            self.waiting.appendList(self._hold(held[~ready]))
-        out = held[ready].sort_values(self.turn, kind="stable", ignore_index=True)
+        out = pd.concat(list(rows)).sort_values(self.turn, kind="stable", ignore_index=True)
         day, total, readings = self.chain.get() or (None, 0.0, 0)
-        means = [total / readings if readings else np.nan]
-        out["first"] = not readings
-        out.loc[1:, "first"] = False
-        for this, temps in out.groupby("day", sort=False)["temp"]:
-            if this != day:
-                day, total, readings = int(this), 0.0, 0
-            sums = np.cumsum(np.append(total, temps))[1:]  # one by one, from the left
-            means.extend(sums / np.arange(readings + 1, readings + 1 + len(sums)))
+        means = [np.array([total / readings if readings else np.nan])]
+        first = np.zeros(len(out), dtype=bool)
+        first[0] = not readings
+        days, temps = out["day"].to_numpy(), out["temp"].to_numpy()
+        starts = np.flatnonzero(np.diff(days)) + 1
+        for start, end in zip([0, *starts], [*starts, len(out)]):
+            if days[start] != day:
+                day, total, readings = int(days[start]), 0.0, 0
+            sums = np.cumsum(np.append(total, temps[start:end]))[1:]  # one by one, from the left
+            means.append(sums / np.arange(readings + 1, readings + 1 + len(sums)))
             total, readings = float(sums[-1]), readings + len(sums)
         self.chain.update((day, total, readings))
-        yield out.assign(id=key[0], running_avg=means[1:], baseline=means[:-1])
+        means = np.concatenate(means)
+        yield out.assign(id=key[0], first=first, running_avg=means[1:], baseline=means[:-1])
 
 
-def running_means(on_time: DataFrame, tie: str = "seq", delay_seconds: int = 5,
-                  threshold: float = temperature.THRESHOLD) -> DataFrame:
-    """On-time readings with ``running_avg``, ``baseline`` and ``direction``, as a stream.
+def running_means(ready: DataFrame, tie: str = "seq", threshold: float = temperature.THRESHOLD) -> DataFrame:
+    """Readings with ``running_avg``, ``baseline`` and ``direction``, as a stream.
 
-    ``on_time`` is a stream without late readings; a row without a temperature
-    only moves the event time on. Start the query within
+    ``ready`` is a stream of readings of which none comes before, in ``(ts, tie)``
+    order, what an earlier micro-batch held. A sensor's share of one
+    micro-batch is sorted in memory. Start the query within
     :func:`telemetra.streaming.keyed.state_store`.
     """
-    order = Order(on_time, tie)
-    timed = on_time.withWatermark("ts", f"{delay_seconds * 1000 + 1} milliseconds")
-    # naming the event time keeps the filter behind the watermark, which needs all rows
-    rows = timed.where("temp IS NOT NULL OR ts IS NULL").select(
-        "id", *order.flat(), F.unix_micros("ts").alias("micros"), F.unix_date("dt").alias("day"), "temp", "ts")
+    order = Order(ready, tie)
+    rows = ready.select(
+        "id", *order.flat(), F.unix_micros("ts").alias("micros"), F.unix_date("dt").alias("day"), "temp")
     out = rows.groupBy("id").transformWithStateInPandas(
         _DayChains(order), f"id string, {order.schema()}, micros long, day int, temp double, first boolean, "
-                           "running_avg double, baseline double", "Append", "EventTime")
+                           "running_avg double, baseline double", "Append", "None")
     # pandas gives a NaN back as null; only a sensor's first reading has no baseline
     real = {c: F.coalesce(c, F.lit(float("nan"))) for c in ("temp", "running_avg", "baseline")}
     return out.select(
@@ -173,34 +148,36 @@ class TemperatureStream:
 
     def _judge(self, batch: DataFrame, version: int, final: bool = False) -> None:
         s = self.store
-        if all(s.has(n, version) for n in ("on_time", "late", "clock")):
+        if all(s.has(n, version) for n in ("on_time", "held", "late", "clock")):
             return
         reading, late, _ = self.schemas(order_type(batch, self.tie))
         rows = batch.select(*reading.fieldNames()).where(F.col("temp").isNotNull()).persist()
-        clock = _clock_value(s, version)
+        before = _clock_value(s, version)
+        judged = _prior(rows, self.tie, before).withColumn("_late", temperature.is_late(self.delay)).persist()
         try:
-            judged = _prior(rows, self.tie, clock)
-            on_time = judged.where(~temperature.is_late(self.delay)).select(*reading.fieldNames())
-            clock = advance_clock(rows, clock)
+            clock = advance_clock(rows, before)
             if final and clock is not None:
                 # nothing up to the clock is waited for any longer
                 clock += self.delay * 1_000_000 + 1000
-                on_time = s.spark.range(1).select(*(
-                    (F.timestamp_micros(F.lit(clock)) if f.name == "ts" else F.lit(None)).cast(f.dataType).alias(f.name)
-                    for f in reading))
-            s.commit("on_time", version, on_time)
-            s.commit("late", version, judged.where(temperature.is_late(self.delay)).select(*late.fieldNames()))
+            waiting = s.latest_before("held", version, reading).unionByName(
+                judged.where("NOT _late").select(*reading.fieldNames()))
+            # a reading on time may still come from exactly the delay behind the clock
+            due = F.coalesce(F.unix_micros("ts") < F.lit(clock).cast("long") - self.delay * 1_000_000, F.lit(False))
+            s.commit("on_time", version, waiting.where(due))
+            s.commit("held", version, waiting.where(~due))
+            s.commit("late", version, judged.where("_late").select(*late.fieldNames()))
             s.commit("clock", version, s.spark.createDataFrame([(clock,)], CLOCK))
         finally:
+            judged.unpersist()
             rows.unpersist()
 
     def release(self, available_now: bool = True) -> StreamingQuery | None:
         """Start the second query; None while no batch has been judged."""
         if not self.store.versions("on_time"):
             return None
-        on_time = (self.store.spark.readStream.schema(self.schemas()[0])
-                   .parquet(f"{self.store.root}/on_time/*"))
-        means = running_means(on_time, self.tie, self.delay, self.threshold)
+        ready = (self.store.spark.readStream.schema(self.schemas()[0])
+                 .parquet(f"{self.store.root}/on_time/*"))
+        means = running_means(ready, self.tie, self.threshold)
         return append_stream(means, self.results, f"{self.store.root}/release-checkpoint", available_now)
 
     def last_batch(self) -> int | None:
