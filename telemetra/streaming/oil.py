@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,27 +26,32 @@ from telemetra.streaming.store import VersionedStore, order_type
 
 
 class _LastTwo(StatefulProcessor):
-    """Keeps the last two readings of a sensor's metric and gives each new one its two before."""
+    """Keeps the last two readings of each of a sensor's metrics and gives each new one its two before."""
 
     def __init__(self, order: Order) -> None:
         self.order = order.names
-        self.columns = [*order.names, "micros", "value"]
-        self.schema = f"{order.schema()}, micros long, value double"
+        self.columns = ["metric", *order.names, "micros", "value"]
+        self.schema = f"metric string, {order.schema()}, micros long, value double"
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.recent = handle.getListState("recent", self.schema)
 
     def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: TimerValues) -> Iterator[pd.DataFrame]:
-        before = pd.DataFrame(list(self.recent.get()), columns=self.columns)
-        fresh = pd.concat(list(rows))[self.columns].sort_values(self.order, kind="stable")
-        known = pd.concat([before, fresh], ignore_index=True) if len(before) else fresh.reset_index(drop=True)
-        self.recent.put([tuple(row) for row in known.tail(2).astype(object).itertuples(index=False)])
-        now, last, first = (known[k:len(known) - 2 + k].reset_index(drop=True) for k in (2, 1, 0))
-        out = now.join(last.add_prefix("prev_"))
-        out["prev2_value"] = first["value"]
-        out.insert(0, "id", key[0])
-        out.insert(1, "metric", key[1])
-        yield out
+        before = list(self.recent.get())
+        known = pd.concat(list(rows))[self.columns].sort_values(self.order, kind="stable")
+        if before:
+            known = pd.concat([pd.DataFrame(before, columns=self.columns), known])
+        # one metric after another, each with what is known from before first
+        known = known.sort_values("metric", kind="stable")
+        metric = known["metric"].to_numpy()
+        third = metric[2:] == metric[:-2]
+        ends = np.append(~third, [True] * min(2, len(metric)))
+        self.recent.put([tuple(row) for row in known[ends].astype(object).itertuples(index=False)])
+        at = np.flatnonzero(third) + 2
+        columns = {c: known[c].to_numpy() for c in self.columns}
+        yield pd.DataFrame({
+            "id": key[0], **{c: values[at] for c, values in columns.items()},
+            **{f"prev_{c}": columns[c][at - 1] for c in self.columns[1:]}, "prev2_value": columns["value"][at - 2]})
 
 
 def stream_oil_alerts(readings: DataFrame, tie: str = "seq", metrics=oil.METRICS,
@@ -61,7 +67,7 @@ def stream_oil_alerts(readings: DataFrame, tie: str = "seq", metrics=oil.METRICS
         "id", "metric", *order.flat(), F.unix_micros("ts").alias("micros"), "value")
     schema = (f"id string, metric string, {order.schema()}, micros long, value double, "
               f"{order.schema('prev_')}, prev_micros long, prev_value double, prev2_value double")
-    triples = rows.groupBy("id", "metric").transformWithStateInPandas(_LastTwo(order), schema, "Append", "None")
+    triples = rows.groupBy("id").transformWithStateInPandas(_LastTwo(order), schema, "Append", "None")
     rises = triples.select(
         "id", "metric", order.whole().alias(tie), F.timestamp_micros("micros").alias("ts"), "value",
         order.whole("prev_").alias(f"prev_{tie}"), F.timestamp_micros("prev_micros").alias("prev_ts"),
