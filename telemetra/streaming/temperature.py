@@ -9,7 +9,7 @@ behind the greatest event time of readings that arrived before it; exactly
   keeps the greatest event time so far and the few seconds of readings that wait.
 * The second reads that table as a stream. All that it gets comes after what it
   got before, so Spark's state store holds only the sum and count of each
-  sensor's latest day, and a batch writes only the sensors that it touches.
+  sensor's latest day, and a batch writes only the groups of sensors that it touches.
 
 Sums are carried as the exact doubles that a table window would hold, so the
 stream's means equal the table's bit for bit.
@@ -65,46 +65,63 @@ def _prior(rows: DataFrame, tie: str, clock) -> DataFrame:
     return rows.withColumn("prior_max_ts", F.greatest("_in_batch", carried)).drop("_in_batch")
 
 
+#: Groups of sensors that share an entry in the state store. A call for each
+#: sensor would wait longer for its state than it works. Checkpoints depend on this number.
+SENSOR_GROUPS = 256
+
+
 class _DayChains(StatefulProcessor):
-    """Continues a sensor's running mean over its new readings, which come after all earlier ones."""
+    """Continues the running means of a group of sensors over new readings, which come after all earlier ones."""
 
     def __init__(self, order: Order) -> None:
         self.turn = ["micros", *order.names]
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.chain = handle.getValueState("chain", "day int, total double, readings long")
+        self.chains = handle.getListState("chains", "id string, day int, total double, readings long")
 
     def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: TimerValues) -> Iterator[pd.DataFrame]:
-        out = pd.concat(list(rows)).sort_values(self.turn, kind="stable", ignore_index=True)
-        day, total, readings = self.chain.get() or (None, 0.0, 0)
-        means = [np.array([total / readings if readings else np.nan])]
+        out = pd.concat(list(rows), ignore_index=True)
+        out["sensor"], names = pd.factorize(out["id"], use_na_sentinel=False)
+        out = out.sort_values(["sensor", *self.turn], kind="stable", ignore_index=True)
+        ids = [name if isinstance(name, str) else None for name in names]
+        chains = {name: chain for name, *chain in self.chains.get()}
+        day, total, readings = map(np.array, zip(*(chains.get(name, (0, 0.0, 0)) for name in ids)))
+        days, sums = out["day"].to_numpy(), out["temp"].to_numpy() + 0.0
+        new = np.diff(out["sensor"], prepend=-1) != 0
+        heads = np.flatnonzero(new)  # each sensor's first reading here
+        starts = np.flatnonzero(new | (np.diff(days, prepend=days[0]) != 0))
+        lengths = np.diff(starts, append=len(out))
+        same_day = days[heads] == day
+        sums[heads] += np.where(same_day, total, 0.0)
+        for start, end in zip(starts, starts + lengths):
+            sums[start:end] = np.cumsum(sums[start:end])  # one by one, from the left
+        before = np.zeros(len(starts), dtype=int)
+        before[np.searchsorted(starts, heads)] = np.where(same_day, readings, 0)
+        counts = np.arange(1, len(out) + 1) - np.repeat(starts - before, lengths)
+        means = sums / counts
+        baseline = np.append(np.nan, means[:-1])
+        baseline[heads] = np.divide(total, readings, out=np.full(len(heads), np.nan), where=readings > 0)
         first = np.zeros(len(out), dtype=bool)
-        first[0] = not readings
-        days, temps = out["day"].to_numpy(), out["temp"].to_numpy()
-        starts = np.flatnonzero(np.diff(days)) + 1
-        for start, end in zip([0, *starts], [*starts, len(out)]):
-            if days[start] != day:
-                day, total, readings = int(days[start]), 0.0, 0
-            sums = np.cumsum(np.append(total, temps[start:end]))[1:]  # one by one, from the left
-            means.append(sums / np.arange(readings + 1, readings + 1 + len(sums)))
-            total, readings = float(sums[-1]), readings + len(sums)
-        self.chain.update((day, total, readings))
-        means = np.concatenate(means)
-        yield out.assign(id=key[0], first=first, running_avg=means[1:], baseline=means[:-1])
+        first[heads] = readings == 0
+        last = np.append(heads[1:], len(out)) - 1
+        chains.update(zip(ids, zip(days[last].tolist(), sums[last].tolist(), counts[last].tolist())))
+        self.chains.put([(name, *chain) for name, chain in chains.items()])
+        yield out.assign(first=first, running_avg=means, baseline=baseline).drop(columns="sensor")
 
 
 def running_means(ready: DataFrame, tie: str = "seq", threshold: float = temperature.THRESHOLD) -> DataFrame:
     """Readings with ``running_avg``, ``baseline`` and ``direction``, as a stream.
 
     ``ready`` is a stream of readings of which none comes before, in ``(ts, tie)``
-    order, what an earlier micro-batch held. A sensor's share of one
-    micro-batch is sorted in memory. Start the query within
+    order, what an earlier micro-batch held. The share of a group of sensors in
+    one micro-batch is sorted in memory. Start the query within
     :func:`telemetra.streaming.keyed.state_store`.
     """
     order = Order(ready, tie)
     rows = ready.select(
-        "id", *order.flat(), F.unix_micros("ts").alias("micros"), F.unix_date("dt").alias("day"), "temp")
-    out = rows.groupBy("id").transformWithStateInPandas(
+        F.pmod(F.xxhash64("id"), F.lit(SENSOR_GROUPS)).alias("sensors"), "id", *order.flat(),
+        F.unix_micros("ts").alias("micros"), F.unix_date("dt").alias("day"), "temp")
+    out = rows.groupBy("sensors").transformWithStateInPandas(
         _DayChains(order), f"id string, {order.schema()}, micros long, day int, temp double, first boolean, "
                            "running_avg double, baseline double", "Append", "None")
     # pandas gives a NaN back as null; only a sensor's first reading has no baseline
