@@ -21,7 +21,6 @@ from functools import partial
 from itertools import chain
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, Window
@@ -30,8 +29,9 @@ from pyspark.sql import functions as F
 from telemetra.llm.columns import mix, slices, staged, text_of
 from telemetra.llm.frequent import Frequent
 
-#: Bytes of text read together, and occurrences joined together in a task.
-TOGETHER, JOINED = 1 << 23, 1 << 20
+#: Bytes of text read together, and occurrences joined together in a task. Words as Python
+#: objects take many times their text's memory, in a worker process for each core.
+TOGETHER, JOINED = 1 << 21, 1 << 18
 #: Seed of Spark's own hash function.
 SEED = 42
 #: A-Z to a-z, and what ends a piece to line feeds.
@@ -58,7 +58,8 @@ class Words:
         langs = part["lang"].dictionary_encode()
         many = max(1, len(coded.dictionary))
         keys = langs.indices.to_numpy().astype(np.int64)[self.doc] * many + coded.indices.to_numpy()
-        self.kind, self.kinds = pd.factorize(keys)
+        kinds = pa.array(keys).dictionary_encode()
+        self.kind, self.kinds = kinds.indices.to_numpy(), kinds.dictionary.to_numpy()
         self.langs = langs.dictionary.take(pa.array(self.kinds // many))
         self.words = coded.dictionary.take(pa.array(self.kinds % many))
 
