@@ -1,12 +1,10 @@
-"""Main text of web pages: what markup and the rest of the host don't mark as boilerplate.
-
-A page with an ``article`` or ``main`` element says where its text is, and
-passages that recur there are quotes or copies, not boilerplate. Other pages
-are read against their host: the words of its pages are taken as one sequence,
-and suffixes that begin with the same ``run`` words are brought together, as a
-suffix array would have them side by side. Where they come from most of the
-host's distinct pages, those words are boilerplate and go; what only some pages
-share, such as a quote, stays.
+"""Main text of web pages: what neither markup nor the rest of the host marks as boilerplate.
+
+Tags tell asides from text first. Then each page is read against its host: a
+suffix array over the words of the host's distinct pages brings equal passages
+side by side, and what most of the pages repeat is boilerplate and goes. What only
+some pages share, such as a quote, stays. A page with an ``article`` or ``main`` element
+says itself where its text is, so there only what nearly all pages repeat goes.
 """
 
 from __future__ import annotations
@@ -18,11 +16,12 @@ from collections.abc import Iterable, Iterator
 from html import unescape
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from telemetra.llm.columns import text_of
+from telemetra.llm.columns import staged, text_of
 from telemetra.llm.urls import host_of
 
 _MARKUP = re.compile(
@@ -210,33 +209,92 @@ def main_text(html: str) -> str:
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = pa.array([main_text(html) for html in batch["html"].to_pylist()], pa.string())
-        yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], texts],
-                                         names=["page_id", "url", "text"])
+        yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], batch["marked"], texts],
+                                         names=["page_id", "url", "marked", "text"])
 
 
-def repeated_starts(pages: DataFrame, run: int, share: float = 0.5) -> DataFrame:
-    """(host, page, starts): where runs begin that over ``share`` of a host's distinct pages have.
+#: Characters of a host's pages whose suffixes are sorted together.
+TOGETHER = 1 << 22
+#: Over which share of a host's distinct pages must repeat a passage, and how many pages
+#: there must be: without and with an element that marks the main text.
+SHARES, PAGES = {False: 0.5, True: 0.9}, {False: 2, True: 10}
 
-    Copies of a page are one page, and pages without a host have no others to
-    be read against. Rows meet by a hash of host and run, so a large host is
-    spread like many small ones.
-    """
-    distinct = (pages.where((F.col("host") != "") & (F.size("words") >= run)).select("host", "words").distinct()
-                .withColumn("page", F.xxhash64("words")))
-    hashes = F.transform(F.sequence(F.lit(1), F.size("words") - run + 1),
-                         lambda at: F.xxhash64(F.col("host"), F.slice("words", at, run)))
-    counts = (distinct.select("host", F.explode(F.array_distinct(hashes)).alias("suffix"))
-              .groupBy("suffix").agg(F.min("host").alias("host"), F.count("*").alias("n")).where("n > 1"))
-    sizes = distinct.groupBy("host").agg(F.count("*").alias("of"))
-    shared = counts.join(sizes, "host").where(F.col("n") > F.col("of") * share).select("suffix")
-    suffixes = distinct.select("host", "page", F.posexplode(hashes).alias("start", "suffix"))
-    return (suffixes.join(shared, "suffix").groupBy("host", "page")
-            .agg(F.collect_set("start").alias("starts")))
 
+def suffix_ranks(words: np.ndarray, depth: int) -> np.ndarray:
+    """The rank of the suffix at each place, by its first ``depth`` words; equal ones share a rank.
 
-def without_repeats(words: Column, starts: Column, run: int) -> Column:
-    """The words outside all runs that begin at ``starts``."""
-    return F.filter(words, lambda _, at: ~F.exists(starts, lambda s: (s <= at) & (at < s + run)))
+    Ranks by some words give those by up to twice as many, as a suffix goes on
+    with another one. ``words`` are numbers from 0.
+    """
+    ranks, known = words.astype(np.int64) + 1, 1
+    while known < depth:
+        step = min(known, depth - known)
+        following = np.append(ranks[step:], np.zeros(min(step, len(ranks)), np.int64))
+        ranks = np.unique(ranks * (ranks.max(initial=0) + 1) + following, return_inverse=True)[1] + 1
+        known += step
+    return ranks
+
+
+def repeated_runs(texts: list[str], run: int, share: float) -> list[str]:
+    """The runs of ``run`` words that over ``share`` of the texts hold."""
+    split = [text.split(" ") for text in texts]
+    words = pa.array([word for text in split for word in text], pa.string())
+    page = np.repeat(np.arange(len(split)), [len(text) for text in split])
+    ranks = suffix_ranks(words.dictionary_encode().indices.to_numpy(), run)
+    starts = np.flatnonzero(page[:max(0, len(page) - run + 1)] == page[run - 1:])
+    array = starts[np.lexsort((page[starts], ranks[starts]))]  # the suffix array, without ends of pages
+    new = np.diff(ranks[array], prepend=-1) != 0
+    first = np.flatnonzero(new)
+    pages = np.add.reduceat(new | (np.diff(page[array], prepend=-1) != 0), first, dtype=np.int64) if len(first) else first
+    return [" ".join(words[at:at + run].to_pylist()) for at in array[first[pages > share * len(texts)]].tolist()]
+
+
+def boilerplate(pages: DataFrame, run: int) -> DataFrame:
+    """(host, marked, runs): the runs of words that most distinct pages of a host repeat.
+
+    Copies of a page are one page, and pages without a host have no others to
+    be read against. A large host is dealt out in parts. What most of its pages
+    hold, most pages of some part hold too, so only such runs are counted over all parts.
+    """
+    keys = ["host", "marked"]
+    pages = pages.where(F.col("host") != "").select(*keys, "text")
+    # small tables are staged, as Spark then knows their size and need not shuffle pages to join them
+    parts = staged(pages.groupBy(*keys).agg(
+        F.ceil(F.sum(F.char_length("text")) / TOGETHER).alias("parts"),
+        F.count("*").alias("rows")).where("rows > 1 AND parts > 0").drop("rows"), "host-parts")
+    dealt = (pages.join(parts, keys).withColumn("part", F.pmod(F.xxhash64("text"), "parts"))
+             .repartition(*keys, "part"))  # or else a large host would stay together
+
+    def find(key: tuple, table: pa.Table) -> pa.Table:
+        host, marked = key[0].as_py(), key[1].as_py()
+        texts = table["text"].unique().to_pylist()
+        runs = repeated_runs(texts, run, SHARES[marked]) if len(texts) > 1 or key[2].as_py() > 1 else []
+        return pa.table({"host": [host], "marked": [marked], "pages": [len(texts)],
+                         "runs": pa.array([runs], pa.list_(pa.string()))})
+
+    found = staged(dealt.groupBy(*keys, "parts", "part").applyInArrow(
+        find, "host string, marked boolean, pages long, runs array<string>"), "repeated-runs")
+    enough = F.when(F.col("marked"), PAGES[True]).otherwise(PAGES[False])
+    likely = staged(found.groupBy(*keys).agg(F.sum("pages").alias("of"), F.array_distinct(
+        F.flatten(F.collect_list("runs"))).alias("runs")).where((F.size("runs") > 0) & (F.col("of") >= enough)), "likely-runs")
+    words = F.split("text", " ")
+    own = F.transform(F.sequence(F.lit(1), F.size(words) - run + 1), lambda at: F.array_join(F.slice(words, at, run), " "))
+    counts = (pages.join(likely, keys).where(F.size(words) >= run).dropDuplicates([*keys, "text"])
+              .select(*keys, "of", F.explode(F.array_intersect(own, "runs")).alias("run"))
+              .groupBy(*keys, "run").agg(F.count("*").alias("n"), F.first("of").alias("of")))
+    share = F.when(F.col("marked"), SHARES[True]).otherwise(SHARES[False])
+    return counts.where(F.col("n") > F.col("of") * share).groupBy(*keys).agg(F.collect_list("run").alias("runs"))
+
+
+def without_runs(text: str, runs: set[str], run: int) -> str:
+    """The text without the words that any of ``runs`` covers."""
+    words, kept, covered = text.split(" "), [], 0
+    for at, word in enumerate(words):
+        if " ".join(words[at:at + run]) in runs:
+            covered = at + run
+        if at >= covered:
+            kept.append(word)
+    return " ".join(kept)
 
 
 def extract_pages(pages: DataFrame, run: int = 10) -> DataFrame:
@@ -248,13 +306,16 @@ def extract_pages(pages: DataFrame, run: int = 10) -> DataFrame:
     pages = pages.select("page_id", "url", text_of("html").alias("html"))
     kinds = ", ".join(f"{c} {pages.schema[c].dataType.simpleString()}" for c in ("page_id", "url"))
     marked = F.col("html").rlike(r"(?i)<(article|main)[\s>]")
-    told = pages.where(marked).mapInArrow(_extract, f"{kinds}, text string")
-    loose = (pages.where(~marked).mapInArrow(_extract, f"{kinds}, text string")
-             .withColumn("host", host_of(F.col("url"))).withColumn("words", F.split("text", " ")))
-    starts = repeated_starts(loose, run).withColumnsRenamed({"host": "of_host", "page": "of_page"})
-    judged = (loose.join(starts, (F.col("host") == F.col("of_host"))
-                         & (F.xxhash64("words") == F.col("of_page")), "left")
-              .withColumn("text", F.when(F.col("starts").isNull(), F.col("text")).otherwise(
-                  F.array_join(without_repeats(F.col("words"), F.col("starts"), run), " "))))
-    return told.union(judged.select("page_id", "url", "text")).withColumn(
-        "n_chars", F.char_length("text").cast("long"))
+    texts = staged(pages.withColumn("marked", marked).mapInArrow(_extract, f"{kinds}, marked boolean, text string")
+                   .withColumn("host", host_of(F.col("url"))), "page-texts")
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cut = [without_runs(text, set(runs), run) if runs else text
+                   for text, runs in zip(batch["text"].to_pylist(), batch["runs"].to_pylist())]
+            yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(cut, pa.string())],
+                                             names=["page_id", "url", "text"])
+
+    judged = (texts.join(staged(boilerplate(texts, run), "boilerplate"), ["host", "marked"], "left")
+              .select("page_id", "url", "text", "runs"))
+    return judged.mapInArrow(clean, f"{kinds}, text string").withColumn("n_chars", F.char_length("text").cast("long"))

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 
-from telemetra.llm.extraction import extract_pages, main_text
+from telemetra.llm import extraction
+from telemetra.llm.extraction import extract_pages, main_text, repeated_runs
 
 TEXT = "What the page is about takes up most of it, as it does on ordinary pages."
 COMMENTS = "<article class='comment'>Nice one, thanks for it!</article>" * 9
@@ -49,3 +52,25 @@ def test_only_what_most_pages_of_a_host_share_is_boilerplate(spark):
     got = extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string"))
     assert {r.page_id: r.text for r in got.collect()} == {
         **dict(enumerate(texts)), 10: f"{quote} 10", 11: f"{quote} 11"}
+
+
+@pytest.mark.parametrize("together", [extraction.TOGETHER, 300])
+def test_a_passage_that_nearly_all_articles_of_a_host_repeat_is_boilerplate(spark, monkeypatch, together):
+    monkeypatch.setattr(extraction, "TOGETHER", together)
+    notice = "read more of this and of much else in our weekly letter"
+    quote = "a passage that most of the articles quote and that is text on all of them"
+    texts = [f"p{i} says" + f" {quote}" * (i < 9) for i in range(12)]
+    rows = [(i, f"http://h.com/{i}", f"<article><p>{text}</p><p>{notice}</p></article>") for i, text in enumerate(texts)]
+    rows += [(20 + i, f"http://small.com/{i}", f"<article>{i} {notice}</article>") for i in range(3)]
+    got = extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert {r.page_id: r.text for r in got.collect()} == {
+        **dict(enumerate(texts)), **{20 + i: f"{i} {notice}" for i in range(3)}}
+
+
+def test_repeated_runs_equal_those_of_a_plain_count():
+    draw = random.Random(5)
+    for run in (1, 2, 3, 5, 7):
+        texts = [" ".join(draw.choices("abc", k=draw.randint(1, 60))) for _ in range(8)]
+        runs = [{" ".join(words[i:i + run]) for i in range(len(words) - run + 1)} for words in map(str.split, texts)]
+        assert sorted(repeated_runs(texts, run, 0.5)) == sorted(
+            found for found in set().union(*runs) if sum(found in own for own in runs) > 4)
