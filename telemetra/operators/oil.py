@@ -16,6 +16,8 @@ is exact for any block size.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -77,8 +79,9 @@ def previous_two(seq_df: DataFrame, order=("seq",), tie: str = "seq",
             prev.getField("s").alias(f"prev_{tie}"), prev.getField("t").alias("prev_ts"),
             F.lag("value", 2).over(w).alias("prev2_value"),
             *([F.row_number().over(w).cast("long").alias(place)] if place else []))
-    rows = _in_blocks(seq_df, order, spec)
-    rows = rows.unionByName(_carried(rows, order, numbered=place is not None), allowMissingColumns=True)
+    rows = _in_blocks(seq_df, order, spec, rows_per_block)
+    rows = _dealt(rows.unionByName(_carried(rows, order, numbered=place is not None), allowMissingColumns=True),
+                  spec, rows_per_block)
     w = Window.partitionBy(*keys, "_blk").orderBy(*order)
     prev = F.lag(carry, 1).over(w)
     # a block starts with what was carried into it, so its first row's place numbers all others
@@ -90,9 +93,26 @@ def previous_two(seq_df: DataFrame, order=("seq",), tie: str = "seq",
         *([number.cast("long").alias(place)] if place else [])).where("_copy IS NULL").drop("_copy")
 
 
-def _in_blocks(df: DataFrame, order, spec: BlockSpec) -> DataFrame:
-    """``df`` with the number of each row's block; rows without an order value come first, as in a sort."""
-    return df.withColumn("_blk", F.coalesce(spec.of(order_value(df, order[0])), F.lit(-1)))
+#: Rows that a task should sort, and the block of all rows of a sensor that isn't cut.
+ROWS_PER_TASK, WHOLE = 250_000, -2
+
+
+def _in_blocks(df: DataFrame, order, spec: BlockSpec, rows_per_block: int) -> DataFrame:
+    """``df`` with the number of each row's block; rows without an order value come first, as in a sort.
+
+    Only sensors with more rows than a block are cut. If all were, each
+    would carry entries into each block, and these would outnumber its readings.
+    """
+    sizes = df.groupBy("id").agg(F.count("*").alias("_n")).where(F.col("_n") > rows_per_block)
+    names = [row["id"] for row in sizes.collect()]  # at most one for each block's worth of rows
+    large = F.coalesce(F.col("id").isin([name for name in names if name is not None]), F.lit(None in names))
+    block = F.coalesce(spec.of(order_value(df, order[0])), F.lit(-1))
+    return df.withColumn("_blk", F.when(large, block).otherwise(WHOLE))
+
+
+def _dealt(rows: DataFrame, spec: BlockSpec, rows_per_block: int) -> DataFrame:
+    """Rows of a sensor's block together, in as many partitions as keep each small at any size of the input."""
+    return rows.repartition(math.ceil(spec.blocks * rows_per_block / ROWS_PER_TASK), "id", "_blk")
 
 
 def _carried(entries: DataFrame, order, numbered: bool = False) -> DataFrame:
@@ -101,7 +121,7 @@ def _carried(entries: DataFrame, order, numbered: bool = False) -> DataFrame:
     Each task keeps two entries of a block before anything is shuffled. If
     ``numbered``, ``_place`` is an entry's position in its whole series, from 1.
     """
-    keys = ["id", "metric"]
+    keys, entries = ["id", "metric"], entries.where(F.col("_blk") != WHOLE)
     latest = Window.partitionBy(*keys, "_blk").orderBy(*(F.desc(c) for c in order))
     last = entries.withColumn("_back", F.row_number().over(latest)).where("_back <= 2")
     if numbered:
@@ -166,11 +186,13 @@ def previous_two_wide(df: DataFrame, metrics=METRICS, order=("seq",), tie: str =
     partition = ["id"]
     if spec.blocks > 1:
         base = _base_columns(order, tie)
-        rows = _in_blocks(df.select(*base, *(F.col(m).cast("double").alias(m) for m in metrics)), order, spec)
+        rows = _in_blocks(df.select(*base, *(F.col(m).cast("double").alias(m) for m in metrics)), order, spec,
+                          rows_per_block)
         pairs = F.array(*(F.struct(F.lit(m).alias("metric"), F.col(m).alias("value")) for m in metrics))
         carried = _carried(rows.select(*base, "_blk", F.inline(pairs)).where("value IS NOT NULL"), order)
-        df = rows.unionByName(carried.select(*base, "_blk", "_copy", *(
-            F.when(F.col("metric") == m, F.col("value")).alias(m) for m in metrics)), allowMissingColumns=True)
+        df = _dealt(rows.unionByName(carried.select(*base, "_blk", "_copy", *(
+            F.when(F.col("metric") == m, F.col("value")).alias(m) for m in metrics)), allowMissingColumns=True),
+            spec, rows_per_block)
         partition.append("_blk")
     base, rows = _with_entries(df, metrics, order, tie, [c for c in ("_blk", "_copy") if c in df.columns])
     w = Window.partitionBy(*partition).orderBy(*order)

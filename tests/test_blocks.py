@@ -119,3 +119,14 @@ def test_a_stray_value_leaves_blocks_about_equal(spark, monkeypatch, most_ranges
         F.count("*").alias("n"), F.min("seq").alias("lo"), F.max("seq").alias("hi")).orderBy("block").collect()
     assert all(a.hi < b.lo for a, b in zip(sizes, sizes[1:]))
     assert max(r.n for r in sizes) <= (600 if most_ranges == 256 else 2500)
+
+
+def test_only_sensors_larger_than_a_block_are_cut(spark):
+    rows = [(seq, f"small{seq % 40}") for seq in range(80)] + [(seq, "large") for seq in range(80, 160)]
+    df = spark.createDataFrame([(seq, name, "acidity", 1.0) for seq, name in rows],
+                               "seq long, id string, metric string, value double")
+    spec = blocks.plan_blocks(df, F.col("seq"), rows_per_block=10)
+    cut = oil._in_blocks(df, ["seq"], spec, 10)
+    found = {r.id: r.n for r in cut.groupBy("id").agg(F.count_distinct("_blk").alias("n")).collect()}
+    assert found.pop("large") > 5 and set(found.values()) == {1}
+    assert {r.id for r in oil._carried(cut, ["seq"]).select("id").collect()} == {"large"}
