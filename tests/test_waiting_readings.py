@@ -46,3 +46,11 @@ def test_sensors_share_entries_of_the_state_store(spark, scratch_dir):
         kept = (spark.read.format("statestore").option("stateVarName", "chains")
                 .load(os.path.join(scratch_dir, "s", "release-checkpoint")))
         assert kept.select("key").distinct().count() <= 256
+
+
+def test_the_state_store_does_not_count_its_keys(spark):
+    counting = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
+    before = spark.conf.get(counting, None)
+    with state_store(spark):
+        assert spark.conf.get(counting) == "false"
+    assert spark.conf.get(counting, None) == before
