stream_oil_alerts: keep oil readings by groups of sensors

Symptom: stream_oil_alerts spent most of its time in Python, in one call for each sensor and micro-batch.
Evidence: Of 3812 CPU seconds per GB, 3228 were Python's: transformWithStateInPandas builds a tuple for every row, asks for each sensor's state over a socket, and every reading went back to the JVM.
Fix: State is kept for 256 groups of sensors through applyInPandasWithState, which hands over slices of Arrow batches, and only rising readings go back. Event times beside a missing one no longer get lost between batches. Checkpoints of earlier versions can't be continued.
Effect: at 1 GB of input CPU 2880 -> 926 s, shuffle 1.30 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.97 GB, longest task 13 -> 5 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 11637 -> 2448 s, shuffle 7.82 -> 8.02 GB, spill 0.00 -> 0.00 GB, read 5.81 -> 5.80 GB, longest task 31 -> 14 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 3004 -> 1137 s, shuffle 1.29 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 1.04 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -1,8 +1,8 @@
 """Oil-quality alerts on a stream, in arrival order, nothing dropped as late.
 
 :func:`stream_oil_alerts` is a streaming DataFrame: the last two readings of each
-sensor's metric are keyed state in Spark's state store, so a pair that
-straddles a micro-batch or a restart is still found, and found once.
+sensor's metric are state in Spark's state store, kept by groups of sensors, so a pair
+that straddles a micro-batch or a restart is still found, and found once.
 :class:`OilStream` applies batches one at a time to a table of alerts, for
 tables that are kept current without a stream.
 """
@@ -13,9 +13,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle, TimerValues
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import (
     DataType, DoubleType, IntegerType, StringType, StructField, StructType, TimestampType,
 )
@@ -23,35 +23,43 @@ from pyspark.sql.types import (
 from telemetra.operators import oil
 from telemetra.streaming.keyed import Order
 from telemetra.streaming.store import VersionedStore, order_type
+from telemetra.streaming.temperature import SENSOR_GROUPS
 
 
-class _LastTwo(StatefulProcessor):
-    """Keeps the last two readings of each of a sensor's metrics and gives each new one its two before."""
+#: Stands for no event time, as pandas would turn all times beside a null into floats.
+NO_TIME = -2**63
 
-    def __init__(self, order: Order) -> None:
-        self.order = order.names
-        self.columns = ["metric", *order.names, "micros", "value"]
-        self.schema = f"metric string, {order.schema()}, micros long, value double"
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.recent = handle.getListState("recent", self.schema)
+def _time(micros: str) -> Column:
+    return F.timestamp_micros(F.nullif(F.col(micros), F.lit(NO_TIME)))
 
-    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: TimerValues) -> Iterator[pd.DataFrame]:
-        before = list(self.recent.get())
+
+class _Rises:
+    """Keeps the last two readings of each metric of a group of sensors and gives those that rise over the two before."""
+
+    def __init__(self, order: Order, ratio: float) -> None:
+        self.order, self.ratio = order.names, ratio
+        self.columns = ["id", "metric", *order.names, "micros", "value"]
+        self.state = f"recent array<struct<id string, metric string, {order.schema()}, micros long, value double>>"
+
+    def __call__(self, key: tuple, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         known = pd.concat(list(rows))[self.columns].sort_values(self.order, kind="stable")
-        if before:
-            known = pd.concat([pd.DataFrame(before, columns=self.columns), known])
-        # one metric after another, each with what is known from before first
-        known = known.sort_values("metric", kind="stable")
-        metric = known["metric"].to_numpy()
-        third = metric[2:] == metric[:-2]
-        ends = np.append(~third, [True] * min(2, len(metric)))
-        self.recent.put([tuple(row) for row in known[ends].astype(object).itertuples(index=False)])
-        at = np.flatnonzero(third) + 2
+        if state.exists:
+            known = pd.concat([pd.DataFrame([tuple(row) for row in state.get[0]], columns=self.columns), known])
+        # one metric of a sensor after another, each with what is known from before first
+        series = known.groupby(["id", "metric"], sort=False, dropna=False).ngroup().to_numpy()
+        turn = np.argsort(series, kind="stable")
+        known, series = known.iloc[turn], series[turn]
+        third = series[2:] == series[:-2]
+        ends = np.append(~third, [True] * min(2, len(series)))
+        state.update(([*known[ends].astype(object).itertuples(index=False, name=None)],))
         columns = {c: known[c].to_numpy() for c in self.columns}
+        value, least = columns["value"], columns["value"][:-2] * self.ratio
+        at = np.flatnonzero(third & (value[2:] > least) & (value[1:-1] > least)) + 2
+        # objects, as Spark adds rows of nulls to what a call gives, and whole numbers would become floats beside them
         yield pd.DataFrame({
-            "id": key[0], **{c: values[at] for c, values in columns.items()},
-            **{f"prev_{c}": columns[c][at - 1] for c in self.columns[1:]}, "prev2_value": columns["value"][at - 2]})
+            **{c: values[at] for c, values in columns.items()},
+            **{f"prev_{c}": columns[c][at - 1] for c in self.columns[2:]}, "prev2_value": value[at - 2]}, dtype=object)
 
 
 def stream_oil_alerts(readings: DataFrame, tie: str = "seq", metrics=oil.METRICS,
@@ -59,18 +67,21 @@ def stream_oil_alerts(readings: DataFrame, tie: str = "seq", metrics=oil.METRICS
     """Oil alerts of a stream of readings, two rows per match; a stream too.
 
     Readings are compared in arrival order, the column ``tie``, and none is late.
-    A sensor's share of one micro-batch is sorted in memory. Start the query
-    within :func:`telemetra.streaming.keyed.state_store`.
+    The share of a group of sensors in one micro-batch is sorted in memory. Start
+    the query within :func:`telemetra.streaming.keyed.state_store`.
     """
     order = Order(readings, tie)
     rows = oil.sequences(readings, metrics, tie).select(
-        "id", "metric", *order.flat(), F.unix_micros("ts").alias("micros"), "value")
+        F.pmod(F.xxhash64("id"), F.lit(SENSOR_GROUPS)).alias("sensors"), "id", "metric", *order.flat(),
+        F.coalesce(F.unix_micros("ts"), F.lit(NO_TIME)).alias("micros"), "value")
     schema = (f"id string, metric string, {order.schema()}, micros long, value double, "
               f"{order.schema('prev_')}, prev_micros long, prev_value double, prev2_value double")
-    triples = rows.groupBy("id").transformWithStateInPandas(_LastTwo(order), schema, "Append", "None")
+    find = _Rises(order, ratio)
+    triples = rows.groupBy("sensors").applyInPandasWithState(
+        find, schema, find.state, "append", GroupStateTimeout.NoTimeout)
     rises = triples.select(
-        "id", "metric", order.whole().alias(tie), F.timestamp_micros("micros").alias("ts"), "value",
-        order.whole("prev_").alias(f"prev_{tie}"), F.timestamp_micros("prev_micros").alias("prev_ts"),
+        "id", "metric", order.whole().alias(tie), _time("micros").alias("ts"), "value",
+        order.whole("prev_").alias(f"prev_{tie}"), _time("prev_micros").alias("prev_ts"),
         "prev_value", "prev2_value")
     return oil.expand_pairs(oil.sustained_rises(rises, ratio, tie), tie)
 
